@@ -40,7 +40,8 @@ def list_text(c) -> Column:
 
 def parse_list_text(c) -> Column:
     """The quoted strings of a list literal, in order (``[]`` gives empty)."""
-    return F.regexp_extract_all(_c(c), F.lit(r"'([^']*)'|\"([^\"]*)\""), 1)
+    items = F.regexp_extract_all(_c(c), F.lit(r"'[^']*'|\"[^\"]*\""), 0)
+    return F.transform(items, lambda x: F.substr(x, F.lit(2), F.length(x) - 2))
 
 
 def typed_long(c) -> Column:

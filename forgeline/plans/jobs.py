@@ -12,15 +12,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forgeline.operators import approx
 from forgeline.operators import code as code_ops
 from forgeline.operators import features as feat
 from forgeline.operators import labels as lab
 from forgeline.operators import linking as link_ops
 from forgeline.operators import releases as rel_ops
+from forgeline.operators import reports as rep
+from forgeline.plans import dataset
 from forgeline.plans.tables import write_and_read
 from forgeline.plans.workspace import Workspace
 from forgeline.sources import commits as commit_src
 from forgeline.sources import issues as issue_src
+from forgeline.sources import staged
 
 # --- stored history tables -------------------------------------------------
 
@@ -251,3 +255,125 @@ def discretize_width(spark: SparkSession, data_dir: str) -> DataFrame:
 def discretize_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Low/Medium/High effort by 1-D three-means per project."""
     return _labelled(lab.discretize_kmeans(Workspace(spark, data_dir).issue_times))
+
+
+# --- reports ---------------------------------------------------------------
+
+
+def author_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per project and author: commits, linked issues, lines, first and last commit."""
+    ws = Workspace(spark, data_dir)
+    return rep.author_activity(ws.commits, ws.changes, ws.links)
+
+
+def release_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per project version: commits, file changes, lines and authors."""
+    ws = Workspace(spark, data_dir)
+    return rep.release_churn(ws.releases, ws.commits, ws.changes)
+
+
+def version_issue_effort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per project version: issues addressed and their total recorded effort."""
+    ws = Workspace(spark, data_dir)
+    return rep.version_issue_effort(ws.releases, ws.links, ws.issues)
+
+
+def smell_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smell counts per version with the change from the previous version."""
+    ws = Workspace(spark, data_dir)
+    return rep.smell_trend(ws.smells, ws.versions)
+
+
+def smell_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smells per thousand code lines of each package version."""
+    ws = Workspace(spark, data_dir)
+    return rep.smell_density(ws.smells, ws.static_metrics)
+
+
+def hot_packages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top ten packages per project by distinct timed issues touching them."""
+    return rep.hot_packages(Workspace(spark, data_dir).issue_packages)
+
+
+def top_changed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top ten files per project by distinct commits changing them."""
+    return rep.top_changed_files(Workspace(spark, data_dir).changes)
+
+
+def issue_link_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per project: issues, timed, linked, and the linked share of timed issues."""
+    ws = Workspace(spark, data_dir)
+    return rep.issue_link_coverage(ws.issues, ws.links)
+
+
+def project_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One overview row per declared project."""
+    ws = Workspace(spark, data_dir)
+    return rep.project_summary(ws.catalog, ws.commits, ws.issues, ws.versions)
+
+
+def effort_by_issue_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Effort statistics per project, issue type and priority."""
+    ws = Workspace(spark, data_dir)
+    return rep.effort_by_issue_type(ws.issue_times, ws.issues)
+
+
+def issue_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours from creation to resolution of resolved issues."""
+    return rep.issue_lead_time(Workspace(spark, data_dir).issues)
+
+
+def issue_key_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranges of issue numbers missing from each project's export."""
+    return rep.issue_key_gaps(Workspace(spark, data_dir).issues)
+
+
+def refactoring_mix_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refactoring types and their shares per project version."""
+    ws = Workspace(spark, data_dir)
+    return rep.refactoring_mix_by_version(ws.refactorings, ws.releases)
+
+
+def approx_distinct_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct authors per project version (HyperLogLog++)."""
+    ws = Workspace(spark, data_dir)
+    return approx.approx_distinct_authors(ws.releases, ws.commits)
+
+
+def approx_effort_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate effort quartiles and 95th percentile per project."""
+    return approx.approx_effort_quantiles(Workspace(spark, data_dir).issue_times)
+
+
+def approx_hot_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files in at least 1% of their project's change rows."""
+    return approx.approx_hot_files(Workspace(spark, data_dir).changes)
+
+
+# --- staged extracts -------------------------------------------------------
+
+
+def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest staged extract per project and table."""
+    return staged.latest_snapshot(Workspace(spark, data_dir).raw.staged_extracts)
+
+
+def stale_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged extracts superseded by a newer one (listed, not deleted)."""
+    return staged.stale_snapshots(Workspace(spark, data_dir).raw.staged_extracts)
+
+
+def read_staged_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of every well-named staged extract, fields as text."""
+    return staged.read_staged_csv(Workspace(spark, data_dir).raw.staged_extracts)
+
+
+load_staged_extracts = dataset.load_staged_extracts
+stage_extracts = dataset.stage_extracts
+
+# --- stored dataset --------------------------------------------------------
+
+build_dataset = dataset.build_dataset
+build_project_dataset = dataset.build_project_dataset
+resume_version_walk = dataset.resume_version_walk
+upsert_issues = dataset.upsert_issues
