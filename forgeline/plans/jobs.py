@@ -9,6 +9,7 @@ and return the stored rows.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,15 +17,19 @@ from forgeline.operators import approx
 from forgeline.operators import code as code_ops
 from forgeline.operators import features as feat
 from forgeline.operators import labels as lab
+from forgeline import vocab
 from forgeline.operators import linking as link_ops
+from forgeline.operators import models
 from forgeline.operators import releases as rel_ops
 from forgeline.operators import reports as rep
 from forgeline.plans import dataset
 from forgeline.plans.tables import write_and_read
 from forgeline.plans.workspace import Workspace
+from forgeline.session import checkpoint_dir, warehouse_dir
 from forgeline.sources import commits as commit_src
 from forgeline.sources import issues as issue_src
 from forgeline.sources import staged
+from forgeline.streaming import incremental
 
 # --- stored history tables -------------------------------------------------
 
@@ -377,3 +382,104 @@ build_dataset = dataset.build_dataset
 build_project_dataset = dataset.build_project_dataset
 resume_version_walk = dataset.resume_version_walk
 upsert_issues = dataset.upsert_issues
+
+# --- effort models ---------------------------------------------------------
+
+
+def model_path(spark: SparkSession) -> str:
+    return warehouse_dir(spark) + "/models/effort_classifier"
+
+
+def training_set(ws: Workspace) -> DataFrame:
+    """Selected features of issues kept by the near-max trim, labelled by
+    equal-frequency bins computed over the kept issues of each project."""
+    kept = lab.trim_near_max(ws.issue_times)
+    labels = lab.discretize_quantile(kept).select("project_name", "key", "label", "rank")
+    return feat.selected_feature_matrix(ws.issue_feature_matrix).join(labels, ["project_name", "key"])
+
+
+def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The issue feature matrix with every feature min-max scaled per project."""
+    return models.scale_features(Workspace(spark, data_dir).issue_feature_matrix, vocab.ISSUE_FEATURES)
+
+
+def select_top_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 features with the highest ANOVA F across effort labels."""
+    ws = Workspace(spark, data_dir)
+    labels = lab.discretize_quantile(ws.issue_times).select("project_name", "key", "label")
+    labelled = ws.issue_feature_matrix.join(labels, ["project_name", "key"])
+    return models.select_top_features(labelled, vocab.ISSUE_FEATURES, 20) \
+        .select("feature", "f_value", "rank")
+
+
+def train_effort_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and save the effort classifier; report per-label training counts and accuracy."""
+    ws = Workspace(spark, data_dir)
+    _, report = models.train_effort_classifier(training_set(ws), vocab.SELECTED_FEATURES,
+                                               model_path(spark))
+    return report
+
+
+def predict_effort_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every issue of the selected feature matrix with the saved classifier.
+
+    The classifier is trained and saved first when none is stored yet.
+    """
+    ws = Workspace(spark, data_dir)
+    path = model_path(spark)
+    try:
+        model = PipelineModel.load(path)
+    except Exception:
+        model, _ = models.train_effort_classifier(training_set(ws), vocab.SELECTED_FEATURES, path)
+    rows = feat.selected_feature_matrix(ws.issue_feature_matrix)
+    return models.predict_effort(model, rows).select(
+        "project_name", "key", "predicted_label", "predicted_rank")
+
+
+def effort_classification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten-fold cross-validated confusion matrix of effort labels.
+
+    Also saves a model trained on all labelled issues and writes the
+    evaluation to ``{warehouse}/models/effort_evaluation``.
+    """
+    ws = Workspace(spark, data_dir)
+    checkpoint_dir(spark)
+    labelled = training_set(ws).checkpoint()
+    models.train_effort_classifier(labelled, vocab.SELECTED_FEATURES, model_path(spark))
+    confusion = models.cross_validated_confusion(labelled, vocab.SELECTED_FEATURES, 10)
+    path = warehouse_dir(spark) + "/models/effort_evaluation"
+    confusion.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+# --- streaming -------------------------------------------------------------
+
+
+def _stream_dirs(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    """Table and checkpoint folders of a streaming job, distinct per source folder."""
+    import hashlib
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return (f"{warehouse_dir(spark)}/streaming/{tag}/{name}",
+            f"{checkpoint_dir(spark).rstrip('/')}/streams/{tag}/{name}")
+
+
+def stream_commit_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the streaming commit ingest over the folder until caught up; return the table."""
+    from forgeline.sources.commits import COMMIT_COLUMNS
+    table, ckpt = _stream_dirs(spark, data_dir, "commits")
+    incremental.stream_commit_ingest(spark, data_dir, table, ckpt)
+    return spark.read.parquet(table).select(*COMMIT_COLUMNS)
+
+
+def stream_issue_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the streaming issue upsert over the folder until caught up; return the table."""
+    table, ckpt = _stream_dirs(spark, data_dir, "issues")
+    incremental.stream_issue_upsert(spark, data_dir, table, ckpt)
+    return spark.read.parquet(table).select("project_name", "key", "update_date", "time_spent",
+                                            "page_id")
+
+
+def stream_issue_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the streaming linker over the folder until caught up; return the links."""
+    state, ckpt = _stream_dirs(spark, data_dir, "links")
+    path = incremental.stream_issue_links(spark, data_dir, state, ckpt)
+    return spark.read.parquet(path).select("project_name", "key", "commit_hash")

@@ -22,8 +22,12 @@ HASH_PATTERN = r"^[0-9a-f]{40}$"
 
 
 def distinct_records(commit_export: DataFrame) -> DataFrame:
-    """One record per (project_name, hash); repeated records are exact copies."""
-    return commit_export.dropDuplicates(["project_name", "hash"])
+    """One record per (project_name, hash); repeated records are exact copies.
+
+    Because copies are exact, a plain ``distinct`` over the selected columns
+    is enough; it runs as a hash aggregate with map-side de-duplication.
+    """
+    return commit_export.distinct()
 
 
 def commits_from_records(records: DataFrame) -> DataFrame:
