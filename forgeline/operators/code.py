@@ -7,8 +7,9 @@ import re
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgeline.functions import package_of
+from forgeline.functions import normalize_path, package_of
 from forgeline.sources.code import java_sources
+from forgeline.sources.commits import distinct_records
 
 # Lexical segments of Java text, in priority order: string literal, character
 # literal, line comment, block comment (closed or running to the end), a run
@@ -154,3 +155,51 @@ def changed_source_files(source_files: DataFrame, versions: DataFrame) -> DataFr
               .when((F.col("h") != F.col("h0")) | (F.col("n") != F.col("n0")), "modified")
               .otherwise("unchanged"))
     return both.select("project_name", "version", "path", status.alias("status"))
+
+
+#: A method or constructor header: a type or modifier word, the name, a
+#: parameter list without nested parentheses, optional ``throws``, then ``{``.
+_METHOD_HEADER = (r"[\w$\]>](?<!\bnew)\s+([\p{L}_$][\w$]*)\s*\([^(){};]*\)\s*"
+                  r"(?:throws\s+[\w$.,\s]+?)?\s*\{")
+#: Words that the header pattern can catch but that do not name methods.
+_NOT_METHODS = ["if", "for", "while", "switch", "catch", "synchronized", "return", "new",
+                "else", "do", "try", "throw", "case"]
+
+
+def method_names(content) -> "F.Column":
+    """Names of the methods and constructors declared in Java text, in order.
+
+    Works on the text with comments and literals blanked, so commented-out
+    code and strings do not count.  A lexical rule, not a parser.
+    """
+    bare = code_without_literals(content)
+    names = F.regexp_extract_all(bare, F.lit(_METHOD_HEADER), 1)
+    stop = F.array(*[F.lit(w) for w in _NOT_METHODS])
+    return F.filter(names, lambda n: ~F.array_contains(stop, n))
+
+
+def changed_file_methods(commit_export: DataFrame) -> DataFrame:
+    """Method names of each changed Java file, from the file text after the change.
+
+    One row per modified Java file whose text was exported; ``methods`` is
+    NULL where it was not.
+    """
+    recs = distinct_records(commit_export.select("project_name", "hash", "modified_files"))
+    files = recs.select("project_name", F.col("hash").alias("commit_hash"),
+                        F.posexplode("modified_files").alias("file_seq", "f"))
+    path = normalize_path(F.col("f.new_path"))
+    return (files.where(is_java_path(path))
+            .select("project_name", "commit_hash", F.col("file_seq").cast("int").alias("file_seq"),
+                    path.alias("path"),
+                    F.when(F.col("f.source_code").isNotNull(),
+                           method_names(F.col("f.source_code"))).alias("methods")))
+
+
+def is_java_path(c):
+    return F.coalesce(F.lower(c).endswith(".java"), F.lit(False))
+
+
+def source_file_methods(source_files: DataFrame) -> DataFrame:
+    """Method names of every Java file of every checked-out version."""
+    return java_sources(source_files).select(
+        "project_name", "version", "path", method_names(F.col("content")).alias("methods"))

@@ -483,3 +483,8 @@ def stream_issue_links(spark: SparkSession, data_dir: str) -> DataFrame:
     state, ckpt = _stream_dirs(spark, data_dir, "links")
     path = incremental.stream_issue_links(spark, data_dir, state, ckpt)
     return spark.read.parquet(path).select("project_name", "key", "commit_hash")
+
+
+def extract_method_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Method names of each changed Java file, read from its exported text."""
+    return code_ops.changed_file_methods(Workspace(spark, data_dir).raw.commit_export)
