@@ -43,3 +43,17 @@ def csv_fields(record) -> Column:
     """Fields of one record, unquoted, in order."""
     return F.transform(
         F.regexp_extract_all(F.concat(F.lit(","), _c(record)), F.lit(FIELD), 1), unquote)
+
+
+def csv_field(c) -> Column:
+    """A value as a CSV field: quoted (quotes doubled) only when it holds a comma,
+    quote or line break; NULL is an empty field."""
+    x = _c(c).cast("string")
+    needs = x.rlike('[,"\r\n]')
+    quoted = F.concat(F.lit('"'), F.replace(x, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.coalesce(F.when(needs, quoted).otherwise(x), F.lit(""))
+
+
+def csv_line(*cols) -> Column:
+    """One CSV record (without its line end) from the given columns."""
+    return F.concat_ws(",", *[csv_field(c) for c in cols])
