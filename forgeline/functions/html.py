@@ -4,12 +4,13 @@ Pages are HTML, not XML, so they are read with regular expressions rather
 than an XML parser.  A cell is found by a whole class token of its ``td``;
 its text is every text node with entities decoded, trimmed of Unicode white
 space (no-break space included) and joined with nothing.
+
+The larger expressions are written as Spark SQL text and turned into one
+Column each, which keeps plan construction cheap.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,14 +21,32 @@ NAMED_ENTITIES = {
     "mdash": "—", "ndash": "–", "lsquo": "‘", "rsquo": "’",
     "ldquo": "“", "rdquo": "”", "laquo": "«", "raquo": "»",
     "middot": "·", "bull": "•", "euro": "€", "deg": "°",
-    "times": "×", "shy": "­", "zwsp": "​",
+    "times": "×", "shy": "­",
 }
 
+#: A ``td`` cell: group 1 its attributes, group 2 its inner HTML.
+TD_CELL = r"(?is)<td\b([^>]*)>(.*?)</td\s*>"
+_CLASS_ATTR = r"(?i)\bclass\s*=\s*[\"']([^\"']*)[\"']"
+_TAG = r"(?s)<!--.*?-->|<[^>]*>"
+_TRIM = r"(?U)^\s+|\s+$"
+_DEC = r"^&#([0-9]{1,7});"
+_HEX = r"^&#[xX]([0-9a-fA-F]{1,6});"
+_NAME = r"^&([A-Za-z][A-Za-z0-9]*);"
+
 
 def _c(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def sql_str(text: str) -> str:
+    """A Spark SQL string literal holding ``text``."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _ref(name: str) -> str:
+    return f"`{name}`"
+
+
 def first_tbody(html) -> Column:
     """Inner HTML of the first ``tbody`` ('' when there is none)."""
     return F.regexp_extract(_c(html), r"(?is)<tbody\b[^>]*>(.*?)</tbody\s*>", 1)
@@ -38,52 +57,79 @@ def table_rows(fragment) -> Column:
     return F.regexp_extract_all(_c(fragment), F.lit(r"(?is)<tr\b[^>]*>(.*?)</tr\s*>"), 1)
 
 
-def cell_html(row, css_class: str) -> Column:
-    """Inner HTML of the first ``td`` whose class list holds ``css_class``."""
-    cls = re.escape(css_class)
-    pat = (r"(?is)<td\b[^>]*?\bclass\s*=\s*[\"'](?:[^\"']*\s)?" + cls +
-           r"(?:\s[^\"']*)?[\"'][^>]*>(.*?)</td\s*>")
-    return F.regexp_extract(_c(row), pat, 1)
+def row_cells_sql(row_sql: str) -> tuple[str, str]:
+    """SQL of ``(classes, inner)`` arrays of a row's ``td`` cells, in order.
+
+    ``classes`` holds each cell's class list padded with single spaces
+    (``" summary nav "``), so a whole class token is found with a plain
+    substring test.
+    """
+    attrs = f"regexp_extract_all({row_sql}, {sql_str(TD_CELL)}, 1)"
+    inner = f"regexp_extract_all({row_sql}, {sql_str(TD_CELL)}, 2)"
+    classes = (f"transform({attrs}, a -> concat(' ', trim(regexp_replace("
+               f"regexp_extract(a, {sql_str(_CLASS_ATTR)}, 1), {sql_str(r'\s+')}, ' ')), ' '))")
+    return classes, inner
+
+
+def row_cells(row: str) -> tuple[Column, Column]:
+    """``(classes, inner)`` of the row HTML in column ``row`` (see :func:`row_cells_sql`)."""
+    classes, inner = row_cells_sql(_ref(row))
+    return F.expr(classes), F.expr(inner)
+
 
+def cell_by_class_sql(classes_sql: str, inner_sql: str, css_class: str) -> str:
+    """SQL of the inner HTML of the first cell whose class list holds ``css_class``."""
+    token = sql_str(f" {css_class} ")
+    return (f"get({inner_sql}, cast(array_position(transform({classes_sql}, "
+            f"c -> contains(c, {token})), true) - 1 AS INT))")
 
-def _codepoint(n: Column) -> Column:
-    return F.decode(F.unhex(F.lpad(F.hex(n), 8, "0")), "utf-32")
 
+def cell_by_class(classes: str, inner: str, css_class: str) -> Column:
+    """Inner HTML of the first cell of class ``css_class`` (NULL when absent)."""
+    return F.expr(cell_by_class_sql(_ref(classes), _ref(inner), css_class))
 
-def decode_entities(c) -> Column:
-    """Decode named (see :data:`NAMED_ENTITIES`) and numeric character references."""
-    names = F.create_map(*[F.lit(x) for kv in NAMED_ENTITIES.items() for x in kv])
 
-    def one(piece: Column) -> Column:
-        dec = F.regexp_extract(piece, r"^&#([0-9]{1,7});", 1)
-        hx = F.regexp_extract(piece, r"^&#[xX]([0-9a-fA-F]{1,6});", 1)
-        name = F.regexp_extract(piece, r"^&([A-Za-z][A-Za-z0-9]*);", 1)
-        named = F.element_at(names, name)
-        def after(pat: str) -> Column:
-            return F.regexp_replace(piece, pat, "")
+def decode_entities_sql(x: str, var: str = "p") -> str:
+    """SQL decoding named (see :data:`NAMED_ENTITIES`) and numeric references in ``x``.
+
+    The text is split before every ``&`` and each piece decoded once, so
+    ``&amp;lt;`` becomes ``&lt;``.
+    """
+    names = "map(" + ", ".join(f"{sql_str(k)}, {sql_str(v)}" for k, v in NAMED_ENTITIES.items()) + ")"
+    named = f"try_element_at({names}, regexp_extract({var}, {sql_str(_NAME)}, 1))"
 
-        return (F.when(dec != "", F.concat(_codepoint(dec.cast("int")), after(r"^&#[0-9]{1,7};")))
-                .when(hx != "", F.concat(_codepoint(F.conv(hx, 16, 10).cast("int")),
-                                         after(r"^&#[xX][0-9a-fA-F]{1,6};")))
-                .when((name != "") & named.isNotNull(),
-                      F.concat(named, after(r"^&[A-Za-z][A-Za-z0-9]*;")))
-                .otherwise(piece))
+    def codepoint(hex_digits: str) -> str:
+        return f"decode(unhex(lpad({hex_digits}, 8, '0')), 'utf-32')"
 
-    x = _c(c)
-    return F.when(x.contains("&"), F.array_join(F.transform(F.split(x, "(?=&)"), one), "")) \
-        .otherwise(x)
+    piece = (
+        f"CASE WHEN {var} rlike {sql_str(_DEC)} THEN concat("
+        f"{codepoint(f'hex(cast(regexp_extract({var}, {sql_str(_DEC)}, 1) AS INT))')}, "
+        f"regexp_replace({var}, {sql_str(_DEC)}, '')) "
+        f"WHEN {var} rlike {sql_str(_HEX)} THEN concat("
+        f"{codepoint(f'regexp_extract({var}, {sql_str(_HEX)}, 1)')}, "
+        f"regexp_replace({var}, {sql_str(_HEX)}, '')) "
+        f"WHEN {named} IS NOT NULL THEN concat({named}, regexp_replace({var}, {sql_str(_NAME)}, '')) "
+        f"ELSE {var} END")
+    return (f"CASE WHEN instr({x}, '&') > 0 THEN "
+            f"array_join(transform(split({x}, '(?=&)'), {var} -> {piece}), '') ELSE {x} END")
+
+
+def decode_entities(name: str) -> Column:
+    """Decode the character references of column ``name``."""
+    return F.expr(decode_entities_sql(_ref(name)))
 
 
 def trim_unicode(c) -> Column:
     """Trim Unicode white space (no-break space included) at both ends."""
-    return F.regexp_replace(_c(c), r"(?U)^\s+|\s+$", "")
+    return F.regexp_replace(_c(c), _TRIM, "")
 
 
-def cell_text(fragment) -> Column:
-    """Text of an HTML fragment: each text node decoded and trimmed, joined with nothing.
+def cell_text_sql(fragment_sql: str) -> str:
+    """SQL of a fragment's text: text nodes decoded, trimmed, joined; '' becomes NULL."""
+    node = f"regexp_replace({decode_entities_sql('t')}, {sql_str(_TRIM)}, '')"
+    return f"nullif(array_join(transform(split({fragment_sql}, {sql_str(_TAG)}), t -> {node}), ''), '')"
 
-    An empty result is NULL.
-    """
-    nodes = F.split(_c(fragment), r"(?s)<!--.*?-->|<[^>]*>")
-    text = F.array_join(F.transform(nodes, lambda t: trim_unicode(decode_entities(t))), "")
-    return F.when(text != "", text)
+
+def cell_text(fragment: str) -> Column:
+    """Text of the HTML fragment in column ``fragment``."""
+    return F.expr(cell_text_sql(_ref(fragment)))

@@ -75,7 +75,7 @@ def issue_commit_metrics(links: DataFrame, releases: DataFrame, changes: DataFra
 
 
 def _sum_over(rows: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
-    return rows.groupBy(*keys).agg(*[F.sum(F.col(_q(c))).cast("double").alias(c) for c in columns])
+    return rows.groupBy(*keys).agg(*[F.expr(f"CAST(sum({_q(c)}) AS DOUBLE) AS {_q(c)}") for c in columns])
 
 
 def issue_package_metrics(packages: DataFrame, static_metrics: DataFrame) -> DataFrame:
@@ -86,18 +86,19 @@ def issue_package_metrics(packages: DataFrame, static_metrics: DataFrame) -> Dat
     m = static_metrics.select("project_name", "package", "version", *vocab.PKG_METRICS)
     j = packages.select("project_name", "key", "package", "version").join(
         m, ["project_name", "package", "version"], "left")
-    filled = j.select("project_name", "key", *[
-        F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in vocab.PKG_METRICS])
-    return _sum_over(filled, ["project_name", "key"], vocab.PKG_METRICS)
+    return j.groupBy("project_name", "key").agg(*[
+        F.expr(f"CAST(sum(coalesce(CAST({_q(c)} AS DOUBLE), 0.0)) AS DOUBLE) AS {_q(c)}")
+        for c in vocab.PKG_METRICS])
 
 
 def _type_counts(rows: DataFrame, keys: list[str], label_col: str, names: list[str],
                  weight=None) -> DataFrame:
     """Conditional counts of ``feature_name(label_col)`` per vocabulary name."""
-    lab = feature_name(label_col)
-    w = F.lit(1) if weight is None else weight
-    return rows.groupBy(*keys).agg(*[
-        F.sum(F.when(lab == n, w).otherwise(0)).cast("double").alias(n) for n in names])
+    w = "1" if weight is None else weight
+    labelled = rows.withColumn("_label", feature_name(label_col))
+    return labelled.groupBy(*keys).agg(*[
+        F.expr(f"CAST(sum(CASE WHEN _label = '{n}' THEN {w} ELSE 0 END) AS DOUBLE) AS {_q(n)}")
+        for n in names])
 
 
 def refactoring_counts_per_commit(refactorings: DataFrame,
@@ -136,7 +137,7 @@ def package_refactorings(refactorings: DataFrame, releases: DataFrame, links: Da
                   ["project_name", "commit_hash"])
             .join(multiplicity, ["project_name", "commit_hash"]))
     return _type_counts(refs, ["project_name", "version", "package"], "refactoring_type", names,
-                        weight=F.col("_m"))
+                        weight="_m")
 
 
 def package_smells(smells: DataFrame, names: list[str] = vocab.ALL_SMELL_TYPES) -> DataFrame:
@@ -150,9 +151,8 @@ def issue_smells(packages: DataFrame, pkg_smells: DataFrame,
     """Sum of smell counts over every package version an issue touched (missing as 0)."""
     j = packages.select("project_name", "key", "package", "version").join(
         pkg_smells, ["project_name", "package", "version"], "left")
-    filled = j.select("project_name", "key", *[
-        F.coalesce(F.col(_q(c)), F.lit(0.0)).alias(c) for c in names])
-    return _sum_over(filled, ["project_name", "key"], names)
+    return j.groupBy("project_name", "key").agg(*[
+        F.expr(f"CAST(sum(coalesce({_q(c)}, 0.0)) AS DOUBLE) AS {_q(c)}") for c in names])
 
 
 def standardize_columns(df: DataFrame, groups: list[list[str]], sort_groups: bool = False) -> DataFrame:
@@ -171,12 +171,12 @@ def standardize_columns(df: DataFrame, groups: list[list[str]], sort_groups: boo
             renamed.setdefault(fn, c)
         else:
             others.append(c)
-    cols = [F.col(_q(c)) for c in others]
+    cols = [_q(c) for c in others]
     for g in groups:
         for n in (sorted(g) if sort_groups else g):
-            src = F.col(_q(renamed[n])).cast("double") if n in renamed else F.lit(None).cast("double")
-            cols.append(F.coalesce(src, F.lit(0.0)).alias(n))
-    return df.select(*cols)
+            src = f"CAST({_q(renamed[n])} AS DOUBLE)" if n in renamed else "CAST(NULL AS DOUBLE)"
+            cols.append(f"coalesce({src}, 0.0) AS {_q(n)}")
+    return df.selectExpr(*cols)
 
 
 def select_features(df: DataFrame, group: list[str], mode: str = "keep",

@@ -78,3 +78,17 @@ def table_path(spark: SparkSession, name: str) -> str:
 def fresh_local_dir(prefix: str) -> str:
     """A new private folder for a local-mode run (tests, examples)."""
     return tempfile.mkdtemp(prefix=prefix, dir=os.environ.get("TMPDIR", "/tmp"))
+
+
+def spread(df):
+    """Spread rows over all cores before CPU-heavy per-row work, when needed.
+
+    Large inputs already arrive in many splits and are returned unchanged.
+    An input with fewer partitions than the session's default parallelism
+    (a few big files) is repartitioned round-robin, so regex parsing does
+    not run in a handful of tasks.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgeline.functions import file_name_of, is_java, package_of
+from forgeline.session import spread
 
 
 def scan_source_files(source_files: DataFrame) -> DataFrame:
@@ -21,5 +22,5 @@ def scan_source_files(source_files: DataFrame) -> DataFrame:
 
 def java_sources(source_files: DataFrame) -> DataFrame:
     """Java files with their contents (for metrics and method names)."""
-    return source_files.where(is_java("path")).select(
-        "project_name", "version", "path", package_of("path").alias("package"), "content")
+    return spread(source_files.where(is_java("path")).select(
+        "project_name", "version", "path", package_of("path").alias("package"), "content"))

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgeline.functions import parse_issue_date, split_versions
-from forgeline.functions.html import cell_html, cell_text, first_tbody, table_rows
+from forgeline.session import spread
+from forgeline.functions.html import (cell_by_class_sql, cell_text_sql, first_tbody, row_cells,
+                                      table_rows)
 
 #: Cell class of each issues column, in table order.
 ISSUE_FIELDS = [
@@ -32,18 +34,31 @@ _INTEGER = r"^[+-]?[0-9]+$"
 _PROGRESS = r"^([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))\s*%$"
 
 
-def page_rows(issue_pages: DataFrame) -> DataFrame:
-    """One row per ``tr`` of each page's first ``tbody`` with every cell's text.
+def page_cells(issue_pages: DataFrame) -> DataFrame:
+    """One row per ``tr`` of each page's first ``tbody``, with its cells split out.
 
-    Columns: page identity, ``row_no`` (1-based) and one text column per cell
-    class (named by the class).
+    Columns: page identity, ``row_no`` (1-based), ``_classes`` and
+    ``_inner`` (see :func:`forgeline.functions.html.row_cells`).
     """
-    rows = issue_pages.select(
+    rows = spread(issue_pages.select(
         "page_id", "project_name", "fetched_at",
-        F.posexplode(table_rows(first_tbody("html"))).alias("pos", "tr"))
-    return rows.select(
-        "page_id", "project_name", "fetched_at", (F.col("pos") + 1).cast("int").alias("row_no"),
-        *[cell_text(cell_html("tr", cls)).alias(cls) for _, cls in ISSUE_FIELDS])
+        F.posexplode(table_rows(first_tbody("html"))).alias("pos", "tr")))
+    classes, inner = row_cells("tr")
+    return rows.select("page_id", "project_name", "fetched_at",
+                       (F.col("pos") + 1).cast("int").alias("row_no"),
+                       classes.alias("_classes"), inner.alias("_inner"))
+
+
+def cell(cls: str):
+    """Text of the cell of class ``cls`` in :func:`page_cells` output."""
+    return F.expr(cell_text_sql(cell_by_class_sql("`_classes`", "`_inner`", cls)))
+
+
+def page_rows(issue_pages: DataFrame) -> DataFrame:
+    """One row per issue row of each page with every cell's text (named by class)."""
+    return page_cells(issue_pages).select(
+        "page_id", "project_name", "fetched_at", "row_no",
+        *[cell(cls).alias(cls) for _, cls in ISSUE_FIELDS])
 
 
 def _typed(name: str, cls: str):
@@ -68,32 +83,41 @@ def parse_issue_rows(rows: DataFrame) -> DataFrame:
         *[_typed(name, cls).alias(name) for name, cls in ISSUE_FIELDS])
 
 
-def newest_fetch(typed: DataFrame) -> DataFrame:
-    """Keep, per (project_name, key), the copy from the latest fetch.
+def newest_cells(issue_pages: DataFrame) -> DataFrame:
+    """:func:`page_cells` rows holding the newest copy of each (project_name, key).
 
-    Ties on ``fetched_at`` go to the larger ``page_id``.  Written as an
-    aggregate (``max_by``) so each task pre-reduces before the shuffle.
+    The newest copy (latest ``fetched_at``, ties to the larger ``page_id``)
+    is chosen on narrow columns with a ``max_by`` aggregate, then the rows
+    are semi-joined to the winners.  Cells other than the key are parsed
+    after the join, so a plan that needs few columns parses only those.
     """
-    cols = [name for name, _ in ISSUE_FIELDS if name != "key"]
-    best = (typed.where(F.col("key").isNotNull())
-            .groupBy("project_name", "key")
-            .agg(F.max_by(F.struct(*cols), F.struct("fetched_at", "page_id")).alias("_w")))
-    return best.select("project_name", "key", *[F.col("_w." + c).alias(c) for c in cols])
+    cells = page_cells(issue_pages).withColumn("key", cell("issuekey"))
+    keyed = cells.where(F.col("key").isNotNull())
+    winners = (keyed.select("project_name", "key", "page_id", "row_no", "fetched_at")
+               .groupBy("project_name", "key")
+               .agg(F.max_by(F.struct("page_id", "row_no"), F.struct("fetched_at", "page_id")).alias("_w"))
+               .select("project_name", "key", F.col("_w.page_id").alias("page_id"),
+                       F.col("_w.row_no").alias("row_no")))
+    return keyed.join(winners, ["project_name", "key", "page_id", "row_no"], "left_semi")
+
+
+def _typed_issues(cells: DataFrame, extra: tuple = ()) -> DataFrame:
+    """Cell texts first, then typed columns; unused cells are pruned by the optimizer."""
+    texts = cells.select("project_name", "key", *extra,
+                         *[cell(cls).alias(cls) for name, cls in ISSUE_FIELDS if name != "key"])
+    return texts.select("project_name", "key",
+                        *[_typed(name, cls).alias(name) for name, cls in ISSUE_FIELDS if name != "key"],
+                        *extra)
 
 
 def ingest_issues(issue_pages: DataFrame) -> DataFrame:
     """Typed issues table, one row per (project_name, key), newest fetch winning."""
-    return newest_fetch(parse_issue_rows(page_rows(issue_pages))).select(*ISSUE_COLUMNS)
+    return _typed_issues(newest_cells(issue_pages))
 
 
 def issues_with_source_page(issue_pages: DataFrame) -> DataFrame:
     """As :func:`ingest_issues` plus the winning ``page_id`` and ``fetched_at``."""
-    typed = parse_issue_rows(page_rows(issue_pages))
-    cols = [name for name, _ in ISSUE_FIELDS if name != "key"] + ["page_id", "fetched_at"]
-    best = (typed.where(F.col("key").isNotNull())
-            .groupBy("project_name", "key")
-            .agg(F.max_by(F.struct(*cols), F.struct("fetched_at", "page_id")).alias("_w")))
-    return best.select("project_name", "key", *[F.col("_w." + c).alias(c) for c in cols])
+    return _typed_issues(newest_cells(issue_pages), ("page_id", "fetched_at"))
 
 
 def validate_issue_pages(issue_pages: DataFrame) -> DataFrame:

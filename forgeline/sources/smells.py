@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from forgeline.functions import package_to_path
 from forgeline.functions.csvtext import csv_fields, csv_records
+from forgeline.session import spread
 
 #: Report files that hold smells; other reports (such as type metrics) are ignored.
 SMELL_REPORT_FILES = ["ArchitectureSmells.csv", "DesignSmells.csv", "ImplementationSmells.csv"]
@@ -22,7 +23,7 @@ def ingest_smells(smell_reports: DataFrame) -> DataFrame:
     Repeated lines are kept (each counts).  ``package`` is the report's
     source root joined to the dotted package written with slashes.
     """
-    files = smell_reports.where(F.col("file_name").isin(SMELL_REPORT_FILES))
+    files = spread(smell_reports.where(F.col("file_name").isin(SMELL_REPORT_FILES)))
     recs = files.select("file_id", "project_name", "version", "source_root",
                         csv_records("content", "\n").alias("recs"))
     recs = recs.select("file_id", "project_name", "version", "source_root",

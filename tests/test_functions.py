@@ -9,7 +9,7 @@ from forgeline.functions import (diff_line_counts, is_java, iso_instant, iso_off
                                  package_of, parse_issue_date, parse_list_text, parse_tag_date,
                                  repo_relative, split_versions)
 from forgeline.functions.csvtext import csv_fields, csv_records
-from forgeline.functions.html import cell_html, cell_text, decode_entities
+from forgeline.functions.html import cell_by_class, cell_text, decode_entities, row_cells
 
 
 def one(spark, expr, value, schema="x string"):
@@ -72,14 +72,15 @@ def test_versions_and_lists(spark):
 def test_html_cells(spark):
     row = ('<td class="summary nav"><p>A &amp;lt; b &#233; &#x41;&nbsp;</p>\n<p> x </p></td>'
            '<td class="aggregatetimespent">5</td><td class="timespent"> 7 </td>')
-    df = spark.createDataFrame([(row,)], "h string")
-    got = df.select(cell_text(cell_html("h", "summary")).alias("s"),
-                    cell_text(cell_html("h", "timespent")).alias("t"),
-                    cell_text(cell_html("h", "duedate")).alias("d")).first()
+    classes, inner = row_cells("h")
+    df = spark.createDataFrame([(row,)], "h string").select(classes.alias("c"), inner.alias("i"))
+    frags = df.select(*[cell_by_class("c", "i", k).alias(k) for k in ("summary", "timespent", "duedate")])
+    got = frags.select(cell_text("summary").alias("s"), cell_text("timespent").alias("t"),
+                       cell_text("duedate").alias("d")).first()
     assert got.s == "A &lt; b é Ax"
     assert got.t == "7"
     assert got.d is None
-    assert one(spark, decode_entities(F.col("x")), "&quot;q&quot; &unknown; &#39;") == "\"q\" &unknown; '"
+    assert one(spark, decode_entities("x"), "&quot;q&quot; &unknown; &#39;") == "\"q\" &unknown; '"
 
 
 def test_csv_records_and_fields(spark):
