@@ -50,3 +50,27 @@ def search_commit_messages(commits: DataFrame, pattern: str) -> DataFrame:
     """Commits whose message matches ``pattern`` anywhere, ignoring case (Unicode)."""
     return commits.where(F.regexp_like("commit_message", F.lit("(?iu)" + pattern))) \
         .select("project_name", "commit_hash")
+
+
+#: DuckDB SQL over the raw tables computing commit-issue links by a regex
+#: theta join: every commit message of a project is tested against every
+#: issue key of that project.  Issue keys are read from the key cells of the
+#: pages' first table.
+LINKS_SQL = r"""
+WITH c AS (SELECT DISTINCT project_name, hash, msg FROM commit_export),
+k AS (SELECT DISTINCT project_name,
+        trim(regexp_replace(unnest(regexp_extract_all(
+          regexp_extract(html, '(?is)<tbody[^>]*>(.*?)</tbody>', 1),
+          '(?is)<td class="issuekey">(.*?)</td>', 1)), '<[^>]*>', '', 'g')) AS key
+      FROM issue_pages)
+SELECT k.project_name, k.key, c.hash AS commit_hash
+FROM c JOIN k ON c.project_name = k.project_name
+WHERE k.key <> '' AND regexp_matches(c.msg,
+  '(?i)(^|[^\pL\pN_])' || k.key || '($|[^\pL\pN_])')
+"""
+
+#: DuckDB SQL over the raw ``commit_export`` table for the check pattern.
+SEARCH_REVERT_SQL = r"""
+SELECT DISTINCT project_name, hash AS commit_hash FROM commit_export
+WHERE regexp_matches(msg, '(?i)revert|backport')
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from forgeline.functions import local_day
 from forgeline.operators.intervals import join_to_intervals
 from forgeline.operators.ordered import exclusive_prefix_max
+from forgeline.sources.tags import VERSIONS_SQL
 
 RELEASE_COLUMNS = ["project_name", "commit_hash", "date", "version"]
 
@@ -101,3 +102,20 @@ def version_history(versions: DataFrame, releases: DataFrame) -> DataFrame:
     w = Window.partitionBy("project_name").orderBy("version_seq")
     return owned.select("project_name", "version", "version_seq",
                         F.row_number().over(w).cast("long").alias("position"))
+
+
+#: DuckDB SQL over the raw tables computing commit releases: a plain range
+#: join of commits to each version's (lo, hi] window.
+RELEASES_SQL = (r"""
+WITH c AS (SELECT DISTINCT project_name, hash, author_date FROM commit_export),
+pts AS (SELECT project_name, hash AS commit_hash,
+          timezone('UTC', CAST(author_date AS TIMESTAMPTZ)) AS date FROM c),
+v AS ({versions}),
+h AS (SELECT project_name, version, version_seq,
+        max(author_date) OVER (PARTITION BY project_name ORDER BY version_seq
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS hi FROM v),
+iv AS (SELECT *, lag(hi) OVER (PARTITION BY project_name ORDER BY version_seq) AS lo FROM h)
+SELECT pts.project_name, pts.commit_hash, pts.date, iv.version
+FROM pts JOIN iv ON pts.project_name = iv.project_name
+  AND (iv.lo IS NULL OR pts.date > iv.lo) AND pts.date <= iv.hi
+""").replace("{versions}", VERSIONS_SQL)

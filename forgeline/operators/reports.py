@@ -204,3 +204,16 @@ def refactoring_mix_by_version(refactorings: DataFrame, releases: DataFrame) ->
     return (counts.join(totals, ["project_name", "version"])
             .select("project_name", "version", "refactoring", "n",
                     (F.col("n") / F.col("_t")).alias("share")))
+
+
+#: DuckDB SQL over the raw ``commit_export`` table computing the top changed files.
+TOP_CHANGED_FILES_SQL = r"""
+WITH r AS (SELECT DISTINCT project_name, hash, modified_files FROM commit_export),
+f AS (SELECT project_name, hash, unnest(modified_files) AS m FROM r),
+p AS (SELECT project_name, hash, replace(coalesce(m.new_path, m.old_path), '\', '/') AS path FROM f),
+n AS (SELECT project_name, path, count(DISTINCT hash) AS n_commits FROM p
+      WHERE path IS NOT NULL GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY project_name ORDER BY n_commits DESC, path) AS rank
+           FROM n)
+SELECT project_name, CAST(rank AS INT) AS rank, path, n_commits FROM ranked WHERE rank <= 10
+"""

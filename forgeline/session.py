@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -75,11 +74,6 @@ def table_path(spark: SparkSession, name: str) -> str:
     return f"{warehouse_dir(spark)}/{name}"
 
 
-def fresh_local_dir(prefix: str) -> str:
-    """A new private folder for a local-mode run (tests, examples)."""
-    return tempfile.mkdtemp(prefix=prefix, dir=os.environ.get("TMPDIR", "/tmp"))
-
-
 def spread(df):
     """Spread rows over all cores before CPU-heavy per-row work, when needed.
 

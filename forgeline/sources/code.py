@@ -24,3 +24,19 @@ def java_sources(source_files: DataFrame) -> DataFrame:
     """Java files with their contents (for metrics and method names)."""
     return spread(source_files.where(is_java("path")).select(
         "project_name", "version", "path", package_of("path").alias("package"), "content"))
+
+
+#: DuckDB SQL over the raw ``source_files`` table listing Java files.
+JAVA_FILES_SQL = r"""
+SELECT project_name, version, path,
+  CASE WHEN contains(path, '/') THEN regexp_extract(path, '^(.*)/[^/]*$', 1) ELSE '' END AS package,
+  regexp_extract(path, '([^/]*)$', 1) AS file_name
+FROM source_files WHERE lower(path) LIKE '%.java'
+"""
+
+#: DuckDB SQL over the raw ``source_files`` table: Java source roots per version.
+SOURCE_ROOTS_SQL = r"""
+WITH f AS (""" + JAVA_FILES_SQL + r""")
+SELECT DISTINCT project_name, version, regexp_extract(package, '^(.*/java/)org/', 1) AS source_root
+FROM f WHERE contains(package, '/java/org/')
+"""

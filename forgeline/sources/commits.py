@@ -114,3 +114,38 @@ def valid_records(commit_export: DataFrame, catalog: DataFrame) -> DataFrame:
     ok = (F.col("hash").rlike(HASH_PATTERN) & iso_instant("author_date").isNotNull()
           & iso_instant("committer_date").isNotNull())
     return commit_export.where(ok).join(names, "project_name", "left_semi")
+
+
+#: DuckDB SQL over the raw ``commit_export`` table computing the commits table.
+COMMITS_SQL = r"""
+SELECT DISTINCT project_name, hash AS commit_hash, msg AS commit_message, author,
+  timezone('UTC', CAST(author_date AS TIMESTAMPTZ)) AS author_date,
+  CASE WHEN author_date LIKE '%Z' THEN 0 ELSE
+    (CASE WHEN substr(author_date, -6, 1) = '-' THEN 1 ELSE -1 END)
+    * (CAST(substr(author_date, -5, 2) AS INT) * 3600 + CAST(substr(author_date, -2, 2) AS INT) * 60)
+  END AS author_timezone,
+  committer,
+  timezone('UTC', CAST(committer_date AS TIMESTAMPTZ)) AS committer_date,
+  CASE WHEN committer_date LIKE '%Z' THEN 0 ELSE
+    (CASE WHEN substr(committer_date, -6, 1) = '-' THEN 1 ELSE -1 END)
+    * (CAST(substr(committer_date, -5, 2) AS INT) * 3600 + CAST(substr(committer_date, -2, 2) AS INT) * 60)
+  END AS committer_timezone,
+  in_main_branch, len(parents) > 1 AS merge, parents, commit_seq
+FROM commit_export
+"""
+
+#: DuckDB SQL over the raw ``commit_export`` table computing the changes table.
+CHANGES_SQL = r"""
+WITH r AS (SELECT DISTINCT project_name, hash, modified_files FROM commit_export),
+f AS (SELECT project_name, hash, unnest(range(len(modified_files))) AS i, modified_files FROM r),
+g AS (SELECT project_name, hash, i, modified_files[i + 1] AS m FROM f)
+SELECT project_name, hash AS commit_hash, CAST(i AS INT) AS file_seq,
+  replace(m.old_path, '\', '/') AS old_path, replace(m.new_path, '\', '/') AS new_path,
+  m.change_type AS change_type, m.diff AS diff,
+  CAST(len(list_filter(string_split(coalesce(m.diff, ''), chr(10)),
+       lambda l: starts_with(l, '+') AND NOT starts_with(l, '+++'))) AS BIGINT) AS lines_added,
+  CAST(len(list_filter(string_split(coalesce(m.diff, ''), chr(10)),
+       lambda l: starts_with(l, '-') AND NOT starts_with(l, '---'))) AS BIGINT) AS lines_removed,
+  m.methods AS methods
+FROM g
+"""

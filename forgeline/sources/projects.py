@@ -27,3 +27,9 @@ def select_projects(df: DataFrame, catalog: DataFrame, names: list[str]) -> Data
     if missing:
         raise ValueError(f"undeclared project(s): {', '.join(missing)}")
     return df.where(F.col("project_name").isin(wanted))
+
+
+#: DuckDB SQL over the raw ``projects`` table computing the project catalog.
+CATALOG_SQL = """
+SELECT lower(project_name) AS project_name, repo_link AS git_link, jira_link FROM projects
+"""

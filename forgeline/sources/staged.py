@@ -105,3 +105,28 @@ def load_staged_commits(extracts: DataFrame) -> DataFrame:
               .select("file_name"))
     chosen = extracts.join(newest, "file_name", "left_semi")
     return typed_commit_records(read_staged_csv(chosen))
+
+
+_NAME_SQL = r"""
+WITH n AS (
+  SELECT file_name,
+    regexp_extract(file_name, '^(.+?)_([A-Z_]+)_(\d{4}-\d{2}-\d{2}_\d{2}-\d{2}-\d{2})\.csv$', 1) AS project_name,
+    regexp_extract(file_name, '^(.+?)_([A-Z_]+)_(\d{4}-\d{2}-\d{2}_\d{2}-\d{2}-\d{2})\.csv$', 2) AS table_name,
+    try_strptime(regexp_extract(file_name,
+      '^(.+?)_([A-Z_]+)_(\d{4}-\d{2}-\d{2}_\d{2}-\d{2}-\d{2})\.csv$', 3), '%Y-%m-%d_%H-%M-%S') AS snapshot_ts
+  FROM staged_extracts),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY project_name, table_name
+                                        ORDER BY snapshot_ts DESC, file_name DESC) AS rank
+           FROM n WHERE snapshot_ts IS NOT NULL)
+"""
+
+#: DuckDB SQL over the raw ``staged_extracts`` table: newest extract per project and table.
+LATEST_SNAPSHOT_SQL = _NAME_SQL + """
+SELECT project_name, table_name, file_name, snapshot_ts FROM ranked WHERE rank = 1
+"""
+
+#: DuckDB SQL over the raw ``staged_extracts`` table: superseded extracts.
+STALE_SNAPSHOTS_SQL = _NAME_SQL + """
+SELECT file_name, project_name, table_name, snapshot_ts, CAST(rank AS INT) AS rank
+FROM ranked WHERE rank > 1
+"""

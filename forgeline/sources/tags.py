@@ -29,3 +29,16 @@ def tag_versions(tag_log: DataFrame) -> DataFrame:
         "project_name", "version", "commit_hash", "author_date",
         F.lag("version").over(w).alias("previous_version"),
         F.row_number().over(w).cast("long").alias("version_seq"))
+
+
+#: DuckDB SQL over the raw ``tag_log`` table computing the versions table.
+VERSIONS_SQL = r"""
+WITH t AS (
+  SELECT project_name, line_no, split_part(line, ',', 1) AS commit_hash,
+    timezone('UTC', strptime(trim(split_part(line, ',', 2)), '%Y-%m-%d %H:%M:%S %z')) AS author_date,
+    regexp_extract(line, 'tag: ([^,]*)', 1) AS version
+  FROM tag_log WHERE contains(line, 'tag: '))
+SELECT project_name, version, commit_hash, author_date,
+  lag(version) OVER w AS previous_version, row_number() OVER w AS version_seq
+FROM t WINDOW w AS (PARTITION BY project_name ORDER BY line_no)
+"""

@@ -1,0 +1,73 @@
+"""Queries against independent DuckDB SQL over the same raw tables (sf0.01)."""
+
+import datetime as dt
+import math
+import os
+
+import duckdb
+import pytest
+
+from forgeline.operators import code, linking, releases, reports
+from forgeline.plans.workspace import Workspace
+from forgeline.sources import code as code_src
+from forgeline.sources import commits, projects, staged, tags
+from forgeline.sources.raw import RAW_SCHEMAS
+
+
+def _norm(v):
+    if isinstance(v, float):
+        return None if math.isnan(v) else round(v, 9)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if hasattr(v, "tolist"):
+        return _norm(v.tolist())
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return v
+
+
+def _rows(seq):
+    return sorted((tuple(_norm(x) for x in r) for r in seq), key=repr)
+
+
+@pytest.fixture(scope="module")
+def duck(sf001):
+    con = duckdb.connect()
+    for name in RAW_SCHEMAS:
+        path = os.path.join(sf001, f"{name}.parquet")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+@pytest.fixture(scope="module")
+def ws(spark, sf001):
+    return Workspace(spark, sf001)
+
+
+CASES = {
+    "project_catalog": (projects.CATALOG_SQL, lambda ws: ws.catalog),
+    "ingest_commits": (commits.COMMITS_SQL, lambda ws: ws.commits),
+    "ingest_changes": (commits.CHANGES_SQL, lambda ws: ws.changes),
+    "tag_versions": (tags.VERSIONS_SQL, lambda ws: ws.versions),
+    "assign_releases": (releases.RELEASES_SQL, lambda ws: ws.releases),
+    "link_commits_to_issues": (linking.LINKS_SQL, lambda ws: ws.links),
+    "search_commit_messages": (linking.SEARCH_REVERT_SQL,
+                               lambda ws: linking.search_commit_messages(ws.commits, "revert|backport")),
+    "top_changed_files": (reports.TOP_CHANGED_FILES_SQL, lambda ws: reports.top_changed_files(ws.changes)),
+    "latest_snapshot": (staged.LATEST_SNAPSHOT_SQL,
+                        lambda ws: staged.latest_snapshot(ws.raw.staged_extracts)),
+    "stale_snapshots": (staged.STALE_SNAPSHOTS_SQL,
+                        lambda ws: staged.stale_snapshots(ws.raw.staged_extracts)),
+    "scan_source_files": (code_src.JAVA_FILES_SQL, lambda ws: ws.scanned),
+    "source_roots": (code_src.SOURCE_ROOTS_SQL, lambda ws: code.source_roots(ws.scanned)),
+}
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql(name, duck, ws):
+    sql, build = CASES[name]
+    df = build(ws)
+    want = duck.execute(sql).fetchall()
+    got = df.collect()
+    assert len(got) == len(want)
+    assert _rows(got) == _rows(want)
