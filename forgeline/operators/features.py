@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgeline import vocab
-from forgeline.functions import feature_name, is_java, package_of
+from forgeline.functions import feature_name, is_java, package_of, repo_relative
 
 
 def _q(name: str) -> str:
@@ -31,6 +31,17 @@ def timed_issues(issues: DataFrame) -> DataFrame:
     return issues.where(F.col("time_spent").isNotNull()).select("project_name", "key", "time_spent")
 
 
+def package_metrics(static_metrics: DataFrame) -> DataFrame:
+    """Package, version and the seven metrics, with the package made repo-relative.
+
+    A package path that still carries a checkout prefix ``.../{project}/``
+    is cut after its first ``/{project}/``; relative paths are unchanged.
+    """
+    return static_metrics.select(
+        "project_name", repo_relative("package", "project_name").alias("package"), "version",
+        *vocab.PKG_METRICS)
+
+
 def issue_packages(releases: DataFrame, changes: DataFrame, links: DataFrame,
                    issues: DataFrame) -> DataFrame:
     """One row per (issue, old path, version) of released Java changes of timed issues.

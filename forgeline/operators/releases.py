@@ -95,6 +95,11 @@ def interval_versions(commits: DataFrame, days: int = 60) -> DataFrame:
         F.when(F.col("pos") > 0, F.col("pos").cast("string")).alias("previous_version"))
 
 
+def exclude_versions(df: DataFrame, done: DataFrame) -> DataFrame:
+    """Rows of versions not listed in ``done`` (project_name, version): an anti join."""
+    return df.join(done.select("project_name", "version"), ["project_name", "version"], "left_anti")
+
+
 def version_history(versions: DataFrame, releases: DataFrame) -> DataFrame:
     """Versions that own at least one commit, with their 1-based position, oldest first."""
     owned = versions.join(releases.select("project_name", "version").distinct(),

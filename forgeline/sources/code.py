@@ -20,6 +20,23 @@ def scan_source_files(source_files: DataFrame) -> DataFrame:
         package_of("path").alias("package"), file_name_of("path").alias("file_name"))
 
 
+def read_checkout_tree(spark, root: str, suffix: str = "*.java") -> DataFrame:
+    """Source files of checked-out versions laid out as ``{root}/{project}/{version}/{path}``.
+
+    Reads the files with the binary-file source (recursively, filtered by
+    ``suffix``), decodes them as UTF-8 and takes project, version and the
+    repo-relative path from the file location.  The result has the
+    ``source_files`` columns except ``file_id``.
+    """
+    marker = "/" + root.strip("/").split("/")[-1] + "/"
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", suffix).load(root))
+    rel = F.substr(F.col("path"), F.instr(F.col("path"), marker) + len(marker))
+    parts = F.split(rel, "/", 3)
+    return files.select(F.get(parts, 0).alias("project_name"), F.get(parts, 1).alias("version"),
+                        F.get(parts, 2).alias("path"), F.decode("content", "utf-8").alias("content"))
+
+
 def java_sources(source_files: DataFrame) -> DataFrame:
     """Java files with their contents (for metrics and method names)."""
     return spread(source_files.where(is_java("path")).select(

@@ -23,6 +23,15 @@ COMMIT_EXTRACT_FIELDS = [
     "committer", "committer_date", "committer_timezone", "in_main_branch", "merge", "parents"]
 
 
+def snapshot_file_name(project, table: str, ts) -> "F.Column":
+    """Extract file name ``{project}_{table}_{YYYY-MM-DD_HH-MM-SS}.csv``.
+
+    A ``/`` in the project part becomes ``-`` so the name stays one path segment.
+    """
+    return F.concat(F.translate(project, "/", "-"), F.lit(f"_{table}_"),
+                    F.date_format(ts, "yyyy-MM-dd_HH-mm-ss"), F.lit(".csv"))
+
+
 def snapshot_ts_from_parts(name):
     parts = [F.regexp_extract(name, SNAPSHOT_NAME, i).try_cast("int") for i in range(3, 9)]
     return F.try_make_timestamp_ntz(*parts)

@@ -25,10 +25,14 @@ def tag_versions(tag_log: DataFrame) -> DataFrame:
         parse_tag_date(F.split("line", ",").getItem(1)).alias("author_date"),
         F.regexp_extract("line", r"tag: ([^,]*)", 1).alias("version"))
     w = Window.partitionBy("project_name").orderBy("line_no")
-    return tagged.select(
-        "project_name", "version", "commit_hash", "author_date",
-        F.lag("version").over(w).alias("previous_version"),
-        F.row_number().over(w).cast("long").alias("version_seq"))
+    ordered = tagged.withColumn("version_seq", F.row_number().over(w).cast("long"))
+    return version_chain(ordered).select(*VERSION_COLUMNS)
+
+
+def version_chain(versions: DataFrame) -> DataFrame:
+    """Add ``previous_version``: the version one lower in ``version_seq`` (NULL for the first)."""
+    w = Window.partitionBy("project_name").orderBy("version_seq")
+    return versions.withColumn("previous_version", F.lag("version").over(w))
 
 
 #: DuckDB SQL over the raw ``tag_log`` table computing the versions table.

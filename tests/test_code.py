@@ -77,3 +77,15 @@ def test_package_metrics_and_changes(spark):
     assert got == [("v1", "a/A.java", "added"), ("v1", "a/B.java", "added"), ("v1", "a/sub/C.java", "added"),
                    ("v2", "a/A.java", "unchanged"), ("v2", "a/B.java", "modified"),
                    ("v2", "a/N.java", "added"), ("v2", "a/sub/C.java", "deleted")]
+
+
+def test_read_checkout_tree(spark, tmp_path):
+    root = tmp_path / "checkouts"
+    for rel, text in (("p/v1/src/a/A.java", "class A {}"), ("p/v1/src/a/B.txt", "x"),
+                      ("q/v2/C.java", "class C {}")):
+        f = root / rel
+        f.parent.mkdir(parents=True, exist_ok=True)
+        f.write_text(text, encoding="utf-8")
+    from forgeline.sources.code import read_checkout_tree
+    got = rows(read_checkout_tree(spark, str(root)), "project_name", "version", "path", "content")
+    assert got == [("p", "v1", "src/a/A.java", "class A {}"), ("q", "v2", "C.java", "class C {}")]
