@@ -41,4 +41,5 @@ def spark(tmp_path_factory) -> SparkSession:
 def rows(df, *cols):
     """Sorted list of tuples of the chosen columns."""
     sel = df.select(*cols) if cols else df
-    return sorted(tuple(r) for r in sel.collect())
+    return sorted((tuple(r) for r in sel.collect()),
+                  key=lambda t: tuple((x is None, "" if x is None else x) for x in t))
