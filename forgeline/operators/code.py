@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from forgeline.functions import normalize_path, package_of
 from forgeline.sources.code import java_sources
-from forgeline.sources.commits import distinct_records
+from forgeline.sources.commits import modified_file_arrays
 
 # Lexical segments of Java text, in priority order: string literal, character
 # literal, line comment, block comment (closed or running to the end), a run
@@ -181,18 +181,18 @@ def method_names(content) -> "F.Column":
 def changed_file_methods(commit_export: DataFrame) -> DataFrame:
     """Method names of each changed Java file, from the file text after the change.
 
-    One row per modified Java file whose text was exported; ``methods`` is
-    NULL where it was not.
+    One row per modified Java file; ``methods`` is NULL where the text was
+    not exported.  Only paths and texts of the modified files are read.
     """
-    recs = distinct_records(commit_export.select("project_name", "hash", "modified_files"))
-    files = recs.select("project_name", F.col("hash").alias("commit_hash"),
-                        F.posexplode("modified_files").alias("file_seq", "f"))
-    path = normalize_path(F.col("f.new_path"))
+    recs = modified_file_arrays(commit_export, ["new_path", "source_code"])
+    files = recs.select("project_name", F.col("hash").alias("commit_hash"), "source_code",
+                        F.posexplode("new_path").alias("file_seq", "new_path"))
+    path = normalize_path(F.col("new_path"))
+    text = F.get(F.col("source_code"), F.col("file_seq"))
     return (files.where(is_java_path(path))
             .select("project_name", "commit_hash", F.col("file_seq").cast("int").alias("file_seq"),
                     path.alias("path"),
-                    F.when(F.col("f.source_code").isNotNull(),
-                           method_names(F.col("f.source_code"))).alias("methods")))
+                    F.when(text.isNotNull(), method_names(text)).alias("methods")))
 
 
 def is_java_path(c):

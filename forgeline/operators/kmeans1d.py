@@ -22,24 +22,24 @@ def lloyd_1d(spark: SparkSession, df: DataFrame, value: str, keys: list[str], k:
     reliable checkpoints in the session's checkpoint folder.
     """
     checkpoint_dir(spark)
-    gk = keys if keys else []
+    if not keys:
+        raise ValueError("lloyd_1d needs at least one group key")
+    gk = list(keys)
     x = F.col(value).cast("double")
     vals = (df.where(x.isNotNull()).groupBy(*gk, x.alias("_x")).agg(F.count("*").alias("_w"))
             .checkpoint())
     qs = F.array(*[F.lit(i / (k - 1)) for i in range(k)])
-    grouped = vals.groupBy(*gk) if gk else vals.groupBy()
-    centres = (grouped.agg(F.count("*").alias("_nd"), F.percentile("_x", qs).alias("_c"))
+    centres = (vals.groupBy(*gk).agg(F.count("*").alias("_nd"), F.percentile("_x", qs).alias("_c"))
                .where(F.col("_nd") >= k).drop("_nd")).checkpoint()
-    for i in range(max_iter):
-        j = vals.join(centres, gk) if gk else vals.crossJoin(centres)
+    for _ in range(max_iter):
+        j = vals.join(centres, gk)
         dist = F.transform(F.col("_c"), lambda c: F.abs(F.col("_x") - c))
         j = j.withColumn("_i", F.array_position(dist, F.array_min(dist)).cast("int"))
         means = (j.groupBy(*gk, "_i")
                  .agg((F.sum(F.col("_x") * F.col("_w")) / F.sum("_w")).alias("_m")))
         per_group = means.groupBy(*gk).agg(F.map_from_entries(
-            F.collect_list(F.struct("_i", "_m"))).alias("_mm")) if gk else \
-            means.groupBy().agg(F.map_from_entries(F.collect_list(F.struct("_i", "_m"))).alias("_mm"))
-        nxt = (centres.join(per_group, gk, "left") if gk else centres.crossJoin(per_group))
+            F.collect_list(F.struct("_i", "_m"))).alias("_mm"))
+        nxt = centres.join(per_group, gk, "left")
         nxt = nxt.select(*gk, F.col("_c").alias("_old"), F.transform(
             F.col("_c"), lambda c, idx: F.coalesce(F.element_at(F.col("_mm"), idx + 1), c)
         ).alias("_c")).checkpoint()

@@ -12,9 +12,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forgeline.operators.kmeans1d import lloyd_1d
 from forgeline.vocab import CLASS_LABELS
 
 
+def _grouped(df: DataFrame, by) -> tuple[DataFrame, list[str]]:
+    """The frame and its group keys; without keys, one constant key makes one group."""
+    keys = list(by or [])
+    if keys:
+        return df, keys
+    return df.withColumn("_all", F.lit(0)), ["_all"]
+
+
 def _check_classes(n_classes: int) -> list[str]:
     if n_classes not in CLASS_LABELS:
         raise ValueError("n_classes must be 3 or 5")
@@ -24,23 +33,18 @@ def _check_classes(n_classes: int) -> list[str]:
 def trim_near_max(df: DataFrame, value: str = "time_spent", by: list[str] | None = ("project_name",),
                   share: float = 0.1) -> DataFrame:
     """Keep rows with ``value < m - share * m``, ``m`` the group's maximum (strict)."""
-    keys = list(by or [])
-    if keys:
-        stats = df.groupBy(*keys).agg(F.max(value).alias("_m"))
-        j = df.join(stats, keys)
-    else:
-        j = df.crossJoin(df.agg(F.max(value).alias("_m")))
-    return j.where(F.col(value) < F.col("_m") - F.lit(share) * F.col("_m")).drop("_m")
+    df, keys = _grouped(df, by)
+    stats = df.groupBy(*keys).agg(F.max(value).alias("_m"))
+    j = df.join(stats, keys)
+    return j.where(F.col(value) < F.col("_m") - F.lit(share) * F.col("_m")).drop("_m", "_all")
 
 
 def trim_percentile(df: DataFrame, value: str = "time_spent",
                     by: list[str] | None = ("project_name",), q: float = 0.95) -> DataFrame:
     """Keep rows strictly below the group's exact, linearly interpolated ``q`` percentile."""
-    keys = list(by or [])
-    p = F.percentile(F.col(value).cast("double"), F.lit(q)).alias("_p")
-    stats = df.groupBy(*keys).agg(p) if keys else df.agg(p)
-    j = df.join(stats, keys) if keys else df.crossJoin(stats)
-    return j.where(F.col(value) < F.col("_p")).drop("_p")
+    df, keys = _grouped(df, by)
+    stats = df.groupBy(*keys).agg(F.percentile(F.col(value).cast("double"), F.lit(q)).alias("_p"))
+    return df.join(stats, keys).where(F.col(value) < F.col("_p")).drop("_p", "_all")
 
 
 def _label(rank: Column, names: list[str]) -> Column:
@@ -57,15 +61,14 @@ def _bin_rank(x: Column, edges: Column, n: int) -> Column:
 def _discretize(df: DataFrame, value: str, by: list[str], edges: Column, degenerate: Column,
                 n_classes: int) -> DataFrame:
     names = _check_classes(n_classes)
-    keys = list(by or [])
-    stats = (df.groupBy(*keys) if keys else df.groupBy()).agg(edges.alias("_e"))
-    stats = stats.withColumn("_deg", degenerate)
-    j = df.join(stats, keys) if keys else df.crossJoin(stats)
+    df, keys = _grouped(df, by)
+    stats = df.groupBy(*keys).agg(edges.alias("_e")).withColumn("_deg", degenerate)
+    j = df.join(stats, keys)
     mid = (n_classes + 1) // 2
     rank = F.when(F.col("_deg"), F.lit(mid)).otherwise(
         _bin_rank(F.col(value).cast("double"), F.col("_e"), n_classes))
     return j.withColumn("rank", rank).withColumn("label", _label(F.col("rank"), names)) \
-        .drop("_e", "_deg")
+        .drop("_e", "_deg", "_all")
 
 
 def discretize_quantile(df: DataFrame, value: str = "time_spent",
@@ -107,15 +110,14 @@ def discretize_kmeans(df: DataFrame, value: str = "time_spent",
     distance go to the lower centre.  Iteration stops when no centre moves.
     Groups with fewer distinct values than classes are all the middle class.
     """
-    from forgeline.operators.kmeans1d import lloyd_1d
     names = _check_classes(n_classes)
-    keys = list(by or [])
-    spark = df.sparkSession
-    centres = lloyd_1d(spark, df, value, keys, n_classes, max_iter)
-    j = df.join(centres, keys, "left") if keys else df.crossJoin(centres)
+    df, keys = _grouped(df, by)
+    centres = lloyd_1d(df.sparkSession, df, value, keys, n_classes, max_iter)
+    j = df.join(centres, keys, "left")
     x = F.col(value).cast("double")
     dist = F.transform(F.col("_c"), lambda c: F.abs(x - c))
     best = F.array_position(dist, F.array_min(dist)).cast("int")
     mid = (n_classes + 1) // 2
     rank = F.when(F.col("_c").isNull(), F.lit(mid)).otherwise(best)
-    return j.withColumn("rank", rank).withColumn("label", _label(F.col("rank"), names)).drop("_c")
+    return j.withColumn("rank", rank).withColumn("label", _label(F.col("rank"), names)) \
+        .drop("_c", "_all")

@@ -61,25 +61,47 @@ def ingest_commits(commit_export: DataFrame) -> DataFrame:
     return commits_from_records(distinct_records(narrow))
 
 
+#: Fields of a modified file that the changes table keeps.
+CHANGE_FIELDS = ["old_path", "new_path", "change_type", "diff", "methods"]
+
+
+def modified_file_arrays(commit_export: DataFrame, fields: list[str]) -> DataFrame:
+    """Distinct records with one array per chosen modified-file field.
+
+    Selecting ``modified_files.<field>`` lets Parquet read only those leaf
+    columns (nested schema pruning), and de-duplicating on the key alone lets
+    the optimizer drop fields a plan does not use, so path-only plans never
+    read diffs or file texts.
+    """
+    return commit_export.select(
+        "project_name", "hash", *[F.col(f"modified_files.{f}").alias(f) for f in fields]
+    ).dropDuplicates(["project_name", "hash"])
+
+
 def ingest_changes(commit_export: DataFrame) -> DataFrame:
     """One row per modified file of each commit (``file_seq`` is its position).
 
     Paths get forward slashes; added and removed line counts come from the
-    diff (``+``/``-`` lines, not ``+++``/``---``).
+    diff (``+``/``-`` lines, not ``+++``/``---``).  Plans that do not use the
+    diff or line counts do not read diffs.
     """
-    recs = distinct_records(commit_export.select("project_name", "hash", "modified_files"))
-    files = recs.select(
-        "project_name", F.col("hash").alias("commit_hash"),
-        F.posexplode("modified_files").alias("file_seq", "f"))
-    added, removed = diff_line_counts(F.col("f.diff"))
+    recs = modified_file_arrays(commit_export, CHANGE_FIELDS)
+    files = recs.select("project_name", F.col("hash").alias("commit_hash"),
+                        *[c for c in CHANGE_FIELDS if c != "new_path"],
+                        F.posexplode("new_path").alias("file_seq", "new_path"))
+
+    def field(name: str):
+        return F.get(F.col(name), F.col("file_seq"))
+
+    added, removed = diff_line_counts(field("diff"))
     return files.select(
         "project_name", "commit_hash", F.col("file_seq").cast("int").alias("file_seq"),
-        normalize_path(F.col("f.old_path")).alias("old_path"),
-        normalize_path(F.col("f.new_path")).alias("new_path"),
-        F.col("f.change_type").alias("change_type"),
-        F.col("f.diff").alias("diff"),
+        normalize_path(field("old_path")).alias("old_path"),
+        normalize_path(F.col("new_path")).alias("new_path"),
+        field("change_type").alias("change_type"),
+        field("diff").alias("diff"),
         added.alias("lines_added"), removed.alias("lines_removed"),
-        F.col("f.methods").alias("methods"))
+        field("methods").alias("methods"))
 
 
 def quarantine_commit_records(commit_export: DataFrame, catalog: DataFrame) -> DataFrame:
