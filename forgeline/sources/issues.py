@@ -87,18 +87,17 @@ def newest_cells(issue_pages: DataFrame) -> DataFrame:
     """:func:`page_cells` rows holding the newest copy of each (project_name, key).
 
     The newest copy (latest ``fetched_at``, ties to the larger ``page_id``)
-    is chosen on narrow columns with a ``max_by`` aggregate, then the rows
-    are semi-joined to the winners.  Cells other than the key are parsed
-    after the join, so a plan that needs few columns parses only those.
+    is picked with a ``max_by`` aggregate that carries the row's split
+    cells, so each row is split once and shuffled once.  Cell texts other
+    than the key are parsed after the pick, and only when a plan uses them.
     """
-    cells = page_cells(issue_pages).withColumn("key", cell("issuekey"))
-    keyed = cells.where(F.col("key").isNotNull())
-    winners = (keyed.select("project_name", "key", "page_id", "row_no", "fetched_at")
-               .groupBy("project_name", "key")
-               .agg(F.max_by(F.struct("page_id", "row_no"), F.struct("fetched_at", "page_id")).alias("_w"))
-               .select("project_name", "key", F.col("_w.page_id").alias("page_id"),
-                       F.col("_w.row_no").alias("row_no")))
-    return keyed.join(winners, ["project_name", "key", "page_id", "row_no"], "left_semi")
+    keyed = page_cells(issue_pages).withColumn("key", cell("issuekey")) \
+        .where(F.col("key").isNotNull())
+    best = (keyed.groupBy("project_name", "key")
+            .agg(F.max_by(F.struct("page_id", "fetched_at", "row_no", "_classes", "_inner"),
+                          F.struct("fetched_at", "page_id")).alias("_w")))
+    return best.select("project_name", "key", *[F.col("_w." + c).alias(c) for c in
+                                                 ("page_id", "fetched_at", "row_no", "_classes", "_inner")])
 
 
 def _typed_issues(cells: DataFrame, extra: tuple = ()) -> DataFrame:
