@@ -64,7 +64,7 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(name, duck, ws):
+def test_matches_duckdb_sql(name, duck, ws):
     sql, build = CASES[name]
     df = build(ws)
     want = duck.execute(sql).fetchall()
