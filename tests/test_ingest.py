@@ -12,6 +12,7 @@ from tests.conftest import rows
 
 
 def _row(key, spent, updated, extra=""):
+    """A tracker table row made up for the test."""
     return (f'<tr class="issuerow"><td class="issuekey"><a href="/browse/{key}">{key}</a></td>'
             f'<td class="issuetype"><img alt="Bug"/> Bug</td><td class="priority">&nbsp;Major </td>'
             f'<td class="created"><span><time>05/Mar/21 14:30</time></span></td>'
@@ -75,6 +76,7 @@ def test_ingest_refactorings_newest_report(spark):
 
 
 def test_ingest_smells(spark):
+    # report contents are made up for the test
     design = ("Project Name,Package Name,Type Name,Design Smell,Cause of the Smell\n"
               'p,org.a,T,Feature Envy,"because, ""quoted"""\n\n'
               "p,org.a,T,Feature Envy,again\np,(default package),T,God Class,x\n")
@@ -105,6 +107,7 @@ def test_tag_versions(spark):
 
 
 def test_staged_names_and_records(spark):
+    # extract names and contents (with a NUL and a stray file) are made up for the test
     files = spark.createDataFrame([
         (1, "p_GIT_COMMITS_2021-01-01_00-00-00.csv", 'p,h1,"msg\nline, ""q""",a\r\np,h2,,b\x00\r\n'),
         (2, "p_GIT_COMMITS_2022-01-01_00-00-00.csv", "p,h3,m,c\r\n"),

@@ -20,6 +20,7 @@ def day(n):
 
 
 def test_link_cases(spark):
+    # issues and commit messages are made up for the test
     issues = spark.createDataFrame([("hive", "HIVE-1"), ("hive", "HIVE-12"), ("pig", "PIG-3")],
                                    "project_name string, key string")
     commits = spark.createDataFrame([
