@@ -117,9 +117,15 @@ def unlinked_commits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_commit_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Invalid commit records with reasons; writes ``commit_quarantine``."""
+    """Invalid commit records with reasons.
+
+    Writes them to ``commit_quarantine`` and writes the commits of the valid
+    records (bad hash, date or project excluded) to ``commits_valid``.
+    """
     ws = Workspace(spark, data_dir)
     bad = commit_src.quarantine_commit_records(ws.raw.commit_export, ws.catalog)
+    good = commit_src.ingest_commits(commit_src.valid_records(ws.raw.commit_export, ws.catalog))
+    write_and_read(spark, good, "commits_valid")
     return write_and_read(spark, bad, "commit_quarantine", partition_by=None)
 
 

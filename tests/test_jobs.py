@@ -66,6 +66,10 @@ def test_upsert_law(spark, small):
     assert actions <= {"insert", "update", "unchanged"}
     merged = Workspace(spark, small).issues
     assert report.count() == merged.count()
+    stored = spark.read.parquet(spark.conf.get("spark.forgeline.warehouse.dir") + "/upserted/issues")
+    stored = stored.select(*merged.columns)
+    assert stored.count() == merged.count()
+    assert stored.exceptAll(merged).count() == 0
 
 
 def test_resume_law(spark, small):
