@@ -398,22 +398,36 @@ def model_path(spark: SparkSession) -> str:
 
 def training_set(ws: Workspace) -> DataFrame:
     """Selected features of issues kept by the near-max trim, labelled by
-    equal-frequency bins computed over the kept issues of each project."""
+    equal-frequency bins computed over the kept issues of each project.
+
+    The set is stored with a reliable checkpoint: model fitting reads its
+    input several times, and each read would otherwise recompute every
+    feature table.
+    """
+    checkpoint_dir(ws.spark)
     kept = lab.trim_near_max(ws.issue_times)
     labels = lab.discretize_quantile(kept).select("project_name", "key", "label", "rank")
-    return feat.selected_feature_matrix(ws.issue_feature_matrix).join(labels, ["project_name", "key"])
+    return (feat.selected_feature_matrix(ws.issue_feature_matrix)
+            .join(labels, ["project_name", "key"]).checkpoint())
+
+
+def _stored_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The issue feature matrix behind a reliable checkpoint, for jobs that read it twice."""
+    checkpoint_dir(spark)
+    return Workspace(spark, data_dir).issue_feature_matrix.checkpoint()
 
 
 def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The issue feature matrix with every feature min-max scaled per project."""
-    return models.scale_features(Workspace(spark, data_dir).issue_feature_matrix, vocab.ISSUE_FEATURES)
+    return models.scale_features(_stored_matrix(spark, data_dir), vocab.ISSUE_FEATURES)
 
 
 def select_top_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 features with the highest ANOVA F across effort labels."""
-    ws = Workspace(spark, data_dir)
-    labels = lab.discretize_quantile(ws.issue_times).select("project_name", "key", "label")
-    labelled = ws.issue_feature_matrix.join(labels, ["project_name", "key"])
+    matrix = _stored_matrix(spark, data_dir)
+    labels = lab.discretize_quantile(matrix.select("project_name", "key", "time_spent")) \
+        .select("project_name", "key", "label")
+    labelled = matrix.join(labels, ["project_name", "key"])
     return models.select_top_features(labelled, vocab.ISSUE_FEATURES, 20) \
         .select("feature", "f_value", "rank")
 
@@ -449,8 +463,7 @@ def effort_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     evaluation to ``{warehouse}/models/effort_evaluation``.
     """
     ws = Workspace(spark, data_dir)
-    checkpoint_dir(spark)
-    labelled = training_set(ws).checkpoint()
+    labelled = training_set(ws)
     models.train_effort_classifier(labelled, vocab.SELECTED_FEATURES, model_path(spark))
     confusion = models.cross_validated_confusion(labelled, vocab.SELECTED_FEATURES, 10)
     path = warehouse_dir(spark) + "/models/effort_evaluation"
