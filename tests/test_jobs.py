@@ -117,3 +117,34 @@ def test_effort_models(spark, small):
     p1 = rows(jobs.predict_effort_class(spark, small))
     p2 = rows(jobs.predict_effort_class(spark, small))
     assert p1 == p2 and {r[2] for r in p1} <= {"Low", "Medium", "High"}
+
+
+def test_stream_issue_upsert_late_pages(spark, small, tmp_path):
+    src = tmp_path / "landing"
+    src.mkdir()
+    pages = read_raw(spark, small, "issue_pages")
+    cut = pages.agg(F.percentile_approx("fetched_at", 0.5)).first()[0]
+    # newer fetches land first, older ones arrive late
+    parts = [pages.where(F.col("fetched_at") >= cut), pages.where(F.col("fetched_at") < cut)]
+    table, ckpt = str(tmp_path / "issues"), str(tmp_path / "ckpt")
+    for i, part in enumerate(parts):
+        part.coalesce(1).write.parquet(str(tmp_path / f"part{i}"))
+        (f,) = [p for p in os.listdir(tmp_path / f"part{i}") if p.endswith(".parquet")]
+        os.rename(tmp_path / f"part{i}" / f, src / f"issue_pages-{i}.parquet")
+        incremental.stream_issue_upsert(spark, str(src), table, ckpt, max_files_per_trigger=1)
+    cols = ["project_name", "key", "update_date", "time_spent"]
+    got = spark.read.parquet(table).select(*cols)
+    want = Workspace(spark, small).issues.select(*cols)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0
+
+
+def test_effort_classification_laws(spark, small):
+    from forgeline.plans.jobs import training_set
+    confusion = jobs.effort_classification(spark, small).collect()
+    labelled = training_set(Workspace(spark, small))
+    per_label = {r.label: r.n for r in labelled.groupBy("label").agg(F.count("*").alias("n")).collect()}
+    assert sum(r.n for r in confusion) == sum(per_label.values())
+    for label, n in per_label.items():
+        assert sum(r.n for r in confusion if r.actual_label == label) == n
+    assert {r.predicted_label for r in confusion} <= {"Low", "Medium", "High"}
