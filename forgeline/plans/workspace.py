@@ -9,41 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from forgeline.operators import code, features, linking, releases
 from forgeline.sources import commits, issues, projects, refactorings, smells, tags
 from forgeline.sources.code import scan_source_files
-from forgeline.session import checkpoint_dir
 from forgeline.sources.raw import RawTables
 
 
-#: Tables that many jobs reuse; with ``materialize=True`` they are checkpointed.
-SHARED_TABLES = frozenset({"commits", "issues", "links", "releases", "issue_packages",
-                           "issue_feature_matrix"})
-
-
 class Workspace:
     """Builds each history table once per instance from the raw folder.
 
     Properties return lazy DataFrames; nothing runs until an action.  The
     same DataFrame object is reused wherever a table is needed, so a plan
-    that uses a table twice shares its exchange.
-
-    With ``materialize=True`` the tables in :data:`SHARED_TABLES` are written
-    once with a reliable checkpoint (in the session's checkpoint folder) when
-    first used.  Jobs that combine many tables use this: later plans start
-    from the stored rows, which keeps plans small and avoids recomputing
-    shared inputs, and a lost executor does not force recomputation.
+    that uses a table twice shares its exchange.  Jobs that read a table in
+    several passes put it behind a reliable checkpoint themselves.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, materialize: bool = False):
+    def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
         self.raw = RawTables(spark, data_dir)
-        self.materialize = materialize
-        if materialize:
-            checkpoint_dir(spark)
-
-    def _keep(self, name: str, df: DataFrame) -> DataFrame:
-        if self.materialize and name in SHARED_TABLES:
-            return df.checkpoint(eager=True)
-        return df
 
     @cached_property
     def catalog(self) -> DataFrame:
@@ -51,7 +32,7 @@ class Workspace:
 
     @cached_property
     def commits(self) -> DataFrame:
-        return self._keep("commits", commits.ingest_commits(self.raw.commit_export))
+        return commits.ingest_commits(self.raw.commit_export)
 
     @cached_property
     def changes(self) -> DataFrame:
@@ -59,7 +40,7 @@ class Workspace:
 
     @cached_property
     def issues(self) -> DataFrame:
-        return self._keep("issues", issues.ingest_issues(self.raw.issue_pages))
+        return issues.ingest_issues(self.raw.issue_pages)
 
     @cached_property
     def versions(self) -> DataFrame:
@@ -67,11 +48,11 @@ class Workspace:
 
     @cached_property
     def releases(self) -> DataFrame:
-        return self._keep("releases", releases.assign_releases(self.commits, self.versions))
+        return releases.assign_releases(self.commits, self.versions)
 
     @cached_property
     def links(self) -> DataFrame:
-        return self._keep("links", linking.link_commits_to_issues(self.commits, self.issues))
+        return linking.link_commits_to_issues(self.commits, self.issues)
 
     @cached_property
     def refactorings(self) -> DataFrame:
@@ -99,7 +80,7 @@ class Workspace:
 
     @cached_property
     def issue_packages(self) -> DataFrame:
-        return self._keep("issue_packages", features.issue_packages(self.releases, self.changes, self.links, self.issues))
+        return features.issue_packages(self.releases, self.changes, self.links, self.issues)
 
     @cached_property
     def package_smells(self) -> DataFrame:
@@ -107,9 +88,9 @@ class Workspace:
 
     @cached_property
     def issue_feature_matrix(self) -> DataFrame:
-        return self._keep("issue_feature_matrix", features.issue_feature_matrix(
+        return features.issue_feature_matrix(
             self.issue_times,
             features.issue_package_metrics(self.issue_packages, self.static_metrics),
             features.issue_commit_metrics(self.links, self.releases, self.changes),
             features.issue_refactorings(self.refactorings, self.links, self.issues),
-            features.issue_smells(self.issue_packages, self.package_smells)))
+            features.issue_smells(self.issue_packages, self.package_smells))
