@@ -74,15 +74,21 @@ def table_path(spark: SparkSession, name: str) -> str:
     return f"{warehouse_dir(spark)}/{name}"
 
 
+#: Inputs read in fewer splits than this may be spread before CPU-heavy work.
+SPREAD_BELOW_SPLITS = 64
+
+
 def spread(df):
     """Spread rows over all cores before CPU-heavy per-row work, when needed.
 
-    Large inputs already arrive in many splits and are returned unchanged.
-    An input with fewer partitions than the session's default parallelism
-    (a few big files) is repartitioned round-robin, so regex parsing does
-    not run in a handful of tasks.
+    Only an input read in very few splits (fewer than the default
+    parallelism and fewer than :data:`SPREAD_BELOW_SPLITS`), such as a few
+    large single-row-group files, is repartitioned round-robin, so the
+    added shuffle moves at most that many splits.  Inputs that already
+    arrive in many splits are returned unchanged.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    n = df.rdd.getNumPartitions()
+    if n < min(target, SPREAD_BELOW_SPLITS):
         return df.repartition(target)
     return df
