@@ -3,7 +3,6 @@
 import datetime as dt
 import re
 
-from pyspark.sql import functions as F
 
 from forgeline.operators.linking import link_commits_to_issues, unlinked_commits
 from forgeline.operators.releases import (assign_releases, assign_releases_traversal,
