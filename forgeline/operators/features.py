@@ -166,6 +166,23 @@ def issue_smells(packages: DataFrame, pkg_smells: DataFrame,
         F.expr(f"CAST(sum(coalesce({_q(c)}, 0.0)) AS DOUBLE) AS {_q(c)}") for c in names])
 
 
+def issue_package_features(packages: DataFrame, static_metrics: DataFrame, pkg_smells: DataFrame,
+                           smell_names: list[str] = vocab.ALL_SMELL_TYPES) -> DataFrame:
+    """Package metric sums and smell sums per issue in one pass over the touched packages.
+
+    Equal to :func:`issue_package_metrics` and :func:`issue_smells` side by
+    side (issues without touched packages are absent); both left joins are
+    keyed by (project, package, version), so one aggregation serves both.
+    """
+    m = static_metrics.select("project_name", "package", "version", *vocab.PKG_METRICS)
+    j = (packages.select("project_name", "key", "package", "version")
+         .join(m, ["project_name", "package", "version"], "left")
+         .join(pkg_smells, ["project_name", "package", "version"], "left"))
+    return j.groupBy("project_name", "key").agg(
+        *[F.expr(f"CAST(sum(coalesce(CAST({_q(c)} AS DOUBLE), 0.0)) AS DOUBLE) AS {_q(c)}")
+          for c in vocab.PKG_METRICS + list(smell_names)])
+
+
 def standardize_columns(df: DataFrame, groups: list[list[str]], sort_groups: bool = False) -> DataFrame:
     """Align a frame to feature groups.
 
@@ -203,11 +220,14 @@ def select_features(df: DataFrame, group: list[str], mode: str = "keep",
     return df.select(*[F.col(_q(c)) for c in cols])
 
 
-def issue_feature_matrix(times: DataFrame, pkg_metrics: DataFrame, commit_metrics: DataFrame,
-                         refactoring_counts: DataFrame, smell_counts: DataFrame) -> DataFrame:
-    """One row per timed issue: target plus 124 zero-filled features."""
+def issue_feature_matrix(times: DataFrame, *parts: DataFrame) -> DataFrame:
+    """One row per timed issue: target plus 124 zero-filled features.
+
+    ``parts`` are per-issue feature tables keyed by (project_name, key), for
+    example package metrics, commit metrics, refactoring and smell counts.
+    """
     m = times.select("project_name", "key", "time_spent")
-    for part in (pkg_metrics, commit_metrics, refactoring_counts, smell_counts):
+    for part in parts:
         m = m.join(part, ["project_name", "key"], "left")
     return standardize_columns(m, [vocab.PKG_METRICS, vocab.GIT_METRICS,
                                    vocab.ALL_REFACTORING_TYPES, vocab.ALL_SMELL_TYPES])

@@ -90,7 +90,7 @@ class Workspace:
     def issue_feature_matrix(self) -> DataFrame:
         return features.issue_feature_matrix(
             self.issue_times,
-            features.issue_package_metrics(self.issue_packages, self.static_metrics),
+            features.issue_package_features(self.issue_packages, self.static_metrics,
+                                            self.package_smells),
             features.issue_commit_metrics(self.links, self.releases, self.changes),
-            features.issue_refactorings(self.refactorings, self.links, self.issues),
-            features.issue_smells(self.issue_packages, self.package_smells))
+            features.issue_refactorings(self.refactorings, self.links, self.issues))

@@ -102,3 +102,14 @@ def test_standardize_columns(spark):
     assert len(out.columns) == 4 + 75 + 38
     got = out.orderBy("project").select("rename_parameter", "extract_method", "ambiguous_interface").collect()
     assert [tuple(r) for r in got] == [(6.0, 0.0, 2.0), (3.0, 0.0, 5.0)]
+
+
+def test_combined_package_features_match_separate_ones(spark, sf001):
+    from forgeline.plans.workspace import Workspace
+    ws = Workspace(spark, sf001)
+    both = feat.issue_package_features(ws.issue_packages, ws.static_metrics, ws.package_smells)
+    a = feat.issue_package_metrics(ws.issue_packages, ws.static_metrics)
+    b = feat.issue_smells(ws.issue_packages, ws.package_smells)
+    sep = a.join(b, ["project_name", "key"]).select(*both.columns)
+    assert both.count() == sep.count() > 0
+    assert both.exceptAll(sep).count() == 0
