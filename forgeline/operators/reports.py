@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgeline.functions import feature_name, issue_number
+from forgeline.functions import feature_name, is_java, issue_number, package_of
 from forgeline.operators.ordered import exclusive_prefix_max
+from forgeline.operators.releases import RELEASES_SQL
 from forgeline.operators.topk import top_k_per_group
+from forgeline.sources.commits import CHANGES_SQL
 
 
 def _per_commit_lines(changes: DataFrame) -> DataFrame:
@@ -217,3 +219,52 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY project_name ORDER BY n_com
            FROM n)
 SELECT project_name, CAST(rank AS INT) AS rank, path, n_commits FROM ranked WHERE rank <= 10
 """
+
+
+def package_churn(releases: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per project, version and Java package: released file changes, commits and lines.
+
+    A change belongs to the package of its slash-normalised new path (the
+    old path for deletions); only ``.java`` paths count.
+    """
+    ch = (change_path(changes).where(F.col("path").isNotNull() & is_java("path"))
+          .select("project_name", "commit_hash", package_of("path").alias("package"),
+                  "lines_added", "lines_removed"))
+    j = ch.join(releases.select("project_name", "commit_hash", "version"), ["project_name", "commit_hash"])
+    return j.groupBy("project_name", "version", "package").agg(
+        F.count("*").alias("n_file_changes"), F.countDistinct("commit_hash").alias("n_commits"),
+        F.sum("lines_added").alias("lines_added"), F.sum("lines_removed").alias("lines_removed"),
+        (F.sum("lines_added") - F.sum("lines_removed")).alias("net_churn"))
+
+
+def issue_version_span(links: DataFrame, releases: DataFrame, versions: DataFrame) -> DataFrame:
+    """Per linked issue: how many versions its released commits fall in, and the first and last.
+
+    Issues whose work spreads over several releases show up with a span above 1.
+    """
+    j = (links.select("project_name", "key", "commit_hash")
+         .join(releases.select("project_name", "commit_hash", "version"), ["project_name", "commit_hash"])
+         .join(versions.select("project_name", "version", "version_seq"), ["project_name", "version"]))
+    g = j.groupBy("project_name", "key").agg(
+        F.countDistinct("version").alias("n_versions"),
+        F.min_by("version", "version_seq").alias("first_version"),
+        F.max_by("version", "version_seq").alias("last_version"),
+        F.count("*").alias("n_released_commits"))
+    return g
+
+
+#: DuckDB SQL over the raw tables computing package churn.
+PACKAGE_CHURN_SQL = (r"""
+WITH rel AS ({releases}), ch AS ({changes}),
+p AS (SELECT project_name, commit_hash, coalesce(new_path, old_path) AS path,
+        lines_added, lines_removed FROM ch),
+j AS (SELECT p.*, rel.version,
+        CASE WHEN contains(path, '/') THEN regexp_extract(path, '^(.*)/[^/]*$', 1) ELSE '' END AS package
+      FROM p JOIN rel USING (project_name, commit_hash)
+      WHERE lower(path) LIKE '%.java')
+SELECT project_name, version, package, count(*) AS n_file_changes,
+  count(DISTINCT commit_hash) AS n_commits, CAST(sum(lines_added) AS BIGINT) AS lines_added,
+  CAST(sum(lines_removed) AS BIGINT) AS lines_removed,
+  CAST(sum(lines_added) - sum(lines_removed) AS BIGINT) AS net_churn
+FROM j GROUP BY ALL
+""").replace("{releases}", RELEASES_SQL).replace("{changes}", CHANGES_SQL)

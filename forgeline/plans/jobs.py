@@ -345,6 +345,18 @@ def refactoring_mix_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.refactoring_mix_by_version(ws.refactorings, ws.releases)
 
 
+def package_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Released Java file changes, commits and lines per package version."""
+    ws = Workspace(spark, data_dir)
+    return rep.package_churn(ws.releases, ws.changes)
+
+
+def issue_version_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many versions each linked issue's released commits span."""
+    ws = Workspace(spark, data_dir)
+    return rep.issue_version_span(ws.links, ws.releases, ws.versions)
+
+
 def approx_distinct_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct authors per project version (HyperLogLog++)."""
     ws = Workspace(spark, data_dir)

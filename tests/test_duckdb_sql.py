@@ -54,6 +54,7 @@ CASES = {
     "search_commit_messages": (linking.SEARCH_REVERT_SQL,
                                lambda ws: linking.search_commit_messages(ws.commits, "revert|backport")),
     "top_changed_files": (reports.TOP_CHANGED_FILES_SQL, lambda ws: reports.top_changed_files(ws.changes)),
+    "package_churn": (reports.PACKAGE_CHURN_SQL, lambda ws: reports.package_churn(ws.releases, ws.changes)),
     "latest_snapshot": (staged.LATEST_SNAPSHOT_SQL,
                         lambda ws: staged.latest_snapshot(ws.raw.staged_extracts)),
     "stale_snapshots": (staged.STALE_SNAPSHOTS_SQL,

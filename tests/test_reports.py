@@ -106,3 +106,24 @@ def test_approximate_bounds(spark, sf001):
             assert hot[(p, path)] <= n and hot[(p, path)] >= n - 0.005 * totals[p]
     for (p, path) in hot:
         assert true[(p, path)] >= 0.005 * totals[p]
+
+
+def test_package_churn_and_version_span(spark):
+    # commits, paths and versions are made up for the test
+    changes = spark.createDataFrame(
+        [("p", "c1", "a/A.java", "a/A.java", 3, 1), ("p", "c1", "a/B.JAVA", None, 2, 0),
+         ("p", "c2", None, "a/C.java", 0, 5), ("p", "c2", "a/x.xml", "a/x.xml", 9, 9),
+         ("p", "c3", "b/D.java", "b/D.java", 1, 1)],
+        "project_name string, commit_hash string, new_path string, old_path string, "
+        "lines_added long, lines_removed long")
+    rel = spark.createDataFrame([("p", "c1", "v1"), ("p", "c2", "v2"), ("p", "c3", "v2")],
+                                "project_name string, commit_hash string, version string")
+    got = rows(reports.package_churn(rel, changes))
+    assert got == [("p", "v1", "a", 2, 1, 5, 1, 4), ("p", "v2", "a", 1, 1, 0, 5, -5),
+                   ("p", "v2", "b", 1, 1, 1, 1, 0)]
+    links = spark.createDataFrame([("p", "P-1", "c1"), ("p", "P-1", "c3"), ("p", "P-2", "c2")],
+                                  "project_name string, key string, commit_hash string")
+    versions = spark.createDataFrame([("p", "v1", 1), ("p", "v2", 2)],
+                                     "project_name string, version string, version_seq long")
+    span = rows(reports.issue_version_span(links, rel, versions))
+    assert span == [("p", "P-1", 2, "v1", "v2", 2), ("p", "P-2", 1, "v2", "v2", 1)]
