@@ -250,3 +250,25 @@ def package_version_features(static_metrics: DataFrame, pkg_smells: DataFrame,
     j = (m.join(pkg_smells, keys, "full_outer").join(pkg_refactorings, keys, "full_outer"))
     return standardize_columns(j, [vocab.PKG_METRICS, vocab.ALL_SMELL_TYPES,
                                    vocab.ALL_REFACTORING_TYPES])
+
+
+#: DuckDB SQL over the raw ``issue_pages`` table computing issue times: key
+#: and time cells are read by regular expression, the newest fetch of a key
+#: is picked with a window.
+ISSUE_TIMES_SQL = r"""
+WITH r AS (SELECT project_name, page_id, fetched_at,
+             unnest(regexp_extract_all(regexp_extract(html, '(?is)<tbody[^>]*>(.*?)</tbody>', 1),
+                                       '(?is)<tr[^>]*>(.*?)</tr>', 1)) AS tr
+           FROM issue_pages),
+c AS (SELECT project_name, page_id, fetched_at,
+        trim(regexp_replace(regexp_extract(tr, '(?is)<td class="issuekey">(.*?)</td>', 1),
+                            '<[^>]*>', '', 'g')) AS key,
+        trim(regexp_replace(regexp_extract(tr, '(?is)<td class="timespent">(.*?)</td>', 1),
+                            '<[^>]*>', '', 'g')) AS ts
+      FROM r),
+n AS (SELECT *, row_number() OVER (PARTITION BY project_name, key
+                                   ORDER BY fetched_at DESC, page_id DESC) AS rn
+      FROM c WHERE key <> '')
+SELECT project_name, key, TRY_CAST(ts AS BIGINT) AS time_spent FROM n
+WHERE rn = 1 AND TRY_CAST(ts AS BIGINT) IS NOT NULL AND TRY_CAST(ts AS BIGINT) <> 0
+"""

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forgeline.operators.features import ISSUE_TIMES_SQL
 from forgeline.operators.kmeans1d import lloyd_1d
 from forgeline.vocab import CLASS_LABELS
 
@@ -121,3 +122,38 @@ def discretize_kmeans(df: DataFrame, value: str = "time_spent",
     rank = F.when(F.col("_c").isNull(), F.lit(mid)).otherwise(best)
     return j.withColumn("rank", rank).withColumn("label", _label(F.col("rank"), names)) \
         .drop("_c", "_all")
+
+
+#: DuckDB SQL computing the near-max trim over issue times.
+TRIM_NEAR_MAX_SQL = (r"""
+WITH t AS ({times}), m AS (SELECT project_name, max(time_spent) AS mx FROM t GROUP BY 1)
+SELECT t.* FROM t JOIN m USING (project_name) WHERE time_spent < mx - 0.1 * mx
+""").replace("{times}", ISSUE_TIMES_SQL)
+
+#: DuckDB SQL computing the 95th-percentile trim over issue times.
+TRIM_PERCENTILE_SQL = (r"""
+WITH t AS ({times}), p AS (SELECT project_name, quantile_cont(time_spent, 0.95) AS p FROM t GROUP BY 1)
+SELECT t.* FROM t JOIN p USING (project_name) WHERE time_spent < p
+""").replace("{times}", ISSUE_TIMES_SQL)
+
+_LABEL_SQL = r"""
+SELECT project_name, key, time_spent,
+  CASE rank WHEN 1 THEN 'Low' WHEN 2 THEN 'Medium' ELSE 'High' END AS label, CAST(rank AS INT) AS rank
+FROM (SELECT t.*, CASE WHEN deg THEN 2 WHEN time_spent <= e1 THEN 1 WHEN time_spent <= e2 THEN 2
+                       ELSE 3 END AS rank
+      FROM t JOIN e USING (project_name))
+"""
+
+#: DuckDB SQL computing equal-frequency effort labels over issue times.
+DISCRETIZE_QUANTILE_SQL = (r"""
+WITH t AS ({times}),
+q AS (SELECT project_name, quantile_cont(time_spent, [0, 1/3, 2/3, 1]) AS qs FROM t GROUP BY 1),
+e AS (SELECT project_name, qs[2] AS e1, qs[3] AS e2, len(list_distinct(qs)) < 4 AS deg FROM q)
+""").replace("{times}", ISSUE_TIMES_SQL) + _LABEL_SQL
+
+#: DuckDB SQL computing equal-width effort labels over issue times.
+DISCRETIZE_WIDTH_SQL = (r"""
+WITH t AS ({times}),
+m AS (SELECT project_name, min(time_spent) AS mn, max(time_spent) AS mx FROM t GROUP BY 1),
+e AS (SELECT project_name, mn + (mx - mn) / 3 AS e1, mn + 2 * (mx - mn) / 3 AS e2, mn = mx AS deg FROM m)
+""").replace("{times}", ISSUE_TIMES_SQL) + _LABEL_SQL

@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from forgeline.operators import code, linking, releases, reports
+from forgeline.operators import code, features, labels, linking, releases, reports
 from forgeline.plans.workspace import Workspace
 from forgeline.sources import code as code_src
 from forgeline.sources import commits, projects, staged, tags
@@ -55,6 +55,13 @@ CASES = {
                                lambda ws: linking.search_commit_messages(ws.commits, "revert|backport")),
     "top_changed_files": (reports.TOP_CHANGED_FILES_SQL, lambda ws: reports.top_changed_files(ws.changes)),
     "package_churn": (reports.PACKAGE_CHURN_SQL, lambda ws: reports.package_churn(ws.releases, ws.changes)),
+    "issue_times": (features.ISSUE_TIMES_SQL, lambda ws: ws.issue_times),
+    "trim_near_max": (labels.TRIM_NEAR_MAX_SQL, lambda ws: labels.trim_near_max(ws.issue_times)),
+    "trim_percentile": (labels.TRIM_PERCENTILE_SQL, lambda ws: labels.trim_percentile(ws.issue_times)),
+    "discretize_quantile": (labels.DISCRETIZE_QUANTILE_SQL, lambda ws: labels.discretize_quantile(
+        ws.issue_times).select("project_name", "key", "time_spent", "label", "rank")),
+    "discretize_width": (labels.DISCRETIZE_WIDTH_SQL, lambda ws: labels.discretize_width(
+        ws.issue_times).select("project_name", "key", "time_spent", "label", "rank")),
     "latest_snapshot": (staged.LATEST_SNAPSHOT_SQL,
                         lambda ws: staged.latest_snapshot(ws.raw.staged_extracts)),
     "stale_snapshots": (staged.STALE_SNAPSHOTS_SQL,
