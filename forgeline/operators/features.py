@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from forgeline import vocab
 from forgeline.functions import feature_name, is_java, package_of, repo_relative
+from forgeline.operators.linking import LINKS_SQL
+from forgeline.operators.releases import RELEASES_SQL
+from forgeline.sources.commits import CHANGES_SQL
 
 
 def _q(name: str) -> str:
@@ -252,10 +255,10 @@ def package_version_features(static_metrics: DataFrame, pkg_smells: DataFrame,
                                    vocab.ALL_REFACTORING_TYPES])
 
 
-#: DuckDB SQL over the raw ``issue_pages`` table computing issue times: key
-#: and time cells are read by regular expression, the newest fetch of a key
-#: is picked with a window.
-ISSUE_TIMES_SQL = r"""
+#: DuckDB SQL over the raw ``issue_pages`` table: every issue's key and time
+#: spent from its newest fetch.  Key and time cells are read by regular
+#: expression and the newest fetch is picked with a window.
+ISSUE_KEYS_TIMES_SQL = r"""
 WITH r AS (SELECT project_name, page_id, fetched_at,
              unnest(regexp_extract_all(regexp_extract(html, '(?is)<tbody[^>]*>(.*?)</tbody>', 1),
                                        '(?is)<tr[^>]*>(.*?)</tr>', 1)) AS tr
@@ -269,6 +272,37 @@ c AS (SELECT project_name, page_id, fetched_at,
 n AS (SELECT *, row_number() OVER (PARTITION BY project_name, key
                                    ORDER BY fetched_at DESC, page_id DESC) AS rn
       FROM c WHERE key <> '')
-SELECT project_name, key, TRY_CAST(ts AS BIGINT) AS time_spent FROM n
-WHERE rn = 1 AND TRY_CAST(ts AS BIGINT) IS NOT NULL AND TRY_CAST(ts AS BIGINT) <> 0
+SELECT project_name, key, TRY_CAST(ts AS BIGINT) AS time_spent FROM n WHERE rn = 1
 """
+
+#: DuckDB SQL over the raw ``issue_pages`` table computing issue times.
+ISSUE_TIMES_SQL = ("SELECT * FROM (" + ISSUE_KEYS_TIMES_SQL + ") AS i "
+                   "WHERE time_spent IS NOT NULL AND time_spent <> 0")
+
+#: DuckDB SQL over the raw tables computing per-issue commit metrics.
+ISSUE_COMMIT_METRICS_SQL = (r"""
+WITH l AS ({links}), r AS ({releases}), ch AS ({changes}),
+j AS (SELECT l.project_name, l.key, ch.lines_added, ch.lines_removed
+      FROM l JOIN r USING (project_name, commit_hash) JOIN ch USING (project_name, commit_hash)
+      WHERE lower(ch.new_path) LIKE '%.java')
+SELECT project_name, key, CAST(sum(lines_added) AS BIGINT) AS commits_loc_added,
+  CAST(sum(lines_removed) AS BIGINT) AS commits_loc_removed,
+  CAST(sum(lines_added) - sum(lines_removed) AS BIGINT) AS commits_code_churn,
+  count(*) AS n_commits
+FROM j GROUP BY ALL
+""").replace("{links}", LINKS_SQL).replace("{releases}", RELEASES_SQL).replace("{changes}", CHANGES_SQL)
+
+#: DuckDB SQL over the raw tables computing issue packages.
+ISSUE_PACKAGES_SQL = (r"""
+WITH iss AS ({issues}), l AS ({links}), r AS ({releases}), ch AS ({changes}),
+j AS (SELECT l.project_name, l.key, ch.old_path, r.version, ch.new_path, iss.time_spent
+      FROM ch JOIN r USING (project_name, commit_hash) JOIN l USING (project_name, commit_hash)
+      JOIN iss USING (project_name, key)
+      WHERE ch.old_path IS NOT NULL AND ch.old_path <> '' AND ch.new_path IS NOT NULL
+        AND ch.new_path <> '' AND lower(ch.new_path) LIKE '%.java' AND iss.time_spent IS NOT NULL)
+SELECT project_name, key, old_path, version, max(time_spent) AS time_spent,
+  CASE WHEN contains(min(new_path), '/') THEN regexp_extract(min(new_path), '^(.*)/[^/]*$', 1)
+       ELSE '' END AS package
+FROM j GROUP BY project_name, key, old_path, version
+""").replace("{issues}", ISSUE_KEYS_TIMES_SQL).replace("{links}", LINKS_SQL) \
+    .replace("{releases}", RELEASES_SQL).replace("{changes}", CHANGES_SQL)

@@ -14,7 +14,11 @@ from forgeline.functions import feature_name, is_java, issue_number, package_of
 from forgeline.operators.ordered import exclusive_prefix_max
 from forgeline.operators.releases import RELEASES_SQL
 from forgeline.operators.topk import top_k_per_group
-from forgeline.sources.commits import CHANGES_SQL
+from forgeline.operators.features import ISSUE_KEYS_TIMES_SQL
+from forgeline.operators.linking import LINKS_SQL
+from forgeline.sources.commits import CHANGES_SQL, COMMITS_SQL
+from forgeline.sources.projects import CATALOG_SQL
+from forgeline.sources.tags import VERSIONS_SQL
 
 
 def _per_commit_lines(changes: DataFrame) -> DataFrame:
@@ -268,3 +272,45 @@ SELECT project_name, version, package, count(*) AS n_file_changes,
   CAST(sum(lines_added) - sum(lines_removed) AS BIGINT) AS net_churn
 FROM j GROUP BY ALL
 """).replace("{releases}", RELEASES_SQL).replace("{changes}", CHANGES_SQL)
+
+
+#: DuckDB SQL over the raw tables computing release churn.
+RELEASE_CHURN_SQL = (r"""
+WITH r AS ({releases}), c AS ({commits}), ch AS ({changes}),
+pc AS (SELECT project_name, commit_hash, count(*) AS n, sum(lines_added) AS a,
+         sum(lines_removed) AS rm FROM ch GROUP BY ALL),
+j AS (SELECT r.project_name, r.version, c.author, pc.n, pc.a, pc.rm
+      FROM r JOIN c USING (project_name, commit_hash) LEFT JOIN pc USING (project_name, commit_hash))
+SELECT project_name, version, count(*) AS n_commits, CAST(coalesce(sum(n), 0) AS BIGINT) AS n_file_changes,
+  CAST(coalesce(sum(a), 0) AS BIGINT) AS lines_added, CAST(coalesce(sum(rm), 0) AS BIGINT) AS lines_removed,
+  count(DISTINCT author) AS n_authors
+FROM j GROUP BY ALL
+""").replace("{releases}", RELEASES_SQL).replace("{commits}", COMMITS_SQL).replace("{changes}", CHANGES_SQL)
+
+#: DuckDB SQL over the raw tables computing the project overview.
+PROJECT_SUMMARY_SQL = (r"""
+WITH p AS ({catalog}), c AS ({commits}), i AS ({issues}), v AS ({versions}),
+cs AS (SELECT project_name, count(*) AS n_commits, count(*) FILTER (WHERE merge) AS n_merges,
+         count(DISTINCT author) AS n_authors, min(author_date) AS first_commit,
+         max(author_date) AS last_commit FROM c GROUP BY ALL),
+isum AS (SELECT project_name, count(*) AS n_issues FROM i GROUP BY ALL),
+vs AS (SELECT project_name, count(*) AS n_versions FROM v GROUP BY ALL)
+SELECT p.project_name, coalesce(n_commits, 0) AS n_commits, coalesce(n_merges, 0) AS n_merges,
+  coalesce(n_authors, 0) AS n_authors, coalesce(n_issues, 0) AS n_issues,
+  coalesce(n_versions, 0) AS n_versions, first_commit, last_commit
+FROM p LEFT JOIN cs USING (project_name) LEFT JOIN isum USING (project_name)
+  LEFT JOIN vs USING (project_name)
+""").replace("{catalog}", CATALOG_SQL).replace("{commits}", COMMITS_SQL) \
+    .replace("{issues}", ISSUE_KEYS_TIMES_SQL).replace("{versions}", VERSIONS_SQL)
+
+#: DuckDB SQL over the raw tables computing issue link coverage.
+ISSUE_LINK_COVERAGE_SQL = (r"""
+WITH i AS ({issues}), l AS (SELECT DISTINCT project_name, key FROM ({links})),
+j AS (SELECT i.*, l.key IS NOT NULL AS linked FROM i LEFT JOIN l USING (project_name, key)),
+g AS (SELECT project_name, count(*) AS n_issues,
+        count(*) FILTER (WHERE time_spent IS NOT NULL AND time_spent <> 0) AS n_timed,
+        count(*) FILTER (WHERE linked) AS n_linked,
+        count(*) FILTER (WHERE linked AND time_spent IS NOT NULL AND time_spent <> 0) AS n_timed_linked
+      FROM j GROUP BY ALL)
+SELECT *, CASE WHEN n_timed > 0 THEN n_timed_linked / n_timed END AS linked_share FROM g
+""").replace("{issues}", ISSUE_KEYS_TIMES_SQL).replace("{links}", LINKS_SQL)

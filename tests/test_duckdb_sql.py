@@ -62,6 +62,15 @@ CASES = {
         ws.issue_times).select("project_name", "key", "time_spent", "label", "rank")),
     "discretize_width": (labels.DISCRETIZE_WIDTH_SQL, lambda ws: labels.discretize_width(
         ws.issue_times).select("project_name", "key", "time_spent", "label", "rank")),
+    "issue_commit_metrics": (features.ISSUE_COMMIT_METRICS_SQL,
+                             lambda ws: features.issue_commit_metrics(ws.links, ws.releases, ws.changes)),
+    "issue_packages": (features.ISSUE_PACKAGES_SQL, lambda ws: ws.issue_packages),
+    "release_churn": (reports.RELEASE_CHURN_SQL,
+                      lambda ws: reports.release_churn(ws.releases, ws.commits, ws.changes)),
+    "project_summary": (reports.PROJECT_SUMMARY_SQL,
+                        lambda ws: reports.project_summary(ws.catalog, ws.commits, ws.issues, ws.versions)),
+    "issue_link_coverage": (reports.ISSUE_LINK_COVERAGE_SQL,
+                            lambda ws: reports.issue_link_coverage(ws.issues, ws.links)),
     "latest_snapshot": (staged.LATEST_SNAPSHOT_SQL,
                         lambda ws: staged.latest_snapshot(ws.raw.staged_extracts)),
     "stale_snapshots": (staged.STALE_SNAPSHOTS_SQL,
