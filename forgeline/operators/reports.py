@@ -14,10 +14,11 @@ from forgeline.functions import feature_name, is_java, issue_number, package_of
 from forgeline.operators.ordered import exclusive_prefix_max
 from forgeline.operators.releases import RELEASES_SQL
 from forgeline.operators.topk import top_k_per_group
-from forgeline.operators.features import ISSUE_KEYS_TIMES_SQL
+from forgeline.operators.features import ISSUE_KEYS_TIMES_SQL, ISSUE_PACKAGES_SQL
 from forgeline.operators.linking import LINKS_SQL
 from forgeline.sources.commits import CHANGES_SQL, COMMITS_SQL
 from forgeline.sources.projects import CATALOG_SQL
+from forgeline.sources.refactorings import REFACTORINGS_SQL
 from forgeline.sources.tags import VERSIONS_SQL
 
 
@@ -314,3 +315,59 @@ g AS (SELECT project_name, count(*) AS n_issues,
       FROM j GROUP BY ALL)
 SELECT *, CASE WHEN n_timed > 0 THEN n_timed_linked / n_timed END AS linked_share FROM g
 """).replace("{issues}", ISSUE_KEYS_TIMES_SQL).replace("{links}", LINKS_SQL)
+
+#: DuckDB SQL over the raw tables computing the refactoring mix per version.
+REFACTORING_MIX_SQL = (r"""
+WITH rf AS ({refactorings}), r AS ({releases}),
+j AS (SELECT r.project_name, r.version, replace(lower(rf.refactoring_type), ' ', '_') AS refactoring
+      FROM rf JOIN r USING (project_name, commit_hash)),
+n AS (SELECT project_name, version, refactoring, count(*) AS n FROM j GROUP BY ALL)
+SELECT project_name, version, refactoring, n,
+  n / sum(n) OVER (PARTITION BY project_name, version) AS share FROM n
+""").replace("{refactorings}", REFACTORINGS_SQL).replace("{releases}", RELEASES_SQL)
+
+#: DuckDB SQL over the raw tables computing the top packages by timed issues.
+HOT_PACKAGES_SQL = (r"""
+WITH ip AS ({issue_packages}),
+n AS (SELECT project_name, package, count(DISTINCT key) AS n_issues FROM ip GROUP BY ALL),
+k AS (SELECT *, row_number() OVER (PARTITION BY project_name ORDER BY n_issues DESC, package) AS rank
+      FROM n)
+SELECT project_name, CAST(rank AS INT) AS rank, package, n_issues FROM k WHERE rank <= 10
+""").replace("{issue_packages}", ISSUE_PACKAGES_SQL)
+
+#: DuckDB SQL over the raw tables computing the versions that own commits.
+VERSION_HISTORY_SQL = (r"""
+WITH v AS ({versions}), r AS ({releases}),
+o AS (SELECT * FROM v WHERE EXISTS (SELECT 1 FROM r WHERE r.project_name = v.project_name
+                                    AND r.version = v.version))
+SELECT project_name, version, version_seq,
+  row_number() OVER (PARTITION BY project_name ORDER BY version_seq) AS position FROM o
+""").replace("{versions}", VERSIONS_SQL).replace("{releases}", RELEASES_SQL)
+
+#: DuckDB SQL over the raw ``issue_pages`` table computing missing issue-number ranges.
+ISSUE_KEY_GAPS_SQL = (r"""
+WITH i AS ({issues}),
+n AS (SELECT DISTINCT project_name, TRY_CAST(regexp_extract(key, '^[^-]*-(.*)$', 1) AS BIGINT) AS num
+      FROM i WHERE contains(key, '-')),
+g AS (SELECT project_name, num, lag(num) OVER (PARTITION BY project_name ORDER BY num) AS prev
+      FROM n WHERE num IS NOT NULL)
+SELECT project_name, prev + 1 AS gap_start, num - 1 AS gap_end, num - prev - 1 AS gap_size
+FROM g WHERE prev IS NOT NULL AND num > prev + 1
+""").replace("{issues}", ISSUE_KEYS_TIMES_SQL)
+
+#: DuckDB SQL over the raw tables computing author activity.
+AUTHOR_ACTIVITY_SQL = (r"""
+WITH c AS ({commits}), ch AS ({changes}), l AS ({links}),
+pc AS (SELECT project_name, commit_hash, sum(lines_added) AS a, sum(lines_removed) AS r
+       FROM ch GROUP BY ALL),
+base AS (SELECT c.project_name, c.author, count(*) AS n_commits,
+           CAST(coalesce(sum(pc.a), 0) AS BIGINT) AS lines_added,
+           CAST(coalesce(sum(pc.r), 0) AS BIGINT) AS lines_removed,
+           min(c.author_date) AS first_commit, max(c.author_date) AS last_commit
+         FROM c LEFT JOIN pc USING (project_name, commit_hash) GROUP BY ALL),
+k AS (SELECT c.project_name, c.author, count(DISTINCT l.key) AS n_issues
+      FROM l JOIN c USING (project_name, commit_hash) GROUP BY ALL)
+SELECT b.project_name, b.author, n_commits, coalesce(n_issues, 0) AS n_issues, lines_added,
+  lines_removed, first_commit, last_commit
+FROM base b LEFT JOIN k ON b.project_name = k.project_name AND b.author = k.author
+""").replace("{commits}", COMMITS_SQL).replace("{changes}", CHANGES_SQL).replace("{links}", LINKS_SQL)

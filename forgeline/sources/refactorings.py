@@ -33,3 +33,22 @@ def ingest_refactorings(refactoring_reports: DataFrame) -> DataFrame:
         F.col("r.description").alias("refactoring_detail"),
         path.alias("refactoring_path"),
         package_of(path).alias("package"))
+
+
+#: DuckDB SQL over the raw ``refactoring_reports`` table computing the
+#: refactorings table: the newest report's entry per commit, picked by window.
+REFACTORINGS_SQL = r"""
+WITH e AS (SELECT project_name, report_id, generated_at, unnest(commits) AS c FROM refactoring_reports),
+w AS (SELECT project_name, c.sha1 AS commit_hash, c.refactorings AS refs,
+        row_number() OVER (PARTITION BY project_name, c.sha1
+                           ORDER BY generated_at DESC, report_id DESC) AS rn FROM e),
+s AS (SELECT project_name, commit_hash, refs, unnest(range(len(refs))) AS i FROM w WHERE rn = 1),
+r AS (SELECT project_name, commit_hash, i, refs[i + 1] AS ref FROM s)
+SELECT project_name, commit_hash, CAST(i AS INT) AS ref_seq, ref.type AS refactoring_type,
+  ref.description AS refactoring_detail, ref.leftSideLocations[1].filePath AS refactoring_path,
+  CASE WHEN ref.leftSideLocations[1].filePath IS NULL THEN NULL
+       WHEN contains(ref.leftSideLocations[1].filePath, '/')
+         THEN regexp_extract(ref.leftSideLocations[1].filePath, '^(.*)/[^/]*$', 1)
+       ELSE '' END AS package
+FROM r
+"""

@@ -10,7 +10,7 @@ import pytest
 from forgeline.operators import code, features, labels, linking, releases, reports
 from forgeline.plans.workspace import Workspace
 from forgeline.sources import code as code_src
-from forgeline.sources import commits, projects, staged, tags
+from forgeline.sources import commits, projects, refactorings, staged, tags
 from forgeline.sources.raw import RAW_SCHEMAS
 
 
@@ -71,6 +71,15 @@ CASES = {
                         lambda ws: reports.project_summary(ws.catalog, ws.commits, ws.issues, ws.versions)),
     "issue_link_coverage": (reports.ISSUE_LINK_COVERAGE_SQL,
                             lambda ws: reports.issue_link_coverage(ws.issues, ws.links)),
+    "ingest_refactorings": (refactorings.REFACTORINGS_SQL, lambda ws: ws.refactorings),
+    "refactoring_mix_by_version": (reports.REFACTORING_MIX_SQL,
+                                   lambda ws: reports.refactoring_mix_by_version(ws.refactorings, ws.releases)),
+    "hot_packages": (reports.HOT_PACKAGES_SQL, lambda ws: reports.hot_packages(ws.issue_packages)),
+    "version_history": (reports.VERSION_HISTORY_SQL,
+                        lambda ws: releases.version_history(ws.versions, ws.releases)),
+    "issue_key_gaps": (reports.ISSUE_KEY_GAPS_SQL, lambda ws: reports.issue_key_gaps(ws.issues)),
+    "author_activity": (reports.AUTHOR_ACTIVITY_SQL,
+                        lambda ws: reports.author_activity(ws.commits, ws.changes, ws.links)),
     "latest_snapshot": (staged.LATEST_SNAPSHOT_SQL,
                         lambda ws: staged.latest_snapshot(ws.raw.staged_extracts)),
     "stale_snapshots": (staged.STALE_SNAPSHOTS_SQL,
