@@ -12,8 +12,13 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = "project_na
 
     With dynamic partition overwrite a rerun replaces each project's
     partition instead of appending to it, and projects absent from ``df``
-    keep their data.
+    keep their data.  A rebalance on the partition column gathers each
+    project's rows into few tasks, so a project gets a few files rather
+    than one per task, while AQE splits an oversized project over several
+    tasks.
     """
+    if partition_by:
+        df = df.hint("rebalance", partition_by)
     w = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     if partition_by:
         w = w.partitionBy(partition_by)
