@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgeline.functions import parse_issue_date, split_versions
@@ -83,40 +83,29 @@ def parse_issue_rows(rows: DataFrame) -> DataFrame:
         *[_typed(name, cls).alias(name) for name, cls in ISSUE_FIELDS])
 
 
-def newest_cells(issue_pages: DataFrame) -> DataFrame:
-    """:func:`page_cells` rows holding the newest copy of each (project_name, key).
+def newest_fetch(typed: DataFrame) -> DataFrame:
+    """Keep, per (project_name, key), the copy from the latest fetch.
 
-    The newest copy (latest ``fetched_at``, ties to the larger ``page_id``)
-    is picked with a ``max_by`` aggregate that carries the row's split
-    cells, so each row is split once and shuffled once.  Cell texts other
-    than the key are parsed after the pick, and only when a plan uses them.
+    Ties on ``fetched_at`` go to the larger ``page_id``.  A row-number
+    window over (project_name, key) is used rather than an aggregate: the
+    optimizer prunes columns through a window, so a plan that needs only a
+    few fields parses and shuffles only those cells.  Each window holds the
+    copies of one issue, a handful of rows.
     """
-    keyed = page_cells(issue_pages).withColumn("key", cell("issuekey")) \
-        .where(F.col("key").isNotNull())
-    best = (keyed.groupBy("project_name", "key")
-            .agg(F.max_by(F.struct("page_id", "fetched_at", "row_no", "_classes", "_inner"),
-                          F.struct("fetched_at", "page_id")).alias("_w")))
-    return best.select("project_name", "key", *[F.col("_w." + c).alias(c) for c in
-                                                 ("page_id", "fetched_at", "row_no", "_classes", "_inner")])
-
-
-def _typed_issues(cells: DataFrame, extra: tuple = ()) -> DataFrame:
-    """Cell texts first, then typed columns; unused cells are pruned by the optimizer."""
-    texts = cells.select("project_name", "key", *extra,
-                         *[cell(cls).alias(cls) for name, cls in ISSUE_FIELDS if name != "key"])
-    return texts.select("project_name", "key",
-                        *[_typed(name, cls).alias(name) for name, cls in ISSUE_FIELDS if name != "key"],
-                        *extra)
+    w = Window.partitionBy("project_name", "key").orderBy(F.desc("fetched_at"), F.desc("page_id"))
+    return (typed.where(F.col("key").isNotNull())
+            .withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn"))
 
 
 def ingest_issues(issue_pages: DataFrame) -> DataFrame:
     """Typed issues table, one row per (project_name, key), newest fetch winning."""
-    return _typed_issues(newest_cells(issue_pages))
+    return newest_fetch(parse_issue_rows(page_rows(issue_pages))).select(*ISSUE_COLUMNS)
 
 
 def issues_with_source_page(issue_pages: DataFrame) -> DataFrame:
     """As :func:`ingest_issues` plus the winning ``page_id`` and ``fetched_at``."""
-    return _typed_issues(newest_cells(issue_pages), ("page_id", "fetched_at"))
+    return newest_fetch(parse_issue_rows(page_rows(issue_pages))).select(
+        *ISSUE_COLUMNS, "page_id", "fetched_at")
 
 
 def validate_issue_pages(issue_pages: DataFrame) -> DataFrame:
