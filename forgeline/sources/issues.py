@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgeline.functions import parse_issue_date, split_versions
@@ -86,15 +86,20 @@ def parse_issue_rows(rows: DataFrame) -> DataFrame:
 def newest_fetch(typed: DataFrame) -> DataFrame:
     """Keep, per (project_name, key), the copy from the latest fetch.
 
-    Ties on ``fetched_at`` go to the larger ``page_id``.  A row-number
-    window over (project_name, key) is used rather than an aggregate: the
-    optimizer prunes columns through a window, so a plan that needs only a
-    few fields parses and shuffles only those cells.  Each window holds the
-    copies of one issue, a handful of rows.
+    Ties on ``fetched_at`` go to the larger ``page_id``.  The winning
+    (page, row) of each key is found by a ``max_by`` aggregate on narrow
+    columns, which pre-reduces in every task even when one key has very
+    many copies; the rows are then semi-joined to the winners on
+    (project_name, key, page_id, row_no), which spreads a hot key's copies
+    by page.  Columns are pruned through the join, so a plan that needs few
+    fields parses only those cells.
     """
-    w = Window.partitionBy("project_name", "key").orderBy(F.desc("fetched_at"), F.desc("page_id"))
-    return (typed.where(F.col("key").isNotNull())
-            .withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn"))
+    keyed = typed.where(F.col("key").isNotNull())
+    winners = (keyed.groupBy("project_name", "key")
+               .agg(F.max_by(F.struct("page_id", "row_no"), F.struct("fetched_at", "page_id")).alias("_w"))
+               .select("project_name", "key", F.col("_w.page_id").alias("page_id"),
+                       F.col("_w.row_no").alias("row_no")))
+    return keyed.join(winners, ["project_name", "key", "page_id", "row_no"], "left_semi")
 
 
 def ingest_issues(issue_pages: DataFrame) -> DataFrame:
