@@ -67,3 +67,24 @@ def test_trims(spark, data):
         for i, x in enumerate(vs):
             assert ((p, f"{p}-{i}") in near) == (x < m - 0.1 * m)
             assert ((p, f"{p}-{i}") in pct) == (x < p95)
+
+
+KEYS = ["AB-1", "AB-12", "XY-3", "Ab_C-7"]
+PIECES = st.sampled_from(["AB-1", "ab-12", "AB-123", "xy-3", "XY-30", "_", "x", "9", " ", "-", ":",
+                          "[", "]", "é", "Ω", "\n", "ab_c-7", "AB-01", ",", "2"])
+
+
+@SETTINGS
+@given(st.lists(st.lists(PIECES, max_size=8).map("".join), min_size=1, max_size=12))
+def test_links_match_regex_model(spark, messages):
+    import re
+
+    from forgeline.operators.linking import link_commits_to_issues
+    issues = spark.createDataFrame([("p", k) for k in KEYS], "project_name string, key string")
+    # commit messages are made up for the test
+    commits = spark.createDataFrame([("p", f"c{i}", m) for i, m in enumerate(messages)],
+                                    "project_name string, commit_hash string, commit_message string")
+    got = {(r.key, r.commit_hash) for r in link_commits_to_issues(commits, issues).collect()}
+    want = {(k, f"c{i}") for i, m in enumerate(messages) for k in KEYS
+            if re.search(r"(?<![^\W])" + re.escape(k) + r"(?![^\W])", m, re.IGNORECASE)}
+    assert got == want
