@@ -198,13 +198,13 @@ def issue_package_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def issue_refactorings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refactoring counts by type per timed issue."""
     ws = Workspace(spark, data_dir)
-    return feat.issue_refactorings(ws.refactorings, ws.links, ws.issues)
+    return feat.issue_refactorings(ws.refactorings, ws.links, ws.issue_keys)
 
 
 def package_refactorings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refactoring counts by type per package version of timed-issue commits."""
     ws = Workspace(spark, data_dir)
-    return feat.package_refactorings(ws.refactorings, ws.releases, ws.links, ws.issues)
+    return feat.package_refactorings(ws.refactorings, ws.releases, ws.links, ws.issue_keys)
 
 
 def package_smells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,7 +223,7 @@ def package_version_features(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace(spark, data_dir)
     return feat.package_version_features(
         ws.static_metrics, ws.package_smells,
-        feat.package_refactorings(ws.refactorings, ws.releases, ws.links, ws.issues))
+        feat.package_refactorings(ws.refactorings, ws.releases, ws.links, ws.issue_keys))
 
 
 def issue_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -286,7 +286,7 @@ def release_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 def version_issue_effort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per project version: issues addressed and their total recorded effort."""
     ws = Workspace(spark, data_dir)
-    return rep.version_issue_effort(ws.releases, ws.links, ws.issues)
+    return rep.version_issue_effort(ws.releases, ws.links, ws.issue_keys)
 
 
 def smell_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -314,13 +314,13 @@ def top_changed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def issue_link_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per project: issues, timed, linked, and the linked share of timed issues."""
     ws = Workspace(spark, data_dir)
-    return rep.issue_link_coverage(ws.issues, ws.links)
+    return rep.issue_link_coverage(ws.issue_keys, ws.links)
 
 
 def project_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One overview row per declared project."""
     ws = Workspace(spark, data_dir)
-    return rep.project_summary(ws.catalog, ws.commits, ws.issues, ws.versions)
+    return rep.project_summary(ws.catalog, ws.commits, ws.issue_keys, ws.versions)
 
 
 def effort_by_issue_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -336,7 +336,7 @@ def issue_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def issue_key_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranges of issue numbers missing from each project's export."""
-    return rep.issue_key_gaps(Workspace(spark, data_dir).issues)
+    return rep.issue_key_gaps(Workspace(spark, data_dir).issue_keys)
 
 
 def refactoring_mix_by_version(spark: SparkSession, data_dir: str) -> DataFrame:

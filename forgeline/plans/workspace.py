@@ -42,6 +42,11 @@ class Workspace:
     def issues(self) -> DataFrame:
         return issues.ingest_issues(self.raw.issue_pages)
 
+    @cached_property
+    def issue_keys(self) -> DataFrame:
+        """Issues with only ``project_name``, ``key`` and ``time_spent`` (parsed alone)."""
+        return issues.ingest_issues(self.raw.issue_pages, ["project_name", "key", "time_spent"])
+
     @cached_property
     def versions(self) -> DataFrame:
         return tags.tag_versions(self.raw.tag_log)
@@ -52,7 +57,7 @@ class Workspace:
 
     @cached_property
     def links(self) -> DataFrame:
-        return linking.link_commits_to_issues(self.commits, self.issues)
+        return linking.link_commits_to_issues(self.commits, self.issue_keys)
 
     @cached_property
     def refactorings(self) -> DataFrame:
@@ -76,11 +81,11 @@ class Workspace:
 
     @cached_property
     def issue_times(self) -> DataFrame:
-        return features.issue_times(self.issues)
+        return features.issue_times(self.issue_keys)
 
     @cached_property
     def issue_packages(self) -> DataFrame:
-        return features.issue_packages(self.releases, self.changes, self.links, self.issues)
+        return features.issue_packages(self.releases, self.changes, self.links, self.issue_keys)
 
     @cached_property
     def package_smells(self) -> DataFrame:
@@ -93,4 +98,4 @@ class Workspace:
             features.issue_package_features(self.issue_packages, self.static_metrics,
                                             self.package_smells),
             features.issue_commit_metrics(self.links, self.releases, self.changes),
-            features.issue_refactorings(self.refactorings, self.links, self.issues))
+            features.issue_refactorings(self.refactorings, self.links, self.issue_keys))

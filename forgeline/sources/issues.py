@@ -83,34 +83,34 @@ def parse_issue_rows(rows: DataFrame) -> DataFrame:
         *[_typed(name, cls).alias(name) for name, cls in ISSUE_FIELDS])
 
 
-def newest_fetch(typed: DataFrame) -> DataFrame:
-    """Keep, per (project_name, key), the copy from the latest fetch.
-
-    Ties on ``fetched_at`` go to the larger ``page_id``.  The winning
-    (page, row) of each key is found by a ``max_by`` aggregate on narrow
-    columns, which pre-reduces in every task even when one key has very
-    many copies; the rows are then semi-joined to the winners on
-    (project_name, key, page_id, row_no), which spreads a hot key's copies
-    by page.  Columns are pruned through the join, so a plan that needs few
-    fields parses only those cells.
+def newest_fetch(typed: DataFrame, columns: list[str]) -> DataFrame:
+    """Keep, per (project_name, key), ``columns`` of the copy from the latest fetch.
+
+    Ties on ``fetched_at`` go to the larger ``page_id``.  The pick is a
+    ``max_by`` aggregate, which pre-reduces in every task even when one key
+    has very many copies.  Only the requested columns enter the aggregate,
+    so the optimizer parses only their cells.
     """
-    keyed = typed.where(F.col("key").isNotNull())
-    winners = (keyed.groupBy("project_name", "key")
-               .agg(F.max_by(F.struct("page_id", "row_no"), F.struct("fetched_at", "page_id")).alias("_w"))
-               .select("project_name", "key", F.col("_w.page_id").alias("page_id"),
-                       F.col("_w.row_no").alias("row_no")))
-    return keyed.join(winners, ["project_name", "key", "page_id", "row_no"], "left_semi")
+    keep = [c for c in columns if c not in ("project_name", "key")]
+    best = (typed.where(F.col("key").isNotNull())
+            .groupBy("project_name", "key")
+            .agg(F.max_by(F.struct(*keep), F.struct("fetched_at", "page_id")).alias("_w")))
+    return best.select("project_name", "key", *[F.col("_w." + c).alias(c) for c in keep])
+
 
+def ingest_issues(issue_pages: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Typed issues table, one row per (project_name, key), newest fetch winning.
 
-def ingest_issues(issue_pages: DataFrame) -> DataFrame:
-    """Typed issues table, one row per (project_name, key), newest fetch winning."""
-    return newest_fetch(parse_issue_rows(page_rows(issue_pages))).select(*ISSUE_COLUMNS)
+    ``columns`` limits the result (and the parsing) to some issue columns;
+    by default all are returned.
+    """
+    return newest_fetch(parse_issue_rows(page_rows(issue_pages)), columns or ISSUE_COLUMNS)
 
 
 def issues_with_source_page(issue_pages: DataFrame) -> DataFrame:
     """As :func:`ingest_issues` plus the winning ``page_id`` and ``fetched_at``."""
-    return newest_fetch(parse_issue_rows(page_rows(issue_pages))).select(
-        *ISSUE_COLUMNS, "page_id", "fetched_at")
+    return newest_fetch(parse_issue_rows(page_rows(issue_pages)),
+                        ISSUE_COLUMNS + ["page_id", "fetched_at"])
 
 
 def validate_issue_pages(issue_pages: DataFrame) -> DataFrame:
