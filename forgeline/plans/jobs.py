@@ -326,12 +326,16 @@ def project_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def effort_by_issue_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Effort statistics per project, issue type and priority."""
     ws = Workspace(spark, data_dir)
-    return rep.effort_by_issue_type(ws.issue_times, ws.issues)
+    kinds = issue_src.ingest_issues(ws.raw.issue_pages, ["project_name", "key", "type", "priority"])
+    return rep.effort_by_issue_type(ws.issue_times, kinds)
 
 
 def issue_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours from creation to resolution of resolved issues."""
-    return rep.issue_lead_time(Workspace(spark, data_dir).issues)
+    issues = issue_src.ingest_issues(
+        Workspace(spark, data_dir).raw.issue_pages,
+        ["project_name", "key", "creation_date", "resolution_date", "resolution", "type"])
+    return rep.issue_lead_time(issues)
 
 
 def issue_key_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
