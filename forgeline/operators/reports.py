@@ -19,6 +19,7 @@ from forgeline.operators.linking import LINKS_SQL
 from forgeline.sources.commits import CHANGES_SQL, COMMITS_SQL
 from forgeline.sources.projects import CATALOG_SQL
 from forgeline.sources.refactorings import REFACTORINGS_SQL
+from forgeline.sources.smells import SMELLS_SQL
 from forgeline.sources.tags import VERSIONS_SQL
 
 
@@ -371,3 +372,23 @@ SELECT b.project_name, b.author, n_commits, coalesce(n_issues, 0) AS n_issues, l
   lines_removed, first_commit, last_commit
 FROM base b LEFT JOIN k ON b.project_name = k.project_name AND b.author = k.author
 """).replace("{commits}", COMMITS_SQL).replace("{changes}", CHANGES_SQL).replace("{links}", LINKS_SQL)
+
+#: DuckDB SQL over the raw tables computing smell trends between versions.
+SMELL_TREND_SQL = (r"""
+WITH s AS ({smells}), v AS ({versions}),
+c AS (SELECT project_name, version, replace(lower(smell), ' ', '_') AS smell, count(*) AS n
+      FROM s GROUP BY ALL),
+ch AS (SELECT DISTINCT c.project_name, c.version, v.previous_version
+       FROM c LEFT JOIN v ON v.project_name = c.project_name AND v.version = c.version),
+cells AS (SELECT project_name, version, smell FROM c
+          UNION
+          SELECT ch.project_name, ch.version, p.smell FROM ch
+          JOIN c AS p ON p.project_name = ch.project_name AND p.version = ch.previous_version)
+SELECT x.project_name, x.version, x.smell, coalesce(cur.n, 0) AS n,
+  CASE WHEN ch.previous_version IS NULL THEN NULL ELSE coalesce(p.n, 0) END AS prev_n,
+  coalesce(cur.n, 0) - CASE WHEN ch.previous_version IS NULL THEN NULL ELSE coalesce(p.n, 0) END AS delta
+FROM cells AS x
+JOIN ch ON ch.project_name = x.project_name AND ch.version = x.version
+LEFT JOIN c AS cur ON cur.project_name = x.project_name AND cur.version = x.version AND cur.smell = x.smell
+LEFT JOIN c AS p ON p.project_name = x.project_name AND p.version = ch.previous_version AND p.smell = x.smell
+""").replace("{smells}", SMELLS_SQL).replace("{versions}", VERSIONS_SQL)

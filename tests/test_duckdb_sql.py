@@ -10,7 +10,7 @@ import pytest
 from forgeline.operators import code, features, labels, linking, releases, reports
 from forgeline.plans.workspace import Workspace
 from forgeline.sources import code as code_src
-from forgeline.sources import commits, projects, refactorings, staged, tags
+from forgeline.sources import commits, projects, refactorings, smells, staged, tags
 from forgeline.sources.raw import RAW_SCHEMAS
 
 
@@ -80,6 +80,8 @@ CASES = {
     "issue_key_gaps": (reports.ISSUE_KEY_GAPS_SQL, lambda ws: reports.issue_key_gaps(ws.issues)),
     "author_activity": (reports.AUTHOR_ACTIVITY_SQL,
                         lambda ws: reports.author_activity(ws.commits, ws.changes, ws.links)),
+    "ingest_smells": (smells.SMELLS_SQL, lambda ws: ws.smells),
+    "smell_trend": (reports.SMELL_TREND_SQL, lambda ws: reports.smell_trend(ws.smells, ws.versions)),
     "latest_snapshot": (staged.LATEST_SNAPSHOT_SQL,
                         lambda ws: staged.latest_snapshot(ws.raw.staged_extracts)),
     "stale_snapshots": (staged.STALE_SNAPSHOTS_SQL,
