@@ -392,3 +392,40 @@ JOIN ch ON ch.project_name = x.project_name AND ch.version = x.version
 LEFT JOIN c AS cur ON cur.project_name = x.project_name AND cur.version = x.version AND cur.smell = x.smell
 LEFT JOIN c AS p ON p.project_name = x.project_name AND p.version = ch.previous_version AND p.smell = x.smell
 """).replace("{smells}", SMELLS_SQL).replace("{versions}", VERSIONS_SQL)
+
+#: DuckDB SQL over the raw tables computing issue effort per version.
+VERSION_ISSUE_EFFORT_SQL = (r"""
+WITH r AS ({releases}), l AS ({links}), i AS ({issues}),
+vk AS (SELECT DISTINCT r.project_name, r.version, l.key
+       FROM r JOIN l ON l.project_name = r.project_name AND l.commit_hash = r.commit_hash),
+j AS (SELECT vk.*, i.time_spent FROM vk LEFT JOIN i ON i.project_name = vk.project_name AND i.key = vk.key)
+SELECT project_name, version, count(*) AS n_issues,
+  count(*) FILTER (WHERE time_spent IS NOT NULL AND time_spent <> 0) AS n_timed,
+  CAST(sum(time_spent) FILTER (WHERE time_spent IS NOT NULL AND time_spent <> 0) AS BIGINT)
+    AS total_time_spent
+FROM j GROUP BY ALL
+""").replace("{releases}", RELEASES_SQL).replace("{links}", LINKS_SQL) \
+    .replace("{issues}", ISSUE_KEYS_TIMES_SQL)
+
+#: DuckDB SQL over the raw tables computing how many versions each issue spans.
+ISSUE_VERSION_SPAN_SQL = (r"""
+WITH l AS ({links}), r AS ({releases}), v AS ({versions}),
+j AS (SELECT l.project_name, l.key, r.version, v.version_seq
+      FROM l JOIN r ON r.project_name = l.project_name AND r.commit_hash = l.commit_hash
+      JOIN v ON v.project_name = r.project_name AND v.version = r.version)
+SELECT project_name, key, count(DISTINCT version) AS n_versions,
+  arg_min(version, version_seq) AS first_version, arg_max(version, version_seq) AS last_version,
+  count(*) AS n_released_commits
+FROM j GROUP BY ALL
+""").replace("{links}", LINKS_SQL).replace("{releases}", RELEASES_SQL).replace("{versions}", VERSIONS_SQL)
+
+#: DuckDB SQL over the raw tables computing unlinked commits.
+UNLINKED_COMMITS_SQL = (r"""
+WITH c AS ({commits}), l AS (SELECT DISTINCT project_name, commit_hash FROM ({links}))
+SELECT c.project_name, c.commit_hash,
+  coalesce(regexp_matches(c.commit_message, '(^|[^\pL\pN_])\pL[\pL\pN_]*-\p{Nd}+($|[^\pL\pN_])'), false)
+    AS mentions_key,
+  c.merge AS is_merge
+FROM c WHERE NOT EXISTS (SELECT 1 FROM l WHERE l.project_name = c.project_name
+                         AND l.commit_hash = c.commit_hash)
+""").replace("{commits}", COMMITS_SQL).replace("{links}", LINKS_SQL)

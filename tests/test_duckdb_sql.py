@@ -81,6 +81,12 @@ CASES = {
     "author_activity": (reports.AUTHOR_ACTIVITY_SQL,
                         lambda ws: reports.author_activity(ws.commits, ws.changes, ws.links)),
     "ingest_smells": (smells.SMELLS_SQL, lambda ws: ws.smells),
+    "version_issue_effort": (reports.VERSION_ISSUE_EFFORT_SQL,
+                             lambda ws: reports.version_issue_effort(ws.releases, ws.links, ws.issue_keys)),
+    "issue_version_span": (reports.ISSUE_VERSION_SPAN_SQL,
+                           lambda ws: reports.issue_version_span(ws.links, ws.releases, ws.versions)),
+    "unlinked_commits": (reports.UNLINKED_COMMITS_SQL,
+                         lambda ws: linking.unlinked_commits(ws.commits, ws.links)),
     "smell_trend": (reports.SMELL_TREND_SQL, lambda ws: reports.smell_trend(ws.smells, ws.versions)),
     "latest_snapshot": (staged.LATEST_SNAPSHOT_SQL,
                         lambda ws: staged.latest_snapshot(ws.raw.staged_extracts)),
