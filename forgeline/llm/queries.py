@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgeline.llm.corpus import crc_part, read_table
+from forgeline.llm.decontaminate import find_contaminated
+from forgeline.llm.jaccard_join import link_similar
 from forgeline.llm.language_id import identify_languages, train_language_model
 from forgeline.llm.packing import pack_documents
 from forgeline.llm.quality_rules import apply_quality_rules
 from forgeline.llm.secret_scan import RULES, scan_secrets
+from forgeline.llm.sentence_spans import drop_repeated_spans
 from forgeline.llm.token_counts import token_counts
 from forgeline.llm.token_files import read_token_files, write_token_files
 from forgeline.llm.toxicity import score_toxicity
@@ -23,6 +26,11 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold at least half of a benchmark item, in any order."""
+    return find_contaminated(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
 def count_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds 512 tokens."""
     return token_counts(read_table(spark, data_dir, "documents"))
@@ -40,6 +48,11 @@ def find_document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.sha2(places, 256).alias("base_sha256"), places.alias("spans"))
 
 
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that repeat passages of earlier ones, without these passages."""
+    return drop_repeated_spans(read_table(spark, data_dir, "documents"))
+
+
 def score_document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labels of four fifths of them."""
     labels = read_table(spark, data_dir, "labels").where(crc_part("doc_id", 5) != 0)
@@ -52,6 +65,11 @@ def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(read_table(spark, data_dir, "documents"), 1024)
 
 
+def group_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents chained by a Jaccard similarity of 0.75 or more of their 5-word shingles."""
+    return link_similar(read_table(spark, data_dir, "documents"))
+
+
 def write_and_read_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as coded token blocks and report what the files hold."""
     path = new_folder(spark, "token-files")

@@ -227,3 +227,16 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     clauses = stored(toxic_clauses(docs, learn_stems(docs, labels)), "clauses")
     return score_clauses(clauses, learn_weights(clauses, labels))
+
+
+def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that :func:`score_toxicity` predicts to be harmless, as they are."""
+    stems = learn_stems(docs, labels)
+    weights = learn_weights(stored(toxic_clauses(docs, stems), "clauses"), labels)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = np.array([clause_counts(t.as_py(), stems) for t in batch["text"]]).reshape(-1, len(LABELS))
+            yield batch.filter(pa.array(weights[0] + np.minimum(counts, MOST) @ weights[1:] < 0))
+
+    return docs.mapInArrow(keep, docs.schema)
