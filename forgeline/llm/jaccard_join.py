@@ -10,6 +10,9 @@ with the leaders of its tokens, and linked classes form a group.  The
 token-group matrix then holds which tokens occur in the prefixes of a group.
 For a class and a foreign group it bounds the overlap with any member; only
 groups whose bound suffices are opened, and their members compared exactly.
+
+Before whole sets are fetched, their sketches, which count tokens by hash in
+about a third as many bytes as there are tokens, give a second bound.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,15 +32,14 @@ from forgeline.llm.shingles import shingle_set
 
 #: Least similarity in hundredths.
 SIMILARITY = 75
-#: Frequent tokens that are put last, at most; 8 bytes each are broadcast.
-FREQUENT = 1 << 20
 #: Sets of one Arrow batch that must share a token to report it as frequent.
-REPORTED = 4
+REPORTED = 2
 #: Parts that the classes of a frequent token are split into.
 SALTS = 64
-#: Leaders that a class is compared with while groups are formed.
-LEADERS = 2
-#: Bits of the filter that says which sets are needed again.
+#: Leaders that a class is compared with while groups are formed, and the share
+#: of its tokens in hundredths that it must have in common with one.
+LEADERS, LEADER_SHARE = 2, 4
+#: Bits of the broadcast filters of tokens and classes (8 MB each).
 FILTER_BITS = 1 << 26
 
 
@@ -52,97 +55,136 @@ def _class_of(tokens: np.ndarray) -> int | None:
     return int.from_bytes(hashlib.blake2b(tokens.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
+def _filter(values: DataFrame) -> Broadcast:
+    """A bit map of fixed size of the values in a table's only column, filled on the executors.
+
+    It may report values that aren't there but misses none.
+    """
+    spark = values.sparkSession
+    place = F.pmod(F.col(values.columns[0]), F.lit(FILTER_BITS)) + 1
+    pages = (values.groupBy(F.bitmap_bucket_number(place).alias("page"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect())
+    bits = np.zeros((FILTER_BITS // 32768, 4096), np.uint8)
+    for row in pages:
+        bits[row["page"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    return spark.sparkContext.broadcast(bits.reshape(-1))
+
+
+def _passes(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
+    at = (values.view(np.uint64) & np.uint64(FILTER_BITS - 1)).astype(np.int64)
+    return (bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def _sketch(tokens: np.ndarray) -> bytes:
+    """How many tokens fall into each of a power of two of slots."""
+    slots = 1 << max(3, (len(tokens) // 3).bit_length())
+    counts = np.bincount((tokens & np.uint64(slots - 1)).astype(np.int64), minlength=slots)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+
+
+def _most_shared(x: bytes, y: bytes) -> float:
+    """Upper bound of the overlap of two sets, from their sketches."""
+    x, y = (np.frombuffer(s, np.uint8).astype(np.int64) for s in (x, y))
+    if 255 in x or 255 in y:
+        return float("inf")
+    slots = min(len(x), len(y))
+    return np.minimum(x.reshape(-1, slots).sum(0), y.reshape(-1, slots).sum(0)).sum()
+
+
 def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
 
 
 def _describe(docs: DataFrame) -> DataFrame:
-    """A row per document (doc_id, class, n), and rows for tokens frequent in a batch (token, n)."""
+    """A row per document (doc_id, class, n, sketch), and one per token that sets of a batch share."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingle_set(t.as_py()) for t in batch["text"]]
             keys = [_class_of(s) for s in sets]
-            none = pa.nulls(len(sets), pa.int64())
-            yield pa.record_batch({"doc_id": batch["doc_id"], "class": pa.array(keys, pa.int64()),
-                                   "n": pa.array([len(s) for s in sets], pa.int64()), "token": none})
-            distinct = list(dict(zip(keys, sets, strict=True)).values())
-            tokens, seen = np.unique(np.concatenate(distinct or [np.zeros(0, np.uint64)]), return_counts=True)
-            tokens, seen = tokens[seen >= REPORTED], seen[seen >= REPORTED]
-            none = pa.nulls(len(tokens), pa.int64())
-            yield pa.record_batch({"doc_id": none, "class": none, "n": pa.array(seen.astype(np.int64)),
-                                   "token": pa.array(tokens.view(np.int64))})
-
-    return _texts(docs).mapInArrow(read, "doc_id long, class long, n long, token long")
-
-
-def _prefixes(docs: DataFrame, frequent: np.ndarray, share: int) -> DataFrame:
+            distinct = dict(zip(keys, sets, strict=True))
+            tokens = np.sort(np.concatenate([*distinct.values(), np.zeros(0, np.uint64)]))
+            same = tokens[REPORTED - 1:] == tokens[:len(tokens) - REPORTED + 1]
+            tokens = np.unique(tokens[REPORTED - 1:][same])
+            for columns in ({"doc_id": batch["doc_id"], "class": pa.array(keys, pa.int64()),
+                             "n": pa.array([len(s) for s in sets], pa.int64()),
+                             "sketch": pa.array([_sketch(s) for s in sets], pa.binary())},
+                            {"token": pa.array(tokens.view(np.int64))}):
+                rows = len(next(iter(columns.values())))
+                yield pa.record_batch([columns.get(f.name, pa.nulls(rows, f.type)) for f in schema], schema=schema)
+
+    schema = pa.schema([("doc_id", pa.int64()), ("class", pa.int64()), ("n", pa.int64()),
+                        ("sketch", pa.binary()), ("token", pa.int64())])
+    return _texts(docs).mapInArrow(read, "doc_id long, class long, n long, sketch binary, token long")
+
+
+def _prefixes(docs: DataFrame, frequent: DataFrame, share: int) -> DataFrame:
     """Prefix tokens of every class: token, salt (null if the token isn't frequent), class."""
-    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+    shared = _filter(frequent)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        late = shared.value
         for batch in batches:
             sets = {_class_of(s): s for s in (shingle_set(t.as_py()) for t in batch["text"])}
-            for key, tokens in sets.items():
-                if key is None:
-                    continue
-                at = np.minimum(np.searchsorted(late, tokens), len(late) - 1)
-                common = late[at] == tokens if len(late) else np.zeros(len(tokens), bool)
-                order = np.argsort(common, kind="stable")[:prefix_length(len(tokens), share)]
-                salt = pa.array(np.full(len(order), key % SALTS), pa.int32(), mask=~common[order])
-                yield pa.record_batch({"token": pa.array(tokens[order].view(np.int64)), "salt": salt,
-                                       "class": pa.array(np.full(len(order), key, np.int64))})
+            sets.pop(None, None)
+            tokens, salts, keys = [], [], []
+            for key, found in sets.items():
+                common = _passes(shared.value, found)
+                order = np.argsort(common, kind="stable")[:prefix_length(len(found), share)]
+                tokens.append(found[order])
+                salts.append(np.where(common[order], key % SALTS, -1))
+                keys.append(np.full(len(order), key))
+            if sets:
+                salt = np.concatenate(salts).astype(np.int32)
+                yield pa.record_batch({"token": pa.array(np.concatenate(tokens).view(np.int64)),
+                                       "salt": pa.array(salt, mask=salt < 0), "class": pa.array(np.concatenate(keys))})
 
     return _texts(docs).mapInArrow(read, "token long, salt int, class long")
 
 
-def _needed_sets(docs: DataFrame, classes: DataFrame) -> DataFrame:
-    """Token sets of the given classes: class, tokens (binary).
-
-    A filter of fixed size, filled on the executors, tells which sets may be
-    needed; it can let others through but misses none.
-    """
-    bit = F.pmod("class", F.lit(FILTER_BITS))
-    pages = {r["page"]: bytes(r["bits"]) for r in classes.groupBy(F.bitmap_bucket_number(bit).alias("page"))
-             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect()}
-    shared = docs.sparkSession.sparkContext.broadcast(pages)
+def _token_sets(docs: DataFrame, classes: DataFrame) -> DataFrame:
+    """Token sets of the given classes, and perhaps of others: class, tokens (binary)."""
+    shared = _filter(classes)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pages = shared.value
         for batch in batches:
-            kept = {}
-            for text in batch["text"]:
-                tokens = shingle_set(text.as_py())
-                key = _class_of(tokens)
-                if key is not None:
-                    # Spark numbers pages from 1, and 0 for the value 0 alone.
-                    value = key % FILTER_BITS
-                    page, place = ((value - 1) // 32768 + 1, (value - 1) % 32768) if value else (0, 0)
-                    if page in pages and pages[page][place // 8] >> place % 8 & 1:
-                        kept[key] = tokens.tobytes()
-            yield pa.record_batch({"class": pa.array(kept, pa.int64()),
-                                   "tokens": pa.array(kept.values(), pa.binary())})
+            sets = {_class_of(s): s for s in (shingle_set(t.as_py()) for t in batch["text"])}
+            sets.pop(None, None)
+            keys = np.array(list(sets), np.int64)
+            kept = keys[_passes(shared.value, keys)]
+            yield pa.record_batch({"class": pa.array(kept),
+                                   "tokens": pa.array([sets[k].tobytes() for k in kept.tolist()], pa.binary())})
 
     return (_texts(docs).mapInArrow(read, "class long, tokens binary")
             .groupBy("class").agg(F.any_value("tokens").alias("tokens")))
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, share: int) -> DataFrame:
-    """Those of the pairs (a, b) whose sets are similar enough."""
+def _compare(pairs: DataFrame, values: DataFrame, overlap, size, share: int) -> DataFrame:
+    """Pairs (a, b) whose ``overlap`` is large enough for their sizes, judged by a binary column of their classes."""
+    key, value, *n = values.columns
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept = []
             for x, y in zip(batch["x"], batch["y"], strict=True):
-                x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y))
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                kept.append(100 * both >= share * (len(x) + len(y) - both))
+                x, y = x.as_py(), y.as_py()
+                both = overlap(x[value], y[value])
+                kept.append(100 * both >= share * (size(x) + size(y) - both) if both < float("inf") else True)
             yield pa.record_batch({"a": batch["a"], "b": batch["b"]}).filter(pa.array(kept, pa.bool_()))
 
-    return (pairs.join(sets.select(F.col("class").alias("a"), F.col("tokens").alias("x")), "a")
-            .join(sets.select(F.col("class").alias("b"), F.col("tokens").alias("y")), "b")
-            .select("a", "b", "x", "y").mapInArrow(compare, "a long, b long"))
+    side = lambda name, to: values.select(F.col(key).alias(name), F.struct(value, *n).alias(to))
+    return (pairs.join(side("a", "x"), "a").join(side("b", "y"), "b").select("a", "b", "x", "y")
+            .mapInArrow(keep, "a long, b long"))
+
+
+def _linked(pairs: DataFrame, docs: DataFrame, classes: DataFrame, share: int) -> DataFrame:
+    """Those of the pairs (a, b) of classes whose sets are similar enough."""
+    likely = stored(_compare(pairs, classes.select("class", "sketch", "n"), _most_shared,
+                             lambda x: x["n"], share), "pairs")
+    if likely.isEmpty():
+        return likely
+    sets = _token_sets(docs, likely.select(F.explode(F.array("a", "b")).alias("class")))
+    exact = lambda x, y: len(np.intersect1d(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), True))
+    return _compare(likely, sets, exact, lambda x: len(x["tokens"]) // 8, share)
 
 
 def _may_link(shared: Column, n: Column, low: Column, high: Column, share: int) -> Column:
@@ -169,29 +211,26 @@ def link_similar(docs: DataFrame, share: int = SIMILARITY) -> DataFrame:
     ignored.
     """
     described = stored(_describe(docs), "sets")
-    documents = described.where("token is null").drop("token")
-    frequent = np.sort(np.array(
-        [r["token"] for r in described.where("token is not null").groupBy("token").agg(F.sum("n").alias("n"))
-         .orderBy(F.desc("n"), "token").limit(FREQUENT).select("token").toLocalIterator()], np.int64).view(np.uint64))
+    documents = described.where("token is null").select("doc_id", "class", "n")
+    classes = stored(described.where("class is not null").groupBy("class")
+                     .agg(F.any_value("n").alias("n"), F.any_value("sketch").alias("sketch")), "classes")
 
     same = Window.partitionBy("token", "salt")
-    found = (_prefixes(docs, frequent, share)
-             .withColumns({"leader": F.min("class").over(same), "last": F.max("class").over(same)})
-             .where("salt is not null or leader < last").select("token", "class", "leader").distinct())
-    rows = stored(found, "prefixes")
+    rows = stored(_prefixes(docs, described.where("token is not null").select("token"), share)
+                  .withColumns({"leader": F.min("class").over(same), "last": F.max("class").over(same)})
+                  .where("salt is not null or leader < last").select("token", "class", "leader").distinct(), "prefixes")
     leaders = rows.select("token", "leader").distinct()
     first = leaders.groupBy("token").agg(F.min("leader").alias("first"))
-    sizes = documents.where("class is not null").groupBy("class").agg(F.first("n").alias("n"))
-    involved = stored(rows.select("class").distinct().join(sizes, "class"), "classes")
-    sets = stored(_needed_sets(docs, involved), "token-sets")
 
     best = Window.partitionBy("a").orderBy(F.desc("shared"), "b")
     near = (rows.select(F.col("class").alias("a"), F.col("leader").alias("b"))
             .unionAll(leaders.join(first, "token").select(F.col("leader").alias("a"), F.col("first").alias("b")))
             .where("a != b").groupBy("a", "b").agg(F.count("*").alias("shared"))
-            .withColumn("place", F.row_number().over(best)).where(F.col("place") <= LEADERS).select("a", "b"))
-    groups = connected_components(_linked(near, sets, share))
-    member = stored(involved.join(groups, F.col("class") == F.col("node"), "left")
+            .withColumn("place", F.row_number().over(best)).where(F.col("place") <= LEADERS)
+            .join(classes.select(F.col("class").alias("a"), "n"), "a")
+            .where(100 * F.col("shared") >= LEADER_SHARE * F.col("n")).select("a", "b"))
+    groups = connected_components(_linked(near, docs, classes, share))
+    member = stored(classes.join(groups, F.col("class") == F.col("node"), "left")
                     .select("class", "n", F.coalesce("root", "class").alias("group")), "groups")
 
     # The token-group matrix, for tokens that several groups have.
@@ -210,7 +249,7 @@ def link_similar(docs: DataFrame, share: int = SIMILARITY) -> DataFrame:
     pairs = (opened.join(mine, "a").join(theirs, ["token", "other"]).where("a < b")
              .groupBy("a", "b", "n_a", "n_b").agg(F.count("*").alias("shared"))
              .where(_may_link(F.col("shared"), F.col("n_a"), F.col("n_b"), F.col("n_b"), share)).select("a", "b"))
-    across = (_linked(pairs, sets, share)
+    across = (_linked(pairs, docs, classes, share)
               .join(member.select(F.col("class").alias("a"), F.col("group").alias("from")), "a")
               .join(member.select(F.col("class").alias("b"), F.col("group").alias("to")), "b")
               .select(F.col("from").alias("a"), F.col("to").alias("b")).distinct())
