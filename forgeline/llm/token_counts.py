@@ -28,6 +28,7 @@ def frequent_pre_tokens(docs: DataFrame, entries: int = FREQUENT_ENTRIES) -> lis
         (F.spark_partition_id() % SKETCH_GROUPS).alias("part"))
     top = (pieces.groupBy("part")
            .agg(F.expr(f"approx_top_k_accumulate(piece, {2 * entries})").alias("sketch"))
+           .groupBy((F.col("part") < 0).alias("all"))  # without a key, an empty task would add a sketch of no type
            .agg(F.expr(f"approx_top_k_combine(sketch, {2 * entries})").alias("sketch"))
            .select(F.expr(f"approx_top_k_estimate(sketch, {entries})").alias("top")).first())
     return [row["item"] for row in (top["top"] if top else None) or [] if row["item"]]

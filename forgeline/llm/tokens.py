@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -26,8 +27,13 @@ PRE_TOKEN = (rf"'(?:s|t|re|ve|m|ll|d)| ?[{_LETTER}]+| ?[{_NUMBER}]+"
 #: Texts that hold one are encoded by the tokenizer as a whole.
 UNUSUAL = r"[^\t\n\r\x20-\x7e\xa0-ɏ‐-‧€]"
 
-#: Pre-tokens kept per cache; a full cache is emptied and fills again.
-CACHE_ENTRIES = 600_000
+#: Pre-tokens kept per cache, those met first; others are encoded every time.
+CACHE_ENTRIES = 800_000
+
+#: The printable character that byte-level BPE writes for each byte.
+_SHOWN = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTE_LEVEL = {b: b if b in _SHOWN else 256 + k for k, b in enumerate(
+    sorted(range(256), key=lambda b: (b in _SHOWN, b)))}
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -44,9 +50,9 @@ class _Cache(dict):
         self.make = make
 
     def __missing__(self, piece):
-        if len(self) >= CACHE_ENTRIES:
-            self.clear()
-        value = self[piece] = self.make(piece)
+        value = self.make(piece)
+        if len(self) < CACHE_ENTRIES:
+            self[piece] = value
         return value
 
 
@@ -58,12 +64,17 @@ class TextEncoder:
         self.split = re.compile(PRE_TOKEN).findall
         added = [re.escape(t["content"]) for t in json.loads(spec)["added_tokens"]]
         self.whole = re.compile("|".join([UNUSUAL, *added])).search
-        self._lengths = _Cache(lambda p: len(self._encode(p)))
-        self._bytes = _Cache(lambda p: np.array(self._encode(p), "<u4").tobytes())
+        self._merge = self.tokenizer.model.tokenize
+        self._lengths = _Cache(lambda p: len(self._piece(p)))
+        self._bytes = _Cache(lambda p: struct.pack(f"<{len(ids := self._piece(p))}I", *ids))
 
     def _encode(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _piece(self, piece: str) -> list[int]:
+        """Ids of one pre-token, straight from the merges."""
+        return [t.id for t in self._merge(piece.encode().decode("latin-1").translate(_BYTE_LEVEL))]
+
     def count(self, text: str | None, frequent: dict[str, int] | None = None) -> int:
         """Number of ids; ``frequent`` holds known lengths and is asked first."""
         if not text:
