@@ -54,8 +54,8 @@ TRIGGERS = {word for word, symbol in SYMBOLS.items() if symbol in "IH"}
 #: insult, reported, negated.
 LABELS = "KAHIrn"
 #: Weights used without labelled rows, and towards which learned ones are drawn.
-PRIOR = (2.5, 2.0, 1.0, 2.0, 0.5, 0.5)
-PRIOR_BIAS = -2.0
+PRIOR = (5.0, 5.0, 2.0, 4.0, 1.0, 1.0)
+PRIOR_BIAS = -3.0
 #: Clauses of one label that are told apart; more count as this many.
 MOST = 3
 
@@ -89,9 +89,10 @@ def compose(first: Machine, second: Machine) -> Machine:
 NEGATION = machine(4, {(s, "N"): (3, "o") for s in range(4)}
                    | {(s, x): (s - 1, "n") for s in (1, 2, 3) for x in "IH"}, fade=True)
 REPORTED = machine(2, {(0, "R"): (1, "o"), (1, "I"): (1, "r"), (1, "H"): (1, "r")})
-#: State 1: a target was named; state 2: an insult waits for one.
-TARGET = machine(3, {(0, "T"): (1, "o"), (1, "I"): (1, "A"), (1, "H"): (1, "K"),
-                     (0, "I"): (2, "I"), (2, "T"): (1, "A")})
+#: State 1: a target was named; states 2 and 3: an insult or a threat waits for one.
+TARGET = machine(4, {(0, "T"): (1, "o"), (1, "I"): (1, "A"), (1, "H"): (1, "K"),
+                     (0, "I"): (2, "I"), (2, "T"): (1, "A"), (2, "H"): (3, "H"),
+                     (0, "H"): (3, "H"), (3, "T"): (1, "K")})
 GRAMMAR = compose(compose(NEGATION, REPORTED), TARGET)
 
 _WORD = re.compile(r"[^\W\d_]+")
