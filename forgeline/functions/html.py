@@ -11,18 +11,13 @@ Column each, which keeps plan construction cheap.
 
 from __future__ import annotations
 
+from html.entities import entitydefs, html5
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Named character references decoded in cell text (HTML names and values).
-NAMED_ENTITIES = {
-    "amp": "&", "lt": "<", "gt": ">", "quot": '"', "apos": "'", "nbsp": " ",
-    "copy": "©", "reg": "®", "trade": "™", "hellip": "…",
-    "mdash": "—", "ndash": "–", "lsquo": "‘", "rsquo": "’",
-    "ldquo": "“", "rdquo": "”", "laquo": "«", "raquo": "»",
-    "middot": "·", "bull": "•", "euro": "€", "deg": "°",
-    "times": "×", "shy": "­",
-}
+#: Named character references decoded in cell text: the standard HTML names.
+NAMED_ENTITIES = {name: html5[name + ";"] for name in [*entitydefs, "apos"]}
 
 #: A ``td`` cell: group 1 its attributes, group 2 its inner HTML.
 TD_CELL = r"(?is)<td\b([^>]*)>(.*?)</td\s*>"
@@ -99,7 +94,10 @@ def decode_entities_sql(x: str, var: str = "p") -> str:
     named = f"try_element_at({names}, regexp_extract({var}, {sql_str(_NAME)}, 1))"
 
     def codepoint(hex_digits: str) -> str:
-        return f"decode(unhex(lpad({hex_digits}, 8, '0')), 'utf-32')"
+        """The character, or U+FFFD where no character has that number."""
+        padded = f"lpad(upper({hex_digits}), 8, '0')"
+        real = f"{padded} between '00000001' and '0010FFFF' and {padded} not between '0000D800' and '0000DFFF'"
+        return f"decode(unhex(if({real}, {padded}, '0000FFFD')), 'utf-32')"
 
     piece = (
         f"CASE WHEN {var} rlike {sql_str(_DEC)} THEN concat("

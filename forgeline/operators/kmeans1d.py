@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from forgeline.session import checkpoint_dir
 
 
-def lloyd_1d(spark: SparkSession, df: DataFrame, value: str, keys: list[str], k: int,
-             max_iter: int = 100) -> DataFrame:
+def lloyd_1d(spark: SparkSession, df: DataFrame, value: str, keys: list[str], k: int) -> DataFrame:
     """Centres of 1-D k-means per group: ``keys`` plus ``_c`` (ascending array of k doubles).
 
     Works on each group's distinct values with their counts, so the cost
@@ -18,7 +17,7 @@ def lloyd_1d(spark: SparkSession, df: DataFrame, value: str, keys: list[str], k:
     distinct.  Each step assigns a value to its nearest centre (ties to the
     lower) and moves each centre to its group's weighted mean; a centre that
     loses every value stays put.  Groups with fewer than ``k`` distinct values
-    are left out.  The loop stops when no centre moves; lineage is cut with
+    are left out.  The loop stops when no value changes group; lineage is cut with
     reliable checkpoints in the session's checkpoint folder.
     """
     checkpoint_dir(spark)
@@ -31,7 +30,7 @@ def lloyd_1d(spark: SparkSession, df: DataFrame, value: str, keys: list[str], k:
     qs = F.array(*[F.lit(i / (k - 1)) for i in range(k)])
     centres = (vals.groupBy(*gk).agg(F.count("*").alias("_nd"), F.percentile("_x", qs).alias("_c"))
                .where(F.col("_nd") >= k).drop("_nd")).checkpoint()
-    for _ in range(max_iter):
+    while True:
         j = vals.join(centres, gk)
         dist = F.transform(F.col("_c"), lambda c: F.abs(F.col("_x") - c))
         j = j.withColumn("_i", F.array_position(dist, F.array_min(dist)).cast("int"))
@@ -43,8 +42,9 @@ def lloyd_1d(spark: SparkSession, df: DataFrame, value: str, keys: list[str], k:
         nxt = nxt.select(*gk, F.col("_c").alias("_old"), F.transform(
             F.col("_c"), lambda c, idx: F.coalesce(F.element_at(F.col("_mm"), idx + 1), c)
         ).alias("_c")).checkpoint()
-        moved = nxt.where(F.col("_old") != F.col("_c")).limit(1).count()
         centres = nxt.drop("_old")
-        if moved == 0:
-            break
-    return centres
+        # Rounding can move a centre for ever; only values that change group count.
+        nearest = lambda at: F.array_position(
+            F.transform(at, lambda c: F.abs(F.col("_x") - c)), F.array_min(F.transform(at, lambda c: F.abs(F.col("_x") - c))))
+        if vals.join(nxt.where(F.col("_old") != F.col("_c")), gk).where(nearest("_old") != nearest("_c")).isEmpty():
+            return centres

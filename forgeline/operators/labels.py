@@ -101,19 +101,18 @@ def discretize_width(df: DataFrame, value: str = "time_spent",
 
 
 def discretize_kmeans(df: DataFrame, value: str = "time_spent",
-                      by: list[str] | None = ("project_name",), n_classes: int = 3,
-                      max_iter: int = 100) -> DataFrame:
+                      by: list[str] | None = ("project_name",), n_classes: int = 3) -> DataFrame:
     """One-dimensional k-means per group; clusters labelled by ascending centre.
 
     Runs Lloyd iterations for all groups at once over each group's distinct
     values with their counts.  Centres start at the minimum, the maximum and
     distinct values nearest the evenly spaced points between; ties in
-    distance go to the lower centre.  Iteration stops when no centre moves.
+    distance go to the lower centre.  Iteration stops when no value changes group.
     Groups with fewer distinct values than classes are all the middle class.
     """
     names = _check_classes(n_classes)
     df, keys = _grouped(df, by)
-    centres = lloyd_1d(df.sparkSession, df, value, keys, n_classes, max_iter)
+    centres = lloyd_1d(df.sparkSession, df, value, keys, n_classes)
     j = df.join(centres, keys, "left")
     x = F.col(value).cast("double")
     dist = F.transform(F.col("_c"), lambda c: F.abs(x - c))

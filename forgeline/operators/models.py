@@ -44,24 +44,23 @@ def scale_features(matrix: DataFrame, features: list[str], by: list[str] = ("pro
 def anova_f(labelled: DataFrame, features: list[str], label: str = "label") -> DataFrame:
     """One-way ANOVA F statistic of each feature across the label groups.
 
-    Per label group, count, sum and sum of squares of every feature come from
+    Per label group, count, mean, variance and range of every feature come from
     one aggregate (a row per label); the statistic is computed from those.
     NULL when there are fewer than two groups or no within-group variance.
     """
-    g = labelled.groupBy(label).agg(
-        F.count("*").alias("_n"),
-        *[F.sum(F.col(_q(f)).cast("double")).alias(f"_s{i}") for i, f in enumerate(features)],
-        *[F.sum(F.col(_q(f)).cast("double") ** 2).alias(f"_q{i}") for i, f in enumerate(features)])
-    long = g.select(label, "_n", F.explode(F.array(*[
-        F.struct(F.lit(f).alias("feature"), F.col(f"_s{i}").alias("s"), F.col(f"_q{i}").alias("ss"))
-        for i, f in enumerate(features)])).alias("x"))
-    per = long.groupBy("x.feature").agg(
-        F.count("*").alias("k"), F.sum("_n").alias("n"), F.sum("x.s").alias("s"),
-        F.sum(F.col("x.ss")).alias("ss"), F.sum(F.col("x.s") ** 2 / F.col("_n")).alias("sg"))
-    ssb = F.col("sg") - F.col("s") ** 2 / F.col("n")
-    ssw = F.col("ss") - F.col("sg")
-    f_value = F.when((F.col("k") >= 2) & (F.col("n") > F.col("k")) & (ssw > 1e-12),
-                     (ssb / (F.col("k") - 1)) / (ssw / (F.col("n") - F.col("k"))))
+    x = [F.col(_q(f)).cast("double") for f in features]
+    g = labelled.groupBy(label).agg(F.count("*").alias("n"), *[
+        F.struct(F.avg(v).alias("mean"), F.var_pop(v).alias("var"), (F.min(v) < F.max(v)).alias("varies"))
+        .alias(f"_f{i}") for i, v in enumerate(x)])
+    long = g.select("n", F.explode(F.array(*[
+        F.struct(F.lit(f).alias("feature"), F.col(f"_f{i}").alias("x")) for i, f in enumerate(features)])).alias("f"))
+    per = long.groupBy("f.feature").agg(
+        F.count("*").alias("k"), F.sum("n").alias("n"), F.sum(F.col("n") * F.col("f.x.var")).alias("ssw"),
+        (F.sum(F.col("n") * F.col("f.x.mean")) / F.sum("n")).alias("mean"), F.bool_or("f.x.varies").alias("varies"),
+        F.collect_list(F.struct("n", F.col("f.x.mean").alias("mean"))).alias("groups"))  # one entry per label
+    ssb = F.aggregate("groups", F.lit(0.0), lambda s, e: s + e["n"] * (e["mean"] - F.col("mean")) ** 2)
+    f_value = F.when((F.col("k") >= 2) & (F.col("n") > F.col("k")) & F.col("varies"),
+                     (ssb / (F.col("k") - 1)) / (F.col("ssw") / (F.col("n") - F.col("k"))))
     return per.select(F.col("feature"), f_value.alias("f_value"))
 
 

@@ -7,19 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from forgeline.session import table_path
 
 
-def write_table(df: DataFrame, path: str, partition_by: str | None = "project_name") -> None:
-    """Write ``df`` as Parquet, replacing only the partitions it holds.
+def write_table(df: DataFrame, path: str, partition_by: str | None = "project_name",
+                whole: bool = True) -> None:
+    """Write ``df`` as Parquet, replacing the whole table.
 
-    With dynamic partition overwrite a rerun replaces each project's
-    partition instead of appending to it, and projects absent from ``df``
-    keep their data.  A rebalance on the partition column gathers each
+    With ``whole`` false only the partitions that ``df`` holds are replaced,
+    and projects absent from it keep their data.  A rebalance on the partition column gathers each
     project's rows into few tasks, so a project gets a few files rather
     than one per task, while AQE splits an oversized project over several
     tasks.
     """
     if partition_by:
         df = df.hint("rebalance", partition_by)
-    w = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    w = df.write.mode("overwrite").option("partitionOverwriteMode", "static" if whole else "dynamic")
     if partition_by:
         w = w.partitionBy(partition_by)
     w.parquet(path)

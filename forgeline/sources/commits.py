@@ -52,13 +52,13 @@ def commits_from_records(records: DataFrame) -> DataFrame:
 def ingest_commits(commit_export: DataFrame) -> DataFrame:
     """Typed commits table: one row per commit, UTC instants, offsets west, merge flag.
 
-    Only the narrow commit columns are read; the modified-file payload is
-    pruned before the de-duplicating shuffle.
+    Only the narrow commit columns are read.  Copies are found by their key,
+    so plans that don't use messages neither read nor shuffle them.
     """
     narrow = commit_export.select(
         "project_name", "hash", "msg", "author", "author_date", "committer",
         "committer_date", "in_main_branch", "parents", "commit_seq")
-    return commits_from_records(distinct_records(narrow))
+    return commits_from_records(narrow.dropDuplicates(["project_name", "hash"]))
 
 
 #: Fields of a modified file that the changes table keeps.
@@ -68,13 +68,18 @@ CHANGE_FIELDS = ["old_path", "new_path", "change_type", "diff", "methods"]
 def modified_file_arrays(commit_export: DataFrame, fields: list[str]) -> DataFrame:
     """Distinct records with one array per chosen modified-file field.
 
+    With diffs come ``lines_added`` and ``lines_removed``, counted before
+    copies are dropped, so a plan that needs only counts shuffles no diff.
+
     Selecting ``modified_files.<field>`` lets Parquet read only those leaf
     columns (nested schema pruning), and de-duplicating on the key alone lets
     the optimizer drop fields a plan does not use, so path-only plans never
     read diffs or file texts.
     """
+    counts = [F.transform("modified_files.diff", lambda d: diff_line_counts(d)[0]).alias("lines_added"),
+              F.transform("modified_files.diff", lambda d: diff_line_counts(d)[1]).alias("lines_removed")]
     return commit_export.select(
-        "project_name", "hash", *[F.col(f"modified_files.{f}").alias(f) for f in fields]
+        "project_name", "hash", *[F.col(f"modified_files.{f}").alias(f) for f in fields], *(counts if "diff" in fields else [])
     ).dropDuplicates(["project_name", "hash"])
 
 
@@ -87,20 +92,19 @@ def ingest_changes(commit_export: DataFrame) -> DataFrame:
     """
     recs = modified_file_arrays(commit_export, CHANGE_FIELDS)
     files = recs.select("project_name", F.col("hash").alias("commit_hash"),
-                        *[c for c in CHANGE_FIELDS if c != "new_path"],
+                        *[c for c in CHANGE_FIELDS if c != "new_path"], "lines_added", "lines_removed",
                         F.posexplode("new_path").alias("file_seq", "new_path"))
 
     def field(name: str):
         return F.get(F.col(name), F.col("file_seq"))
 
-    added, removed = diff_line_counts(field("diff"))
     return files.select(
         "project_name", "commit_hash", F.col("file_seq").cast("int").alias("file_seq"),
         normalize_path(field("old_path")).alias("old_path"),
         normalize_path(F.col("new_path")).alias("new_path"),
         field("change_type").alias("change_type"),
         field("diff").alias("diff"),
-        added.alias("lines_added"), removed.alias("lines_removed"),
+        field("lines_added").alias("lines_added"), field("lines_removed").alias("lines_removed"),
         field("methods").alias("methods"))
 
 
