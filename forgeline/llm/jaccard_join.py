@@ -18,6 +18,7 @@ about a third as many bytes as there are tokens, give a second bound.
 from __future__ import annotations
 
 import hashlib
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -176,15 +177,47 @@ def _compare(pairs: DataFrame, values: DataFrame, overlap, size, share: int) ->
             .mapInArrow(keep, "a long, b long"))
 
 
-def _linked(pairs: DataFrame, docs: DataFrame, classes: DataFrame, share: int) -> DataFrame:
-    """Those of the pairs (a, b) of classes whose sets are similar enough."""
-    likely = stored(_compare(pairs, classes.select("class", "sketch", "n"), _most_shared,
-                             lambda x: x["n"], share), "pairs")
-    if likely.isEmpty():
-        return likely
-    sets = _token_sets(docs, likely.select(F.explode(F.array("a", "b")).alias("class")))
+def _likely(pairs: DataFrame, classes: DataFrame, share: int) -> DataFrame:
+    """Those of the pairs (a, b) of classes whose sketches allow a link."""
+    return stored(_compare(pairs, classes.select("class", "sketch", "n"), _most_shared,
+                           lambda x: x["n"], share), "pairs")
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, share: int) -> DataFrame:
+    """Those of the pairs (a, b) whose sets are at hand and similar enough."""
     exact = lambda x, y: len(np.intersect1d(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), True))
-    return _compare(likely, sets, exact, lambda x: len(x["tokens"]) // 8, share)
+    return _compare(pairs, sets, exact, lambda x: len(x["tokens"]) // 8, share)
+
+
+def _merge(member: DataFrame, links: DataFrame) -> DataFrame:
+    """Groups of the classes after links (a, b) between members of different groups."""
+    group_of = lambda name, to: member.select(F.col("class").alias(name), F.col("group").alias(to))
+    across = (links.join(group_of("a", "from"), "a").join(group_of("b", "to"), "b")
+              .select(F.col("from").alias("a"), F.col("to").alias("b")).distinct())
+    return stored(member.join(connected_components(across), F.col("group") == F.col("node"), "left")
+                  .select("class", "n", F.coalesce("root", "group").alias("group")), "groups")
+
+
+def _join_groups(member: DataFrame, tokens: DataFrame, classes: DataFrame, sets: DataFrame, share: int) -> DataFrame:
+    """Merge groups while classes are similar to the heads of larger ones.
+
+    Each token has one head, a member of the largest group there, and another
+    one each round, so a round compares every class with few others.  This
+    links large sets of variants before any group is opened.
+    """
+    best = Window.partitionBy("a").orderBy(F.desc("shared"), "b")
+    for turn in itertools.count():
+        placed = tokens.join(member, "class")
+        heads = (placed.groupBy("token", F.col("group").alias("other"))
+                 .agg(F.count("*").alias("size"), F.min_by("class", F.xxhash64("class", F.lit(turn))).alias("b"))
+                 .groupBy("token").agg(F.max(F.struct("size", "other", "b")).alias("head")).select("token", "head.*"))
+        tried = (placed.join(heads, "token").where("group != other")
+                 .groupBy(F.col("class").alias("a"), "b").agg(F.count("*").alias("shared"))
+                 .withColumn("place", F.row_number().over(best)).where(F.col("place") <= LEADERS).select("a", "b"))
+        links = stored(_similar(_likely(tried, classes, share), sets, share), "links")
+        if links.isEmpty():
+            return member
+        member = _merge(member, links)
 
 
 def _may_link(shared: Column, n: Column, low: Column, high: Column, share: int) -> Column:
@@ -229,9 +262,12 @@ def link_similar(docs: DataFrame, share: int = SIMILARITY) -> DataFrame:
             .withColumn("place", F.row_number().over(best)).where(F.col("place") <= LEADERS)
             .join(classes.select(F.col("class").alias("a"), "n"), "a")
             .where(100 * F.col("shared") >= LEADER_SHARE * F.col("n")).select("a", "b"))
-    groups = connected_components(_linked(near, docs, classes, share))
-    member = stored(classes.join(groups, F.col("class") == F.col("node"), "left")
-                    .select("class", "n", F.coalesce("root", "class").alias("group")), "groups")
+    likely = _likely(near, classes, share)
+    sets = stored(_token_sets(docs, likely.select(F.explode(F.array("a", "b")).alias("class"))), "token-sets")
+    alone = classes.select("class", "n", F.col("class").alias("group"))
+    member = _merge(alone, _similar(likely, sets, share))
+    member = _join_groups(member, stored(rows.join(sets.select("class"), "class").select("token", "class"), "tokens"),
+                          classes, sets, share)
 
     # The token-group matrix, for tokens that several groups have.
     placed = rows.select("token", "class").join(member, "class")
@@ -249,13 +285,11 @@ def link_similar(docs: DataFrame, share: int = SIMILARITY) -> DataFrame:
     pairs = (opened.join(mine, "a").join(theirs, ["token", "other"]).where("a < b")
              .groupBy("a", "b", "n_a", "n_b").agg(F.count("*").alias("shared"))
              .where(_may_link(F.col("shared"), F.col("n_a"), F.col("n_b"), F.col("n_b"), share)).select("a", "b"))
-    across = (_linked(pairs, docs, classes, share)
-              .join(member.select(F.col("class").alias("a"), F.col("group").alias("from")), "a")
-              .join(member.select(F.col("class").alias("b"), F.col("group").alias("to")), "b")
-              .select(F.col("from").alias("a"), F.col("to").alias("b")).distinct())
-    merged = connected_components(across)
-    whole = (member.join(merged, F.col("group") == F.col("node"), "left")
-             .select("class", F.coalesce("root", "group").alias("part")))
+    likely = _likely(pairs, classes, share)
+    if not likely.isEmpty():
+        sets = _token_sets(docs, likely.select(F.explode(F.array("a", "b")).alias("class")))
+        member = _merge(member, _similar(likely, sets, share))
+    whole = member.select("class", F.col("group").alias("part"))
 
     named = documents.join(whole, "class", "left").withColumn("part", F.coalesce("part", "class"))
     names = named.where("part is not null").groupBy("part").agg(F.min("doc_id").alias("component_id"))
