@@ -30,28 +30,26 @@ _STEP, _FULL = 8, 1 << 20  # what an id adds to its count; the sum at which coun
 _SCALE = 12  # bits of the orders' weights
 _U32, _BITS = np.uint64(32), np.uint64(_SCALE)
 _WORD, _MOST = np.uint64(2**32), np.uint64(2**64 - 1)
-#: New trust in a prediction, by old trust and whether it was right.
-_TRUST = np.array([0, 1, 0, 2, 1, 3, 1, 3])
 
 
 class _Model:
+    """Ids that followed each context are kept as ``4 * id + trust``, with a trust of 0 to 3."""
+
     def __init__(self, bound: int, lanes: int):
-        self.next1, self.trust1 = np.zeros(bound, np.int64), np.zeros(bound, np.int64)
-        self.next2, self.trust2 = np.zeros(1 << _PAIRS, np.int64), np.zeros(1 << _PAIRS, np.int64)
-        self.seen = np.ones((32, 3), np.int64)
-        self.seen[:, 2] = 4
+        self.after1, self.after2 = np.zeros(bound, np.int32), np.zeros(1 << _PAIRS, np.int32)
+        self.seen = np.ones((32, 4), np.int64)
+        self.seen[:, 2:] = 4, 0
         self.counts = np.ones(bound, np.int64)
         self.waiting: list[np.ndarray] = []
-        self.last = np.zeros(lanes, np.int64)
-        self.before = np.zeros(lanes, np.int64)
+        self.last = self.before = np.zeros(lanes, np.int64)
         self._mix()
         self._sum()
 
     def _mix(self) -> None:
         """Weights of the three orders in each context; they sum up to 2 ** _SCALE."""
         spare = (1 << _SCALE) - 3
-        ends = np.cumsum(self.seen, 1) * spare // self.seen.sum(1, keepdims=True) + (1, 2, 3)
-        starts = np.concatenate((np.zeros((32, 1), np.int64), ends[:, :2]), 1)
+        ends = np.cumsum(self.seen, 1) * spare // self.seen.sum(1, keepdims=True) + (1, 2, 3, 3)
+        starts = np.concatenate((np.zeros((32, 1), np.int64), ends[:, :3]), 1)
         self.start, self.width = starts.ravel().astype(np.uint64), (ends - starts).ravel().astype(np.uint64)
 
     def _sum(self) -> None:
@@ -64,27 +62,26 @@ class _Model:
         """The ids that own these places of the order-0 table."""
         if self.owner is None:
             self.owner = np.repeat(np.arange(len(self.counts), dtype=np.int32), self.counts)
-        return self.owner.take(places.astype(np.int64)).astype(np.int64)
+        return self.owner.take(places.astype(np.int64))
 
     def predict(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids that order 1 and order 2 expect in the first ``n`` lanes."""
-        self.at1 = self.last[:n].copy()
-        self.at2 = (self.before[:n] * 40503 + self.at1 * 2654435761 >> 7) & ((1 << _PAIRS) - 1)
-        one, two = self.next1.take(self.at1), self.next2.take(self.at2)
-        self.sure1, self.sure2 = self.trust1.take(self.at1), self.trust2.take(self.at2)
-        self.context = (self.sure2 * 8 + self.sure1 * 2 + (one == two)) * 3
+        self.before, self.last = self.before[:n], self.last[:n]
+        self.at2 = (self.before * 40503 + self.last * 2654435761 >> 7) & ((1 << _PAIRS) - 1)
+        self.found1, self.found2 = self.after1.take(self.last), self.after2.take(self.at2)
+        one, two = self.found1 >> 2, self.found2 >> 2
+        self.context = ((self.found2 & 3) << 5 | (self.found1 & 3) << 3 | (one == two) << 2).astype(np.int64)
         return one, two
 
     def learn(self, ids: np.ndarray, one: np.ndarray, two: np.ndarray, slot: np.ndarray,
               new: np.ndarray) -> None:
         """``slot``: context and right order of each lane; ``new``: ids that order 0 coded."""
-        self.seen += np.bincount(slot, minlength=96).reshape(32, 3)
-        for at, said, following, trust, sure in (
-                (self.at1, one, self.next1, self.trust1, self.sure1),
-                (self.at2, two, self.next2, self.trust2, self.sure2)):
-            right = said == ids
-            following[at] = np.where(right | (sure > 1), said, ids)
-            trust[at] = _TRUST.take(sure * 2 + right)
+        self.seen += np.bincount(slot, minlength=128).reshape(32, 4)
+        fresh = ids << 2
+        for at, said, found, after in ((self.last, one, self.found1, self.after1),
+                                       (self.at2, two, self.found2, self.after2)):
+            wrong = np.where(found & 2, found - 2, fresh)
+            after[at] = np.where(said == ids, np.minimum(found + 1, found | 3), wrong)
         self.waiting.append(new)
         if len(self.waiting) == _REFRESH:
             self.counts += _STEP * np.bincount(np.concatenate(self.waiting), minlength=len(self.counts))
@@ -93,8 +90,7 @@ class _Model:
                 self.counts = (self.counts >> 1) + 1
             self._sum()
             self._mix()
-        self.before[:len(ids)] = self.at1
-        self.last[:len(ids)] = ids
+        self.before, self.last = self.last, ids.astype(np.int64)
 
 
 class _Writer:
@@ -165,14 +161,14 @@ def _shape(n: int) -> tuple[int, int]:
 
 
 def encode_block(ids: np.ndarray) -> bytes:
-    """Code one block of ids (integers from 0 to below 2**31) with a model of its own."""
+    """Code one block of ids (integers from 0 to below 2**29) with a model of its own."""
     n = len(ids)
     bound = int(ids.max()) + 1 if n else 1
     rounds, lanes = _shape(n)
     head = _HEADER.pack(_MAGIC, n, bound, rounds, zlib.crc32(ids.astype("<u4").tobytes()))
     if not n:
         return head
-    grid = np.zeros(rounds * lanes, np.int64)
+    grid = np.zeros(rounds * lanes, np.int32)
     grid[:n] = ids
     grid = np.ascontiguousarray(grid.reshape(lanes, rounds).T)
     last = n - (lanes - 1) * rounds
@@ -181,9 +177,10 @@ def encode_block(ids: np.ndarray) -> bytes:
         at = slice(0, lanes if t < last else lanes - 1)
         now = grid[t, at]
         one, two = model.predict(len(now))
-        slot = model.context + np.where(now == two, 0, np.where(now == one, 1, 2))
+        other = now != two
+        slot = model.context + other + (other & (now != one))
         out.put(at, out.range[at] >> _BITS, model.start.take(slot), model.width.take(slot))
-        new = np.flatnonzero((now != two) & (now != one))
+        new = np.flatnonzero(slot & 2)
         ids = now[new]
         out.put(new, out.range[new] // model.total, model.below.take(ids), model.count.take(ids))
         model.learn(now, one, two, slot, ids)
@@ -198,7 +195,7 @@ def decode_block(data: bytes) -> np.ndarray:
     if not n:
         return np.zeros(0, np.uint32)
     lanes = -(-n // rounds)
-    grid, last = np.zeros((rounds, lanes), np.int64), n - (lanes - 1) * rounds
+    grid, last = np.zeros((rounds, lanes), np.int32), n - (lanes - 1) * rounds
     model, code = _Model(bound, lanes), _Reader(data[_HEADER.size:], lanes)
     for t in range(rounds):
         at = slice(0, lanes if t < last else lanes - 1)

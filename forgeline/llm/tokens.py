@@ -27,6 +27,9 @@ PRE_TOKEN = (rf"'(?:s|t|re|ve|m|ll|d)| ?[{_LETTER}]+| ?[{_NUMBER}]+"
 #: Texts that hold one are encoded by the tokenizer as a whole.
 UNUSUAL = r"[^\t\n\r\x20-\x7e\xa0-ɏ‐-‧€]"
 
+#: ASCII characters outside :data:`UNUSUAL`.
+ASCII_USUAL = bytes([9, 10, 13, *range(32, 127)])
+
 #: Pre-tokens kept per cache, those met first; others are encoded every time.
 CACHE_ENTRIES = 800_000
 
@@ -62,12 +65,17 @@ class TextEncoder:
     def __init__(self, spec: str):
         self.tokenizer = Tokenizer.from_str(spec)
         self.split = re.compile(PRE_TOKEN).findall
-        added = [re.escape(t["content"]) for t in json.loads(spec)["added_tokens"]]
-        self.whole = re.compile("|".join([UNUSUAL, *added])).search
+        self.added = [t["content"] for t in json.loads(spec)["added_tokens"]]
+        self.unusual = re.compile(UNUSUAL).search
         self._merge = self.tokenizer.model.tokenize
         self._lengths = _Cache(lambda p: len(self._piece(p)))
         self._bytes = _Cache(lambda p: struct.pack(f"<{len(ids := self._piece(p))}I", *ids))
 
+    def whole(self, text: str) -> bool:
+        """Whether the tokenizer has to encode this text as a whole."""
+        odd = text.encode().translate(None, ASCII_USUAL) if text.isascii() else self.unusual(text)
+        return bool(odd) or any(t in text for t in self.added)
+
     def _encode(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
