@@ -6,7 +6,8 @@ that are similar enough share a token among the first quarter of either, its
 prefix, so only prefixes travel.
 
 Classes are first partitioned into groups of similar ones: each is compared
-with the leaders of its tokens, and linked classes form a group.  The
+with the leaders of its tokens, which have the fewest tokens of their own, and
+linked classes form a group.  The
 token-group matrix then holds which tokens occur in the prefixes of a group.
 For a class and a foreign group it bounds the overlap with any member; only
 groups whose bound suffices are opened, and their members compared exactly.
@@ -120,26 +121,31 @@ def _describe(docs: DataFrame) -> DataFrame:
 
 
 def _prefixes(docs: DataFrame, frequent: DataFrame, share: int) -> DataFrame:
-    """Prefix tokens of every class: token, salt (null if the token isn't frequent), class."""
+    """Prefix tokens of every class: token, salt (null if the token isn't frequent), own, class.
+
+    ``own`` is the share of the class's tokens, in hundredths, that aren't frequent.
+    """
     shared = _filter(frequent)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = {_class_of(s): s for s in (shingle_set(t.as_py()) for t in batch["text"])}
             sets.pop(None, None)
-            tokens, salts, keys = [], [], []
+            tokens, salts, own, keys = [], [], [], []
             for key, found in sets.items():
                 common = _passes(shared.value, found)
                 order = np.argsort(common, kind="stable")[:prefix_length(len(found), share)]
                 tokens.append(found[order])
                 salts.append(np.where(common[order], key % SALTS, -1))
+                own.append(np.full(len(order), 100 - 100 * common.sum() // len(found), np.int8))
                 keys.append(np.full(len(order), key))
             if sets:
                 salt = np.concatenate(salts).astype(np.int32)
                 yield pa.record_batch({"token": pa.array(np.concatenate(tokens).view(np.int64)),
-                                       "salt": pa.array(salt, mask=salt < 0), "class": pa.array(np.concatenate(keys))})
+                                       "salt": pa.array(salt, mask=salt < 0), "own": pa.array(np.concatenate(own)),
+                                       "class": pa.array(np.concatenate(keys))})
 
-    return _texts(docs).mapInArrow(read, "token long, salt int, class long")
+    return _texts(docs).mapInArrow(read, "token long, salt int, own byte, class long")
 
 
 def _token_sets(docs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -201,23 +207,32 @@ def _merge(member: DataFrame, links: DataFrame) -> DataFrame:
 def _join_groups(member: DataFrame, tokens: DataFrame, classes: DataFrame, sets: DataFrame, share: int) -> DataFrame:
     """Merge groups while classes are similar to the heads of larger ones.
 
-    Each token has one head, a member of the largest group there, and another
-    one each round, so a round compares every class with few others.  This
-    links large sets of variants before any group is opened.
+    Each token has one head, a member of the largest group there, so a round
+    compares every class with few others.  Even rounds take the member with
+    the fewest tokens of its own: of a text's variants, that is the one least
+    changed and so the likeliest to be similar to the others.  Odd rounds take
+    another one each time.  This links large sets of variants before any group
+    is opened.  It ends when neither kind of round finds a link.
     """
     best = Window.partitionBy("a").orderBy(F.desc("shared"), "b")
+    own = tokens.groupBy("class").agg(F.count("*").alias("common"))
+    tokens = stored(tokens.join(own, "class"), "tokens")
+    idle = 0
     for turn in itertools.count():
         placed = tokens.join(member, "class")
+        order = F.struct(-F.col("common") / F.col("n") if turn % 2 == 0 else F.lit(0.0), F.xxhash64("class", F.lit(turn)))
         heads = (placed.groupBy("token", F.col("group").alias("other"))
-                 .agg(F.count("*").alias("size"), F.min_by("class", F.xxhash64("class", F.lit(turn))).alias("b"))
+                 .agg(F.count("*").alias("size"), F.min_by("class", order).alias("b"))
                  .groupBy("token").agg(F.max(F.struct("size", "other", "b")).alias("head")).select("token", "head.*"))
         tried = (placed.join(heads, "token").where("group != other")
                  .groupBy(F.col("class").alias("a"), "b").agg(F.count("*").alias("shared"))
                  .withColumn("place", F.row_number().over(best)).where(F.col("place") <= LEADERS).select("a", "b"))
         links = stored(_similar(_likely(tried, classes, share), sets, share), "links")
-        if links.isEmpty():
+        idle = idle + 1 if links.isEmpty() else 0
+        if idle == 2:
             return member
-        member = _merge(member, links)
+        if not idle:
+            member = _merge(member, links)
 
 
 def _may_link(shared: Column, n: Column, low: Column, high: Column, share: int) -> Column:
@@ -250,14 +265,14 @@ def link_similar(docs: DataFrame, share: int = SIMILARITY) -> DataFrame:
 
     same = Window.partitionBy("token", "salt")
     rows = stored(_prefixes(docs, described.where("token is not null").select("token"), share)
-                  .withColumns({"leader": F.min("class").over(same), "last": F.max("class").over(same)})
-                  .where("salt is not null or leader < last").select("token", "class", "leader").distinct(), "prefixes")
-    leaders = rows.select("token", "leader").distinct()
-    first = leaders.groupBy("token").agg(F.min("leader").alias("first"))
+                  .withColumns({"leader": F.min(F.struct("own", "class")).over(same),
+                                "several": F.min("class").over(same) < F.max("class").over(same)})
+                  .where("salt is not null or several").select("token", "class", "leader").distinct(), "prefixes")
+    first = rows.groupBy("token").agg(F.min("leader")["class"].alias("first"))
 
     best = Window.partitionBy("a").orderBy(F.desc("shared"), "b")
-    near = (rows.select(F.col("class").alias("a"), F.col("leader").alias("b"))
-            .unionAll(leaders.join(first, "token").select(F.col("leader").alias("a"), F.col("first").alias("b")))
+    near = (rows.select(F.col("class").alias("a"), F.col("leader.class").alias("b"))
+            .unionAll(rows.join(first, "token").select(F.col("class").alias("a"), F.col("first").alias("b")))
             .where("a != b").groupBy("a", "b").agg(F.count("*").alias("shared"))
             .withColumn("place", F.row_number().over(best)).where(F.col("place") <= LEADERS)
             .join(classes.select(F.col("class").alias("a"), "n"), "a")
