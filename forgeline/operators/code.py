@@ -75,6 +75,22 @@ def file_metrics(source_files: DataFrame) -> DataFrame:
                         tokens.alias("token_count"), cc.alias("complexity"))
 
 
+def change_metrics(commit_export: DataFrame) -> DataFrame:
+    """Code lines, tokens and complexity of every changed file as it stood after the commit.
+
+    All three are null where the text wasn't exported.  They are counted
+    before copies of a record are dropped, so no text is shuffled.
+    """
+    files = commit_export.select("project_name", F.col("hash").alias("commit_hash"),
+                                 F.posexplode("modified_files").alias("file_seq", "file"))
+    n_loc, tokens, cc = lexical_metrics(F.col("file.source_code"))
+    return files.select(
+        "project_name", "commit_hash", F.col("file_seq").cast("int").alias("file_seq"),
+        normalize_path(F.col("file.new_path")).alias("new_path"), F.col("file.change_type").alias("change_type"),
+        n_loc.alias("n_loc"), tokens.alias("token_count"), cc.alias("complexity"),
+    ).dropDuplicates(["project_name", "commit_hash", "file_seq"])
+
+
 def package_static_metrics(metrics: DataFrame) -> DataFrame:
     """Per (project, version, package): file count, sums and per-file means.
 
@@ -158,8 +174,8 @@ def changed_source_files(source_files: DataFrame, versions: DataFrame) -> DataFr
 
 
 #: A method or constructor header: a type or modifier word, the name, a
-#: parameter list without nested parentheses, optional ``throws``, then ``{``.
-_METHOD_HEADER = (r"[\w$\]>](?<!\bnew)\s+([\p{L}_$][\w$]*)\s*\([^(){};]*\)\s*"
+#: parameter list (annotations may hold parentheses), optional ``throws``, then ``{``.
+_METHOD_HEADER = (r"[\w$\]>](?<!\bnew)\s+([\p{L}_$][\w$]*)\s*\((?:[^(){};]|\([^()]*+\))*+\)\s*"
                   r"(?:throws\s+[\w$.,\s]+?)?\s*\{")
 #: Words that the header pattern can catch but that do not name methods.
 _NOT_METHODS = ["if", "for", "while", "switch", "catch", "synchronized", "return", "new",

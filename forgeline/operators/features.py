@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgeline import vocab
-from forgeline.functions import feature_name, is_java, package_of, repo_relative
+from forgeline.functions import feature_name, is_java, package_of
 from forgeline.operators.linking import LINKS_SQL
 from forgeline.operators.releases import RELEASES_SQL
 from forgeline.sources.commits import CHANGES_SQL
@@ -35,14 +35,8 @@ def timed_issues(issues: DataFrame) -> DataFrame:
 
 
 def package_metrics(static_metrics: DataFrame) -> DataFrame:
-    """Package, version and the seven metrics, with the package made repo-relative.
-
-    A package path that still carries a checkout prefix ``.../{project}/``
-    is cut after its first ``/{project}/``; relative paths are unchanged.
-    """
-    return static_metrics.select(
-        "project_name", repo_relative("package", "project_name").alias("package"), "version",
-        *vocab.PKG_METRICS)
+    """The seven metrics per package and version, spelled as in :func:`issue_packages`."""
+    return static_metrics.select("project_name", "package", "version", *vocab.PKG_METRICS)
 
 
 def issue_packages(releases: DataFrame, changes: DataFrame, links: DataFrame,

@@ -96,8 +96,36 @@ def interval_versions(commits: DataFrame, days: int = 60) -> DataFrame:
 
 
 def exclude_versions(df: DataFrame, done: DataFrame) -> DataFrame:
-    """Rows of versions not listed in ``done`` (project_name, version): an anti join."""
-    return df.join(done.select("project_name", "version"), ["project_name", "version"], "left_anti")
+    """Rows of versions not listed in ``done`` (project_name, version): an anti join.
+
+    Rows without a version stay.
+    """
+    return df.join(done.select("project_name", "version"), ["project_name", "version"], "left_anti").select(df.columns)
+
+
+def interval_history(intervals: DataFrame, releases: DataFrame, changes: DataFrame, refactorings: DataFrame,
+                     links: DataFrame, issues: DataFrame) -> DataFrame:
+    """Commits, changes, refactorings, issues and effort per version in ``intervals``.
+
+    ``releases`` gives commits their version.  An issue's effort counts once
+    in each version that has a commit linked to it.
+    """
+    version, commit = ["project_name", "version"], ["project_name", "commit_hash"]
+    of_commit = releases.select(*commit, "version")
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).alias(c)
+    parts = [
+        of_commit.groupBy(version).agg(F.count("*").alias("n_commits")),
+        changes.select(*commit, "lines_added", "lines_removed").join(of_commit, commit).groupBy(version)
+        .agg(F.count("*").alias("n_file_changes"), total("lines_added"), total("lines_removed")),
+        refactorings.select(commit).join(of_commit, commit).groupBy(version)
+        .agg(F.count("*").alias("n_refactorings")),
+        links.select(*commit, "key").join(of_commit, commit).select(*version, "key").distinct()
+        .join(issues.select("project_name", "key", "time_spent"), ["project_name", "key"]).groupBy(version)
+        .agg(F.count("*").alias("n_issues"), total("time_spent").alias("total_time_spent"))]
+    out = intervals.select(*version, "version_seq", F.col("author_date").alias("start_date"))
+    for part in parts:
+        out = out.join(part, version, "left")
+    return out.select(*out.columns[:4], *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in out.columns[4:]])
 
 
 def version_history(versions: DataFrame, releases: DataFrame) -> DataFrame:

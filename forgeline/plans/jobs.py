@@ -98,6 +98,37 @@ def interval_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return rel_ops.interval_versions(Workspace(spark, data_dir).commits, 60)
 
 
+def exclude_versions(spark: SparkSession, data_dir: str, table: DataFrame | None = None,
+                     done: list[tuple[str, str]] | None = None) -> DataFrame:
+    """Rows of a table, by default the tag versions, whose version is still to be processed.
+
+    Without a list of (project, version), versions with static metrics count as done.
+    """
+    ws = Workspace(spark, data_dir)
+    finished = (ws.static_metrics.select("project_name", "version").distinct() if done is None
+                else spark.createDataFrame(list(done), "project_name string, version string"))
+    return rel_ops.exclude_versions(ws.versions if table is None else table, finished)
+
+
+def build_interval_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activity and effort per 60-day interval; writes ``interval_versions`` and ``interval_releases``."""
+    ws = Workspace(spark, data_dir)
+    intervals = write_and_read(spark, rel_ops.interval_versions(ws.commits, 60), "interval_versions")
+    released = write_and_read(spark, rel_ops.assign_releases(ws.commits, intervals), "interval_releases")
+    return rel_ops.interval_history(intervals, released, ws.changes, ws.refactorings, ws.links, ws.issue_keys)
+
+
+def package_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven static metrics of every Java package in every version."""
+    return feat.package_metrics(Workspace(spark, data_dir).static_metrics)
+
+
+def change_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size and complexity of every changed file after each commit; writes ``change_metrics``."""
+    return write_and_read(spark, code_ops.change_metrics(Workspace(spark, data_dir).raw.commit_export),
+                          "change_metrics")
+
+
 def version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Versions that own at least one commit, oldest first."""
     ws = Workspace(spark, data_dir)
@@ -401,6 +432,7 @@ stage_extracts = dataset.stage_extracts
 # --- stored dataset --------------------------------------------------------
 
 build_dataset = dataset.build_dataset
+build_chosen_tables = dataset.build_chosen_tables
 build_project_dataset = dataset.build_project_dataset
 resume_version_walk = dataset.resume_version_walk
 upsert_issues = dataset.upsert_issues

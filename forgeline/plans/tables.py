@@ -25,6 +25,19 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = "project_na
     w.parquet(path)
 
 
+def clear_projects(spark: SparkSession, path: str, names: DataFrame, like: DataFrame) -> None:
+    """Replace the stored rows of the projects in ``names`` by none; other projects keep theirs.
+
+    Only projects that have rows in the table are touched, each by an empty
+    overwrite of its partition.
+    """
+    escape = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+    empty = like.drop("project_name").limit(0)
+    held = read_table(spark, path, like).select("project_name").distinct()
+    for row in held.join(names, "project_name", "left_semi").collect():
+        empty.write.mode("overwrite").parquet(f"{path}/project_name={escape(row.project_name)}")
+
+
 def read_table(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     """Read a table written by :func:`write_table` with ``like``'s schema and column order."""
     return spark.read.schema(like.schema).parquet(path).select(*like.columns)

@@ -72,24 +72,3 @@ def warehouse_dir(spark: SparkSession) -> str:
 
 def table_path(spark: SparkSession, name: str) -> str:
     return f"{warehouse_dir(spark)}/{name}"
-
-
-#: Inputs read in fewer splits than this may be spread before CPU-heavy work.
-SPREAD_BELOW_SPLITS = 64
-
-
-def spread(df):
-    """Spread rows over all cores before CPU-heavy per-row work, when needed.
-
-    Only an input read in very few splits (fewer than the default
-    parallelism and fewer than :data:`SPREAD_BELOW_SPLITS`), such as a few
-    large single-row-group files, is repartitioned round-robin into at most
-    eight partitions per split, so the added shuffle moves at most that many
-    splits.  Inputs that already
-    arrive in many splits are returned unchanged.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    n = df.rdd.getNumPartitions()
-    if n < min(target, SPREAD_BELOW_SPLITS):
-        return df.repartition(min(target, 8 * max(n, 1)))
-    return df
