@@ -84,3 +84,22 @@ def test_later_passages_are_removed(spark):
                                   (4, None, "", ""), (5, passage, "", ""), (None, passage, "", "")], SCHEMA)
     found = {r["doc_id"]: (r["text"].split(), r["first_doc_ids"]) for r in drop_repeated_spans(docs).collect()}
     assert found == {2: (["Other", "text.", "More", "text."], [1]), 5: ([], [1])}
+
+
+def test_passages_within_sentences_are_removed(spark):
+    pick = random.Random(3)
+    words = lambda n: [f"w{pick.randrange(3000)}" for _ in range(n)]  # made-up words
+    one = words(70)  # part of one long sentence
+    between = [*words(20), "end.", *words(15), "end.", *words(20)]  # one full sentence between two cut ones
+    short, periodic = " ".join(words(15)), " ".join(["ha"] * 80)
+    texts = [[*words(30), *one, *words(30)], [*words(9), *between, *words(9)], [short],
+             [*words(25), *one, *words(40)], [*words(14), *between, *words(14)], [short], [periodic]]
+    docs = spark.createDataFrame([(k, " ".join(t), "", "") for k, t in enumerate(texts)], SCHEMA)
+    left = {r["doc_id"]: r["text"].split() for r in drop_repeated_spans(docs).collect()}
+    assert set(left) == {3, 4, 5, 6}
+    assert left[5] == [] and len(left[6]) == 25
+    for k, passage in ((3, one), (4, between)):
+        start = texts[k].index(passage[0])
+        own = texts[k][:start] + texts[k][start + len(passage):]
+        assert left[k][:start] == own[:start] and left[k][start - len(own):] == own[start:]
+        assert len(left[k]) - len(own) <= 12
