@@ -10,6 +10,7 @@ the pieces then take their places in parallel.
 from __future__ import annotations
 
 import zlib
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 
@@ -27,6 +28,10 @@ BUCKETS = 128
 REST = 2_000
 #: How strongly the price of a length answers to its backlog.
 RATE = 1.0
+#: Share by which the program's solution may exceed its lower bound and still count as settled.
+GAP = 1e-3
+#: Knapsack tables after which the solution is taken as it is.
+TABLES = 40
 
 
 def _best_fill(price: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -43,17 +48,112 @@ def _best_fill(price: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return value, item
 
 
-def plan_sequences(counts: np.ndarray, rest: int = REST) -> list[tuple[dict[int, int], int]]:
+def _around(n: int, item: np.ndarray) -> Counter:
+    """The best configuration that holds a length, from the table of :func:`_best_fill`."""
+    lengths, room = Counter([n]), len(item) - 1 - n
+    while room:
+        if item[room]:
+            lengths[int(item[room])] += 1
+        room -= int(item[room]) or 1
+    return lengths
+
+
+def _first_solution(lengths: np.ndarray, amounts: np.ndarray,
+                    capacity: int) -> tuple[list[dict[int, int]], np.ndarray]:
+    """As many configurations as lengths: each takes the longest that fit, until one of them is used up."""
+    left, alive, chosen, used = amounts.copy(), list(range(len(lengths))), [], []
+    sizes = lengths.tolist()
+    while alive:
+        config, room, top = {}, capacity, len(alive)
+        while top := bisect_right(alive, room, 0, top, key=sizes.__getitem__):
+            top -= 1
+            config[alive[top]], room = divmod(room, sizes[alive[top]])
+        times, gone = min((left[k] / copies, k) for k, copies in config.items())
+        for k, copies in config.items():
+            left[k] = max(0.0, left[k] - copies * times)
+        alive.remove(gone)
+        chosen.append({sizes[k]: copies for k, copies in config.items()})
+        used.append(times)
+    return chosen, np.array(used)
+
+
+def solve_program(counts: np.ndarray, gap: float = GAP) -> list[tuple[dict[int, int], float]]:
+    """Solve the configuration linear program: configurations and how often each is used, in fractions.
+
+    Simplex steps exchange one configuration of the solution for a better one,
+    found by a knapsack over the prices that the solution gives to the lengths.
+    The prices also bound the number of sequences from below; the solution is
+    settled when it is within ``gap`` of that bound.  Memory grows with the
+    square of the number of lengths.
+    """
+    capacity, lengths = len(counts) - 1, np.flatnonzero(counts)
+    row = {n: k for k, n in enumerate(lengths.tolist())}
+    # Slightly uneven amounts keep steps from going in circles.
+    amounts = counts[lengths] * (1 + 1e-7 * np.random.default_rng(0).random(len(lengths)))
+    chosen, used = _first_solution(lengths, amounts, capacity)
+    basis = np.zeros((len(row), len(row)))
+    for k, config in enumerate(chosen):
+        basis[[row[n] for n in config], k] = list(config.values())
+    inverse = np.linalg.inv(basis)
+    prices = inverse.sum(0)
+    steady, pull = lengths / capacity, 0.5
+    bound = amounts @ steady
+    for _ in range(TABLES):
+        # Prices halfway to those with the best bound so far swing less from table to table.
+        asked = pull * steady + (1 - pull) * np.maximum(prices, 0)
+        table = np.full(capacity + 1, -1.0)
+        table[lengths] = np.where(asked > 0, asked, -1.0)
+        value, item = _best_fill(table)
+        if amounts @ asked > bound * value[-1]:
+            steady, bound = asked / value[-1], amounts @ asked / value[-1]
+        if used.sum() <= (1 + gap) * bound or (not pull and value[-1] <= 1 + 1e-7):
+            break
+        before = used.sum()
+        for config in (_around(n, item) for n in row):
+            at, copies = [row[n] for n in config], np.array(list(config.values()))
+            gain = prices[at] @ copies - 1
+            if gain <= 1e-9:
+                continue
+            change = inverse[:, at] @ copies
+            ratio = np.full(len(used), np.inf)
+            np.divide(used, change, out=ratio, where=change > 1e-9)
+            out = int(ratio.argmin())
+            step = inverse[out] / change[out]
+            inverse -= np.outer(change, step)
+            inverse[out] = step
+            prices = prices - gain * step
+            used = np.maximum(used - ratio[out] * change, 0)
+            used[out] = ratio[out]
+            chosen[out] = dict(config)
+        pull = 0.5 if used.sum() < before - 1e-9 * before else 0.0
+    return list(zip(chosen, used.tolist(), strict=True))
+
+
+def plan_sequences(counts: np.ndarray) -> list[tuple[dict[int, int], int]]:
     """Configurations and how often to use each, so that every piece has a place.
 
     ``counts[n]`` is the number of pieces of ``n`` tokens; the capacity is
-    ``len(counts) - 1``.  The configuration linear program is solved by
-    multiplicative weights: a length costs its share of a sequence, times a
-    weight that grows while it is served less than others.  One knapsack table
-    per round prices the best configuration around each length.  From the
-    longest length down, each is used as often as its scarcest length allows,
-    rounded down to whole sequences.  The last ``rest`` pieces are placed by
-    best fit, longest first.
+    ``len(counts) - 1``.  The solution of the configuration linear program is
+    rounded down to whole sequences; the pieces left over, a few sequences for
+    each length at most, are placed by best fit, longest first.  With few pieces
+    of many lengths rounding can cost more than the program gains, so the
+    sequences are also filled one by one, and the smaller plan is taken.
+    """
+    left, plan = counts.astype(np.int64).copy(), []
+    for lengths, share in solve_program(counts):
+        times = min(int(share + 1e-3), *(int(left[n]) // copies for n, copies in lengths.items()))
+        if times > 0:
+            plan.append((lengths, times))
+            for n, copies in lengths.items():
+                left[n] -= copies * times
+    return min(plan + _best_fit(left), _fill(counts), key=lambda p: sum(times for _, times in p))
+
+
+def _fill(counts: np.ndarray, rest: int = REST) -> list[tuple[dict[int, int], int]]:
+    """Fill sequences one configuration at a time, each as often as its scarcest length allows.
+
+    The price of a length grows while it is served less than others.  The last
+    ``rest`` pieces are placed by best fit.
     """
     capacity, left = len(counts) - 1, counts.astype(np.int64).copy()
     share = np.arange(capacity + 1) / capacity

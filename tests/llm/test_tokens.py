@@ -84,3 +84,15 @@ def test_plan_is_near_the_lower_bound():
     plan = plan_sequences(np.bincount(lengths, minlength=1025))
     assert sum(n * copies * times for uses, times in plan for n, copies in uses.items()) == lengths.sum()
     assert sum(times for _, times in plan) < 1.01 * lengths.sum() / 1024
+
+
+def test_few_lengths_are_combined_well():
+    counts = np.zeros(1025, np.int64)
+    counts[[700, 324, 224, 100, 400]] = 1000, 1000, 1000, 1000, 2000
+    plan, placed = plan_sequences(counts), np.zeros(1025, np.int64)
+    for uses, times in plan:
+        assert sum(n * copies for n, copies in uses.items()) <= 1024
+        for n, copies in uses.items():
+            placed[n] += copies * times
+    assert (placed == counts).all()
+    assert sum(times for _, times in plan) <= 2100
