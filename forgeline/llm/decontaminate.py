@@ -125,8 +125,9 @@ def find_contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = C
     """Documents that cover benchmark items: doc_id, item_id, covered, coverage.
 
     Returns a row per document and item whose words are covered to at least
-    ``coverage`` by stretches of ``least`` words or more (shorter items: as a
-    whole).  Texts are compared without case and punctuation.  Null or empty
+    ``coverage`` by stretches of ``least`` words or more.  Items under ``least``
+    words match as a whole, and only documents that are as short: in longer
+    ones such a phrase is no sign of a leak.  Texts are compared without case and punctuation.  Null or empty
     texts match nothing; repeated rows are reported each; other columns are
     ignored.
     """
