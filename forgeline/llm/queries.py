@@ -18,6 +18,7 @@ from forgeline.llm.sentence_spans import drop_repeated_spans
 from forgeline.llm.token_counts import token_counts
 from forgeline.llm.token_files import read_token_files, write_token_files
 from forgeline.llm.toxicity import score_toxicity
+from forgeline.llm.vector_search import nearest_vectors
 from forgeline.session import checkpoint_dir
 
 
@@ -88,3 +89,9 @@ def identify_document_languages(spark: SparkSession, data_dir: str) -> DataFrame
     model = train_language_model(docs.where(crc_part("doc_id", 4) != 2))
     return (identify_languages(docs, model)
             .select("doc_id", (crc_part("doc_id", 4) == 2).alias("held_out"), "lang_pred", "score"))
+
+
+def search_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors of every vector whose id is divisible by 100."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_vectors(vectors, vectors.where(F.col("vec_id") % 100 == 0), 10)
