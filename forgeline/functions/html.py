@@ -11,6 +11,7 @@ Column each, which keeps plan construction cheap.
 
 from __future__ import annotations
 
+import json
 from html.entities import entitydefs, html5
 
 from pyspark.sql import Column
@@ -90,7 +91,8 @@ def decode_entities_sql(x: str, var: str = "p") -> str:
     The text is split before every ``&`` and each piece decoded once, so
     ``&amp;lt;`` becomes ``&lt;``.
     """
-    names = "map(" + ", ".join(f"{sql_str(k)}, {sql_str(v)}" for k, v in NAMED_ENTITIES.items()) + ")"
+    # One literal instead of a map() of hundreds keeps plans small.
+    names = f"from_json({sql_str(json.dumps(NAMED_ENTITIES))}, 'map<string,string>')"
     named = f"try_element_at({names}, regexp_extract({var}, {sql_str(_NAME)}, 1))"
 
     def codepoint(hex_digits: str) -> str:

@@ -1,50 +1,76 @@
-"""One-dimensional k-means for many groups at once (Lloyd iterations)."""
+"""Exact one-dimensional k-means for many groups at once."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from forgeline.session import checkpoint_dir
 
+def least_squares_cuts(values: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
+    """Where to cut sorted distinct values into k groups with the least squared distance to their means.
+
+    Returns the position of the first value of each group but the first.  The
+    best split of the first j values into one group more extends a best split
+    of fewer values, and its last cut never moves back as j grows.  So each half
+    of the positions has to look only at its side of the middle one's cut.
+    """
+    n = len(values)
+    x = (values - values[n // 2]).astype(np.longdouble)  # sums stay small around a middle value
+    sums = [np.concatenate(([0], np.cumsum(weights * x ** p))) for p in range(3)]
+
+    def cost(start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        w, s, q = (total[end] - total[start] for total in sums)
+        return q - s * s / w
+
+    ends = np.arange(1, n + 1)
+    best = np.concatenate(([0], cost(np.zeros(n, int), ends)))
+    cuts = []
+    for groups in range(2, k + 1):
+        total, cut = np.full(n + 1, np.inf, np.longdouble), np.zeros(n + 1, int)
+        first, last = np.array([groups]), np.array([n])  # ranges of j still to solve
+        low, high = np.array([groups - 1]), np.array([n - 1])  # and of their last cut
+        while len(first):
+            middle = (first + last) // 2
+            top = np.minimum(high, middle - 1)
+            size = top - low + 1
+            begin = np.cumsum(size) - size
+            start = np.arange(size.sum()) - np.repeat(begin - low, size)
+            tried = best[start] + cost(start, np.repeat(middle, size))
+            least = np.minimum.reduceat(tried, begin)
+            hits = np.flatnonzero(tried == np.repeat(least, size))
+            at = start[hits[np.searchsorted(hits, begin)]]
+            total[middle], cut[middle] = least, at
+            first, last, low, high = (np.concatenate(x) for x in (
+                (first, middle + 1), (middle - 1, last), (low, at), (at, high)))
+            open_ = first <= last
+            first, last, low, high = first[open_], last[open_], low[open_], high[open_]
+        best = total
+        cuts.append(cut)
+    found, end = [], n
+    for cut in reversed(cuts):
+        end = cut[end]
+        found.append(end)
+    return np.array(found[::-1], int)
 
-def lloyd_1d(spark: SparkSession, df: DataFrame, value: str, keys: list[str], k: int) -> DataFrame:
-    """Centres of 1-D k-means per group: ``keys`` plus ``_c`` (ascending array of k doubles).
 
-    Works on each group's distinct values with their counts, so the cost
-    grows with distinct values, not rows.  Starting centres are the exact
-    quantiles ``0, 1/(k-1), ..., 1`` of the distinct values, which are
-    distinct.  Each step assigns a value to its nearest centre (ties to the
-    lower) and moves each centre to its group's weighted mean; a centre that
-    loses every value stays put.  Groups with fewer than ``k`` distinct values
-    are left out.  The loop stops when no value changes group; lineage is cut with
-    reliable checkpoints in the session's checkpoint folder.
+def kmeans_edges(df: DataFrame, value: str, keys: list[str], k: int) -> DataFrame:
+    """Per group ``keys``: ``_e``, the largest value of every cluster but the highest.
+
+    Rows are first reduced to distinct values with their counts, so a group's
+    task holds only its distinct values.  Groups with fewer than ``k`` of them
+    are left out.
     """
-    checkpoint_dir(spark)
-    if not keys:
-        raise ValueError("lloyd_1d needs at least one group key")
-    gk = list(keys)
-    x = F.col(value).cast("double")
-    vals = (df.where(x.isNotNull()).groupBy(*gk, x.alias("_x")).agg(F.count("*").alias("_w"))
-            .checkpoint())
-    qs = F.array(*[F.lit(i / (k - 1)) for i in range(k)])
-    centres = (vals.groupBy(*gk).agg(F.count("*").alias("_nd"), F.percentile("_x", qs).alias("_c"))
-               .where(F.col("_nd") >= k).drop("_nd")).checkpoint()
-    while True:
-        j = vals.join(centres, gk)
-        dist = F.transform(F.col("_c"), lambda c: F.abs(F.col("_x") - c))
-        j = j.withColumn("_i", F.array_position(dist, F.array_min(dist)).cast("int"))
-        means = (j.groupBy(*gk, "_i")
-                 .agg((F.sum(F.col("_x") * F.col("_w")) / F.sum("_w")).alias("_m")))
-        per_group = means.groupBy(*gk).agg(F.map_from_entries(
-            F.collect_list(F.struct("_i", "_m"))).alias("_mm"))
-        nxt = centres.join(per_group, gk, "left")
-        nxt = nxt.select(*gk, F.col("_c").alias("_old"), F.transform(
-            F.col("_c"), lambda c, idx: F.coalesce(F.element_at(F.col("_mm"), idx + 1), c)
-        ).alias("_c")).checkpoint()
-        centres = nxt.drop("_old")
-        # Rounding can move a centre for ever; only values that change group count.
-        nearest = lambda at: F.array_position(
-            F.transform(at, lambda c: F.abs(F.col("_x") - c)), F.array_min(F.transform(at, lambda c: F.abs(F.col("_x") - c))))
-        if vals.join(nxt.where(F.col("_old") != F.col("_c")), gk).where(nearest("_old") != nearest("_c")).isEmpty():
-            return centres
+    values = (df.select(*keys, F.col(value).cast("double").alias("_x")).where("_x is not null")
+              .groupBy(*keys, "_x").agg(F.count("*").alias("_w")))
+
+    def edges(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("_x")
+        x = group["_x"].to_numpy()
+        cuts = [x[least_squares_cuts(x, group["_w"].to_numpy(), k) - 1].tolist()] if len(x) >= k else []
+        return group[keys].head(len(cuts)).assign(_e=pd.Series(cuts, dtype=object).to_numpy())
+
+    schema = T.StructType([df.schema[c] for c in keys] + [T.StructField("_e", T.ArrayType(T.DoubleType()))])
+    return values.groupBy(*keys).applyInPandas(edges, schema)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgeline.operators.features import ISSUE_TIMES_SQL
-from forgeline.operators.kmeans1d import lloyd_1d
+from forgeline.operators.kmeans1d import kmeans_edges
 from forgeline.vocab import CLASS_LABELS
 
 
@@ -102,25 +102,20 @@ def discretize_width(df: DataFrame, value: str = "time_spent",
 
 def discretize_kmeans(df: DataFrame, value: str = "time_spent",
                       by: list[str] | None = ("project_name",), n_classes: int = 3) -> DataFrame:
-    """One-dimensional k-means per group; clusters labelled by ascending centre.
+    """One-dimensional k-means per group; clusters labelled by ascending mean.
 
-    Runs Lloyd iterations for all groups at once over each group's distinct
-    values with their counts.  Centres start at the minimum, the maximum and
-    distinct values nearest the evenly spaced points between; ties in
-    distance go to the lower centre.  Iteration stops when no value changes group.
-    Groups with fewer distinct values than classes are all the middle class.
+    The split has the least sum of squared distances to the cluster means of
+    all possible splits.  Equal values share a cluster.  Groups with fewer
+    distinct values than classes are all the middle class.
     """
     names = _check_classes(n_classes)
     df, keys = _grouped(df, by)
-    centres = lloyd_1d(df.sparkSession, df, value, keys, n_classes)
-    j = df.join(centres, keys, "left")
-    x = F.col(value).cast("double")
-    dist = F.transform(F.col("_c"), lambda c: F.abs(x - c))
-    best = F.array_position(dist, F.array_min(dist)).cast("int")
+    j = df.join(kmeans_edges(df, value, keys, n_classes), keys, "left")
     mid = (n_classes + 1) // 2
-    rank = F.when(F.col("_c").isNull(), F.lit(mid)).otherwise(best)
+    above = F.size(F.filter("_e", lambda e: F.col(value) > e)) + 1
+    rank = F.when(F.col("_e").isNull(), F.lit(mid)).otherwise(above).cast("int")
     return j.withColumn("rank", rank).withColumn("label", _label(F.col("rank"), names)) \
-        .drop("_c", "_all")
+        .drop("_e", "_all")
 
 
 #: DuckDB SQL computing the near-max trim over issue times.

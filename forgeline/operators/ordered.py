@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Width, in order-key units, of one chunk of a prefix scan.  Keys are unique
-#: per group, so a chunk holds at most this many rows.
+#: Width, in order-key units, of one chunk of a prefix scan.  A chunk holds the
+#: rows of at most this many order keys.
 DEFAULT_CHUNK_WIDTH = 1 << 16
 
 
@@ -21,7 +21,7 @@ def exclusive_prefix_max(df: DataFrame, keys: list[str], order_col: str, value:
     """Add ``out_col``: the maximum of ``value`` over rows strictly earlier in ``order_col``.
 
     NULL for the first row of a group (and while every earlier value is NULL).
-    ``order_col`` must be an integer unique within ``keys``.
+    ``order_col`` must be an integer.  Rows that share it don't see each other.
     """
     chunk = F.floor(F.col(order_col) / F.lit(chunk_width)).cast("long")
     base = df.withColumn("_chunk", chunk).withColumn("_val", value)
@@ -30,7 +30,7 @@ def exclusive_prefix_max(df: DataFrame, keys: list[str], order_col: str, value:
     carried = summary.select(*keys, "_chunk",
                              F.max("_chunk_max").over(w_chunks).alias("_carry"))
     w_rows = (Window.partitionBy(*keys, "_chunk").orderBy(order_col)
-              .rowsBetween(Window.unboundedPreceding, -1))
+              .rangeBetween(Window.unboundedPreceding, -1))
     inner = base.withColumn("_inner", F.max("_val").over(w_rows))
     return (inner.join(carried, [*keys, "_chunk"], "left")
             .withColumn(out_col, F.greatest("_carry", "_inner"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from forgeline.operators import approx
 from forgeline.operators import code as code_ops
+from forgeline.operators import evolution
 from forgeline.operators import features as feat
 from forgeline.operators import labels as lab
 from forgeline import vocab
@@ -357,8 +358,7 @@ def project_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def effort_by_issue_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Effort statistics per project, issue type and priority."""
     ws = Workspace(spark, data_dir)
-    kinds = issue_src.ingest_issues(ws.raw.issue_pages, ["project_name", "key", "type", "priority"])
-    return rep.effort_by_issue_type(ws.issue_times, kinds)
+    return rep.effort_by_issue_type(ws.issue_times, ws.issue_kinds)
 
 
 def issue_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -392,6 +392,29 @@ def issue_version_span(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.issue_version_span(ws.links, ws.releases, ws.versions)
 
 
+def file_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Origin and running number of every file change, through renames."""
+    ws = Workspace(spark, data_dir)
+    return evolution.file_histories(ws.changes, ws.commits)
+
+
+def fault_inducing_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commits that introduced the Java lines which bug fixes removed."""
+    ws = Workspace(spark, data_dir)
+    return evolution.fault_inducing_commits(ws.changes, ws.commits, ws.links, ws.issue_kinds.where("type = 'Bug'"))
+
+
+def co_changed_files(spark: SparkSession, data_dir: str, least: int = 2) -> DataFrame:
+    """Pairs of files that at least ``least`` commits changed together."""
+    return evolution.co_changed_files(Workspace(spark, data_dir).changes, least)
+
+
+def refactoring_smell_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change in smells of refactored packages, by refactoring type, against all others."""
+    ws = Workspace(spark, data_dir)
+    return evolution.refactoring_smell_effect(ws.refactorings, ws.releases, ws.smells, ws.versions)
+
+
 def approx_distinct_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct authors per project version (HyperLogLog++)."""
     ws = Workspace(spark, data_dir)

@@ -47,6 +47,11 @@ class Workspace:
         """Issues with only ``project_name``, ``key`` and ``time_spent`` (parsed alone)."""
         return issues.ingest_issues(self.raw.issue_pages, ["project_name", "key", "time_spent"])
 
+    @cached_property
+    def issue_kinds(self) -> DataFrame:
+        """Issues with only their ``type`` and ``priority``."""
+        return issues.ingest_issues(self.raw.issue_pages, ["project_name", "key", "type", "priority"])
+
     @cached_property
     def versions(self) -> DataFrame:
         return tags.tag_versions(self.raw.tag_log)

@@ -1,5 +1,8 @@
 """Trimming, labels and the per-issue features of the mock project."""
 
+import random
+from itertools import combinations
+
 from forgeline.operators import features as feat
 from forgeline.operators import labels as lab
 from tests.conftest import rows
@@ -24,20 +27,31 @@ def test_discretize_cases(spark):
     assert _labels(lab.discretize_width(_times(spark, [5, 5]))) == ["Medium"] * 2
 
 
-def test_kmeans_is_a_fixed_point(spark):
-    t = _times(spark, VALUES).unionByName(_times(spark, [3, 3, 3, 9], "q"))
-    out = lab.discretize_kmeans(t).collect()
-    for project in ("p",):
-        pts = [(r.time_spent, r.rank) for r in out if r.project_name == project]
-        groups = {}
-        for v, r in pts:
-            groups.setdefault(r, []).append(v)
-        assert sorted(groups) == [1, 2, 3]
-        centres = {r: sum(v) / len(v) for r, v in groups.items()}
-        for v, r in pts:
-            d = {k: abs(v - c) for k, c in centres.items()}
-            assert r == min(sorted(d), key=lambda k: d[k])
-    assert {r.label for r in out if r.project_name == "q"} == {"Medium"}
+def squares(groups):
+    return sum(sum((v - sum(g) / len(g)) ** 2 for v in g) for g in groups)
+
+
+def test_kmeans_has_the_least_squares(spark):
+    pick = random.Random(6)
+    groups = {str(k): [pick.choice([1, 3, 10]) * pick.randrange(1, 40) for _ in range(pick.randrange(3, 30))] for k in range(40)}
+    groups |= {"example": [10, 15, 20, 30, 50, 70, 100], "few": [3, 3, 9], "huge": [10 ** 12 + k for k in (0, 0, 1, 5, 6)]}
+    t = spark.createDataFrame([(p, str(i), v) for p, vs in groups.items() for i, v in enumerate(vs)],
+                              "project_name string, key string, time_spent long")
+    found = {}
+    for r in lab.discretize_kmeans(t).collect():
+        assert r.label == ["Low", "Medium", "High"][r.rank - 1]
+        found.setdefault(r.project_name, {}).setdefault(r.rank, []).append(r.time_spent)
+    for p, vs in groups.items():
+        values = sorted(set(vs))
+        if len(values) < 3:
+            assert list(found[p]) == [2]
+            continue
+        clusters = [found[p][k] for k in (1, 2, 3)]
+        assert max(clusters[0]) < min(clusters[1]) and max(clusters[1]) < min(clusters[2])
+        assert squares(clusters) <= 1e-6 + min(
+            squares([[v for v in vs if v < a], [v for v in vs if a <= v < b], [v for v in vs if v >= b]])
+            for a, b in combinations(values[1:], 2))
+    assert [sum(g) / len(g) for _, g in sorted(found["example"].items())] == [18.75, 60, 100]
 
 
 def test_trims(spark):
