@@ -7,9 +7,8 @@ import re
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgeline.functions import normalize_path, package_of
+from forgeline.functions import is_java, normalize_path, package_of
 from forgeline.sources.code import java_sources
-from forgeline.sources.commits import modified_file_arrays
 
 # Lexical segments of Java text, in priority order: string literal, character
 # literal, line comment, block comment (closed or running to the end), a run
@@ -198,24 +197,70 @@ def changed_file_methods(commit_export: DataFrame) -> DataFrame:
     """Method names of each changed Java file, from the file text after the change.
 
     One row per modified Java file; ``methods`` is NULL where the text was
-    not exported.  Only paths and texts of the modified files are read.
+    not exported.  Names are taken before copies of a record are dropped, so no
+    text is shuffled.
     """
-    recs = modified_file_arrays(commit_export, ["new_path", "source_code"])
-    files = recs.select("project_name", F.col("hash").alias("commit_hash"), "source_code",
-                        F.posexplode("new_path").alias("file_seq", "new_path"))
-    path = normalize_path(F.col("new_path"))
-    text = F.get(F.col("source_code"), F.col("file_seq"))
-    return (files.where(is_java_path(path))
+    files = commit_export.select("project_name", F.col("hash").alias("commit_hash"),
+                                 F.posexplode("modified_files").alias("file_seq", "file"))
+    return (files.where(is_java("file.new_path"))
             .select("project_name", "commit_hash", F.col("file_seq").cast("int").alias("file_seq"),
-                    path.alias("path"),
-                    F.when(text.isNotNull(), method_names(text)).alias("methods")))
-
+                    normalize_path(F.col("file.new_path")).alias("path"), method_names(F.col("file.source_code")).alias("methods"))
+            .dropDuplicates(["project_name", "commit_hash", "file_seq"]))
 
-def is_java_path(c):
-    return F.coalesce(F.lower(c).endswith(".java"), F.lit(False))
 
+def snapshots_of_changes(changes: DataFrame, commits: DataFrame, versions: DataFrame,
+                         source_files: DataFrame) -> DataFrame:
+    """For each change, the first snapshot that still holds the file as the change left it.
 
-def source_file_methods(source_files: DataFrame) -> DataFrame:
-    """Method names of every Java file of every checked-out version."""
-    return java_sources(source_files).select(
-        "project_name", "version", "path", method_names(F.col("content")).alias("methods"))
+    ``changes`` has project_name, commit_hash, file_seq, old_path and new_path.
+    A snapshot shows the project after its version's tagged commit, so it holds
+    the text of the latest change up to there that names the path.  Changes
+    between two snapshots are first reduced to the latest one per path; what is
+    left per path has at most a row per version and is put in order.
+    Returns the key of the change, new_path, version and file_id.
+    """
+    key = ["project_name", "commit_hash"]
+    sequence = commits.select(*key, "commit_seq")
+    tagged = (versions.select("project_name", "version", "version_seq", "commit_hash")
+              .join(source_files.select("project_name", "version").distinct(), ["project_name", "version"])
+              .join(sequence, key).select("project_name", "version", "version_seq", F.col("commit_seq").alias("tagged_at")))
+    stops = tagged.groupBy("project_name").agg(F.array_sort(F.collect_set("tagged_at")).alias("stops"))
+    # The first snapshot that a change can be in; later changes are in none.
+    stop = F.array_min(F.filter("stops", lambda s: s >= F.col("commit_seq")))
+    touched = (changes.join(sequence, key).join(stops, "project_name")
+               .select(*key, "file_seq", "commit_seq", "new_path", stop.alias("stop"),
+                       F.explode(F.array_distinct(F.array("old_path", "new_path"))).alias("path"))
+               .where("path is not null and stop is not null"))
+    latest = touched.groupBy("project_name", "path", "stop").agg(
+        F.max(F.struct("commit_seq", "file_seq", "commit_hash", "new_path")).alias("change"))
+    files = (source_files.select("project_name", "version", "path", "file_id").join(tagged, ["project_name", "version"])
+             .select("project_name", "path", F.col("tagged_at").alias("stop"),
+                     F.struct("tagged_at", "version_seq", "file_id", "version").alias("file")))
+    # At an equal stop the change comes first: the snapshot was taken after it.
+    order = Window.partitionBy("project_name", "path").orderBy("stop", F.col("file").isNotNull())
+    held = (latest.unionByName(files, allowMissingColumns=True)
+            .withColumn("change", F.last("change", ignorenulls=True).over(order))
+            .where("file is not null and change.new_path = path"))
+    return (held.groupBy("project_name", "change").agg(F.min("file").alias("file"))
+            .select("project_name", "change.commit_hash", "change.file_seq", "change.new_path", "file.version", "file.file_id"))
+
+
+def recover_change_texts(commit_export: DataFrame, commits: DataFrame, versions: DataFrame,
+                         source_files: DataFrame) -> DataFrame:
+    """Metrics and method names of changed Java files whose text only a version's snapshot holds."""
+    key = ["project_name", "commit_hash", "file_seq"]
+    changes = (commit_export.select("project_name", F.col("hash").alias("commit_hash"),
+                                    F.posexplode("modified_files").alias("file_seq", "file"))
+               .select("project_name", "commit_hash", F.col("file_seq").cast("int").alias("file_seq"),
+                       normalize_path(F.col("file.old_path")).alias("old_path"),
+                       normalize_path(F.col("file.new_path")).alias("new_path"),
+                       F.col("file.source_code").isNull().alias("wanted"))
+               .dropDuplicates(key))
+    found = (snapshots_of_changes(changes, commits, versions, source_files)
+             .join(changes.where(F.col("wanted") & is_java("new_path")).select(*key), key, "left_semi"))
+    n_loc, tokens, cc = lexical_metrics(F.col("content"))
+    # Read off before the join, so that no text is shuffled.
+    texts = source_files.where(is_java("path")).select(
+        "file_id", n_loc.alias("n_loc"), tokens.alias("token_count"), cc.alias("complexity"),
+        method_names(F.col("content")).alias("methods"))
+    return found.join(texts, "file_id").select(*key, "new_path", "version", "file_id", "n_loc", "token_count", "complexity", "methods")

@@ -35,54 +35,59 @@ from forgeline.streaming import incremental
 # --- stored history tables -------------------------------------------------
 
 
+def _exports(spark: SparkSession, data_dir: str) -> Workspace:
+    """Tables parsed from the exports, whatever is stored."""
+    return Workspace(spark, data_dir, exports_only=True)
+
+
 def project_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declared projects with lower-cased names; writes the ``projects`` table."""
-    return write_and_read(spark, Workspace(spark, data_dir).catalog, "projects")
+    return write_and_read(spark, _exports(spark, data_dir).catalog, "projects")
 
 
 def ingest_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed commits table from the commit export; writes ``commits``."""
-    return write_and_read(spark, Workspace(spark, data_dir).commits, "commits")
+    return write_and_read(spark, _exports(spark, data_dir).commits, "commits")
 
 
 def ingest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per modified file of each commit; writes ``changes``."""
-    return write_and_read(spark, Workspace(spark, data_dir).changes, "changes")
+    return write_and_read(spark, _exports(spark, data_dir).changes, "changes")
 
 
 def ingest_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed issues parsed from saved tracker pages; writes ``issues``."""
-    return write_and_read(spark, Workspace(spark, data_dir).issues, "issues")
+    return dataset.store_issues(spark, _exports(spark, data_dir).raw.issue_pages).select(*issue_src.ISSUE_COLUMNS)
 
 
 def ingest_refactorings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flattened refactoring reports; writes ``refactorings``."""
-    return write_and_read(spark, Workspace(spark, data_dir).refactorings, "refactorings")
+    return write_and_read(spark, _exports(spark, data_dir).refactorings, "refactorings")
 
 
 def ingest_smells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Union of the smell reports, one row per reported smell; writes ``smells``."""
-    return write_and_read(spark, Workspace(spark, data_dir).smells, "smells")
+    return write_and_read(spark, _exports(spark, data_dir).smells, "smells")
 
 
 def tag_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordered versions from the tag listings; writes ``versions``."""
-    return write_and_read(spark, Workspace(spark, data_dir).versions, "versions")
+    return write_and_read(spark, _exports(spark, data_dir).versions, "versions")
 
 
 def assign_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commit-to-version assignment; writes ``commit_releases``."""
-    return write_and_read(spark, Workspace(spark, data_dir).releases, "commit_releases")
+    return write_and_read(spark, _exports(spark, data_dir).releases, "commit_releases")
 
 
 def link_commits_to_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commit-to-issue links by keys named in messages; writes ``commit_issues``."""
-    return write_and_read(spark, Workspace(spark, data_dir).links, "commit_issues")
+    return write_and_read(spark, _exports(spark, data_dir).links, "commit_issues")
 
 
 def package_static_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per version and package static metrics; writes ``static_metrics``."""
-    return write_and_read(spark, Workspace(spark, data_dir).static_metrics, "static_metrics")
+    return write_and_read(spark, _exports(spark, data_dir).static_metrics, "static_metrics")
 
 
 # --- versions and commits --------------------------------------------------
@@ -457,6 +462,7 @@ stage_extracts = dataset.stage_extracts
 build_dataset = dataset.build_dataset
 build_chosen_tables = dataset.build_chosen_tables
 build_project_dataset = dataset.build_project_dataset
+refresh_dataset = dataset.refresh_dataset
 resume_version_walk = dataset.resume_version_walk
 upsert_issues = dataset.upsert_issues
 
@@ -570,11 +576,20 @@ def stream_issue_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_issue_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the streaming linker over the folder until caught up; return the links."""
-    state, ckpt = _stream_dirs(spark, data_dir, "links")
-    path = incremental.stream_issue_links(spark, data_dir, state, ckpt)
-    return spark.read.parquet(path).select("project_name", "key", "commit_hash")
+    table, ckpt = _stream_dirs(spark, data_dir, "links")
+    incremental.stream_issue_links(spark, data_dir, table, ckpt)
+    return spark.read.parquet(table).select("project_name", "key", "commit_hash")
+
+
+def recover_change_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Texts of changed Java files that only version snapshots hold, measured and with their methods."""
+    ws = Workspace(spark, data_dir)
+    return code_ops.recover_change_texts(ws.raw.commit_export, ws.commits, ws.versions, ws.raw.source_files)
 
 
 def extract_method_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Method names of each changed Java file, read from its exported text."""
-    return code_ops.changed_file_methods(Workspace(spark, data_dir).raw.commit_export)
+    """Method names of each changed Java file, from its exported text or else from a version's snapshot."""
+    key = ["project_name", "commit_hash", "file_seq"]
+    exported = code_ops.changed_file_methods(Workspace(spark, data_dir).raw.commit_export)
+    recovered = recover_change_texts(spark, data_dir).select(*key, F.col("methods").alias("held"))
+    return exported.join(recovered, key, "left").withColumn("methods", F.coalesce("methods", "held")).drop("held")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forgeline.session import table_path
 
 
-def write_table(df: DataFrame, path: str, partition_by: str | None = "project_name",
+def write_table(df: DataFrame, path: str, partition_by: str | list[str] | None = "project_name",
                 whole: bool = True) -> None:
     """Write ``df`` as Parquet, replacing the whole table.
 
@@ -17,11 +17,12 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = "project_na
     than one per task, while AQE splits an oversized project over several
     tasks.
     """
+    partition_by = [partition_by] if isinstance(partition_by, str) else partition_by or []
     if partition_by:
-        df = df.hint("rebalance", partition_by)
+        df = df.hint("rebalance", *partition_by)
     w = df.write.mode("overwrite").option("partitionOverwriteMode", "static" if whole else "dynamic")
     if partition_by:
-        w = w.partitionBy(partition_by)
+        w = w.partitionBy(*partition_by)
     w.parquet(path)
 
 

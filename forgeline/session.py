@@ -19,6 +19,8 @@ RECOMMENDED_CONF = {
 }
 
 WAREHOUSE_CONF = "spark.forgeline.warehouse.dir"
+#: Folder of stored history tables that reports read instead of the exports.
+HISTORY_CONF = "spark.forgeline.history.dir"
 
 
 def build_session(master: str | None = None, app_name: str = "forgeline",

@@ -90,3 +90,15 @@ class RawTables:
         if name in RAW_SCHEMAS:
             return read_raw(self.spark, self.data_dir, name)
         raise AttributeError(name)
+
+
+class EmptyTables:
+    """The raw tables without rows, for the schemas of what is built from them."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name in RAW_SCHEMAS:
+            return self.spark.createDataFrame([], RAW_SCHEMAS[name])
+        raise AttributeError(name)

@@ -15,7 +15,7 @@ from forgeline.functions import local_text_to_instant, parse_list_text, strip_nu
 from forgeline.functions.csvtext import csv_fields, csv_records
 
 #: ``PROJECT_TABLE_YYYY-MM-DD_HH-MM-SS.csv``; the project is the shortest prefix.
-SNAPSHOT_NAME = r"^(.+?)_([A-Z_]+)_([0-9]{4})-([0-9]{2})-([0-9]{2})_([0-9]{2})-([0-9]{2})-([0-9]{2})\.csv$"
+SNAPSHOT_NAME = r"^(.+?)_([A-Z_]+)_([0-9]{4})-([0-9]{2})-([0-9]{2})_([0-9]{2})-([0-5][0-9])-([0-5][0-9])\.csv$"
 
 #: Field names of a staged commit record, in file order.
 COMMIT_EXTRACT_FIELDS = [
@@ -84,7 +84,7 @@ def read_staged_csv(extracts: DataFrame) -> DataFrame:
 
 
 def typed_commit_records(records: DataFrame) -> DataFrame:
-    """Typed commit columns from parsed GIT_COMMITS records (``fields`` array)."""
+    """Columns of the commits table from parsed GIT_COMMITS records, which are in traversal order."""
     f = {name: F.get(F.col("fields"), i) for i, name in enumerate(COMMIT_EXTRACT_FIELDS)}
     a_tz = f["author_timezone"].try_cast("int")
     c_tz = f["committer_timezone"].try_cast("int")
@@ -94,7 +94,6 @@ def typed_commit_records(records: DataFrame) -> DataFrame:
 
     return records.select(
         f["project_name"].alias("project_name"),
-        F.col("record_no"),
         f["commit_hash"].alias("commit_hash"),
         f["commit_message"].alias("commit_message"),
         f["author"].alias("author"),
@@ -105,7 +104,8 @@ def typed_commit_records(records: DataFrame) -> DataFrame:
         c_tz.alias("committer_timezone"),
         flag(f["in_main_branch"]).alias("in_main_branch"),
         flag(f["merge"]).alias("merge"),
-        F.when(f["parents"].isNotNull(), parse_list_text(f["parents"])).alias("parents"))
+        F.when(f["parents"].isNotNull(), parse_list_text(f["parents"])).alias("parents"),
+        F.col("record_no").cast("long").alias("commit_seq"))
 
 
 def load_staged_commits(extracts: DataFrame) -> DataFrame:

@@ -66,7 +66,7 @@ def test_upsert_law(spark, small):
     assert actions <= {"insert", "update", "unchanged"}
     merged = Workspace(spark, small).issues
     assert report.count() == merged.count()
-    stored = spark.read.parquet(spark.conf.get("spark.forgeline.warehouse.dir") + "/upserted/issues")
+    stored = spark.read.parquet(spark.conf.get("spark.forgeline.warehouse.dir") + "/issues")
     stored = stored.select(*merged.columns)
     assert stored.count() == merged.count()
     assert stored.exceptAll(merged).count() == 0
@@ -99,13 +99,21 @@ def test_stream_commit_ingest_restarts(spark, small, tmp_path):
 
 
 def test_stream_links_in_either_order(spark, small, tmp_path):
-    want = set(rows(Workspace(spark, small).links))
+    want = rows(Workspace(spark, small).links)
     for order in (("commit_export", "issue_pages"), ("issue_pages", "commit_export")):
-        d = tmp_path / "_".join(order)
-        path = incremental.stream_issue_links(spark, small, str(d / "state"), str(d / "ckpt"), order)
-        got = spark.read.parquet(path).select("project_name", "key", "commit_hash")
-        assert set(rows(got)) == want
-        assert got.count() == len(want)
+        src = tmp_path / order[0]
+        src.mkdir()
+        table, ckpt, seen = str(src) + "-links", str(src) + "-ckpt", []
+        for k, name in enumerate(order * 2):
+            # Half of each table at a time, with a restart of the stream after each.
+            part = read_raw(spark, small, name).where(F.expr(f"pmod(xxhash64(project_name), 2) = {k // 2}"))
+            part.coalesce(1).write.parquet(f"{src}-{k}")
+            (f,) = [p for p in os.listdir(f"{src}-{k}") if p.endswith(".parquet")]
+            os.rename(f"{src}-{k}/{f}", src / f"{name}-{k}.parquet")
+            incremental.stream_issue_links(spark, str(src), table, ckpt)
+            seen.append(spark.read.schema("project_name string, key string, commit_hash string").parquet(table).count())
+        assert seen[0] == 0 < seen[1] == seen[2] < seen[3]
+        assert rows(spark.read.parquet(table), "project_name", "key", "commit_hash") == want
 
 
 def test_effort_models(spark, small):

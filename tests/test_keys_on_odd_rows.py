@@ -49,7 +49,7 @@ KEYS = {
     "latest_snapshot": ["project_name", "table_name"],
     "stale_snapshots": ["file_name"],
     "read_staged_csv": ["file_name", "record_no"],
-    "load_staged_extracts": ["project_name", "record_no"],
+    "load_staged_extracts": ["project_name", "commit_seq"],
     "package_churn": ["project_name", "version", "package"],
     "issue_version_span": ["project_name", "key"],
 }
