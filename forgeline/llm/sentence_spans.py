@@ -115,8 +115,12 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     runs = (docs.where("doc_id is not null")
             .select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-            .mapInArrow(read, "run long, doc_id long, start int, end int, again boolean"))
-    known = (runs.groupBy("run").agg(F.min("doc_id").alias("first_doc_id"), F.count("*").alias("n"))
+            .mapInArrow(read, "run long, doc_id long, start int, end int, again boolean")
+            # Filters that the join would add to one side only are there from the start,
+            # so that the count and the join read the same shuffle.
+            .where("run is not null and doc_id is not null").repartition("run"))
+    place = F.struct("doc_id", "start", "end", "again")  # all columns, for the same reason
+    known = (runs.groupBy("run").agg(F.min(place)["doc_id"].alias("first_doc_id"), F.count("*").alias("n"))
              .where("n > 1").select("run", "first_doc_id"))
     return (runs.join(known, "run").where("again or doc_id != first_doc_id")
             .select("doc_id", "start", "end", "first_doc_id"))
