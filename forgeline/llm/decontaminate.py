@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forgeline.llm.corpus import gives_back_memory
 from forgeline.llm.shingles import runs, word_hashes
 
 #: Words of the shortest stretch that counts.
@@ -134,6 +135,7 @@ def find_contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = C
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
 
     def finder(index):
+        @gives_back_memory
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 rows = [(doc_id, *m) for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True)
@@ -156,6 +158,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = C
     """The rows of ``docs`` that :func:`find_contaminated` would not report, as they are."""
 
     def dropper(index):
+        @gives_back_memory
         def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 clean = [not _matches(t.as_py().encode() if t.is_valid else None, index.value, least, coverage)

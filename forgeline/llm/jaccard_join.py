@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgeline.llm.components import connected_components
-from forgeline.llm.corpus import stored
+from forgeline.llm.corpus import gives_back_memory, stored
 from forgeline.llm.shingles import shingle_set
 
 #: Least similarity in hundredths.
@@ -100,6 +100,7 @@ def _texts(docs: DataFrame) -> DataFrame:
 def _describe(docs: DataFrame) -> DataFrame:
     """A row per document (doc_id, class, n, sketch), and one per token that sets of a batch share."""
 
+    @gives_back_memory
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingle_set(t.as_py()) for t in batch["text"]]
@@ -127,6 +128,7 @@ def _prefixes(docs: DataFrame, frequent: DataFrame, share: int) -> DataFrame:
     """
     shared = _filter(frequent)
 
+    @gives_back_memory
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = {_class_of(s): s for s in (shingle_set(t.as_py()) for t in batch["text"])}
@@ -152,6 +154,7 @@ def _token_sets(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """Token sets of the given classes, and perhaps of others: class, tokens (binary)."""
     shared = _filter(classes)
 
+    @gives_back_memory
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = {_class_of(s): s for s in (shingle_set(t.as_py()) for t in batch["text"])}
@@ -169,6 +172,7 @@ def _compare(pairs: DataFrame, values: DataFrame, overlap, size, share: int) ->
     """Pairs (a, b) whose ``overlap`` is large enough for their sizes, judged by a binary column of their classes."""
     key, value, *n = values.columns
 
+    @gives_back_memory
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept = []

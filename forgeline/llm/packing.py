@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgeline.llm.corpus import stored
+from forgeline.llm.corpus import gives_back_memory, stored
 from forgeline.llm.tokens import END_ID, encoder, tokenizer_json
 
 #: Groups that the pieces of one length are numbered in.
@@ -219,6 +219,7 @@ def token_pieces(docs: DataFrame, capacity: int, tokenizer: str | None = None) -
     spec = docs.sparkSession.sparkContext.broadcast(tokenizer_json(tokenizer))
     end = np.array([END_ID], "<u4").tobytes()
 
+    @gives_back_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = encoder(spec.value)
         for batch in batches:
@@ -257,6 +258,7 @@ def pack_documents(docs: DataFrame, capacity: int = 1024, tokenizer: str | None
     table = (_places(plan_sequences(sizes.sum(1))), np.cumsum(sizes, 1) - sizes)
     shared = docs.sparkSession.sparkContext.broadcast(table)
 
+    @gives_back_memory
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs, before = shared.value
         first = np.searchsorted(runs[:, 0], np.arange(capacity + 2))

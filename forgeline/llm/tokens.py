@@ -15,6 +15,8 @@ import struct
 import numpy as np
 from tokenizers import Tokenizer
 
+from forgeline.llm.corpus import kept_in_worker
+
 END_ID = 2
 
 #: Letters and number signs among the characters of :data:`UNUSUAL`'s complement.
@@ -107,13 +109,6 @@ class TextEncoder:
         return b"".join(map(self._bytes.__getitem__, self.split(text)))
 
 
-_ENCODERS: dict[int, TextEncoder] = {}
-
-
 def encoder(spec: str) -> TextEncoder:
     """The worker's encoder for a tokenizer, kept over the tasks that the worker runs."""
-    key = hash(spec)
-    if key not in _ENCODERS:
-        _ENCODERS.clear()
-        _ENCODERS[key] = TextEncoder(spec)
-    return _ENCODERS[key]
+    return kept_in_worker(("encoder", hash(spec)), lambda: TextEncoder(spec))

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgeline.llm.corpus import stored
+from forgeline.llm.corpus import gives_back_memory, stored
 
 # Words per symbol in English, German, French and Spanish.
 LEXICON = {
@@ -138,6 +138,7 @@ def learn_stems(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> fro
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
     chosen = marked.where(place < F.when(F.col("toxic"), share[True]).otherwise(share[False]))
 
+    @gives_back_memory
     def beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text, toxic in zip(batch["text"], batch["toxic"].to_pylist(), strict=True):
@@ -172,6 +173,7 @@ def learn_stems(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> fro
 def toxic_clauses(docs: DataFrame, stems: frozenset[str] = frozenset()) -> DataFrame:
     """doc_id and ``clauses``, the counts of :func:`clause_counts`, for every row."""
 
+    @gives_back_memory
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts = [clause_counts(t.as_py(), stems) for t in batch["text"]]
@@ -235,6 +237,7 @@ def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     stems = learn_stems(docs, labels)
     weights = learn_weights(stored(toxic_clauses(docs, stems), "clauses"), labels)
 
+    @gives_back_memory
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts = np.array([clause_counts(t.as_py(), stems) for t in batch["text"]]).reshape(-1, len(LABELS))
