@@ -13,7 +13,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgeline.operators import approx
+from forgeline.operators import approx, audits
 from forgeline.operators import code as code_ops
 from forgeline.operators import evolution
 from forgeline.operators import features as feat
@@ -420,6 +420,36 @@ def refactoring_smell_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return evolution.refactoring_smell_effect(ws.refactorings, ws.releases, ws.smells, ws.versions)
 
 
+def audit_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """References per project and kind, and those without a target; writes ``dangling_references``."""
+    checkpoint_dir(spark)
+    ws = Workspace(spark, data_dir)
+    found = audits.dangling_references(ws.commits, ws.versions, ws.issues, ws.refactorings, ws.smells,
+                                       ws.static_metrics).checkpoint()
+    write_and_read(spark, found.where("dangling").drop("dangling"), "dangling_references")
+    return audits.reference_counts(found)
+
+
+def compare_fix_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versions that fix an issue by the tracker against those its commits went into."""
+    ws = Workspace(spark, data_dir)
+    return audits.compare_fix_versions(ws.issues.select("project_name", "key", "fix_versions"), ws.links, ws.releases, ws.versions)
+
+
+def smell_lifespans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unbroken runs of versions in which a package has a smell."""
+    ws = Workspace(spark, data_dir)
+    return audits.smell_lifespans(ws.smells, ws.raw.smell_reports, ws.versions)
+
+
+def rebuild_version_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Java files of versions without a snapshot, from the commit history; writes ``rebuilt_files``."""
+    ws = Workspace(spark, data_dir)
+    files = audits.rebuild_version_files(ws.changes, ws.commits, ws.versions, ws.raw.source_files,
+                                         code_ops.change_metrics(ws.raw.commit_export))
+    return write_and_read(spark, files, "rebuilt_files")
+
+
 def approx_distinct_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct authors per project version (HyperLogLog++)."""
     ws = Workspace(spark, data_dir)
