@@ -232,8 +232,7 @@ def issue_feature_matrix(times: DataFrame, *parts: DataFrame) -> DataFrame:
 
 def selected_feature_matrix(matrix: DataFrame) -> DataFrame:
     """The feature matrix restricted to the 66 selected features."""
-    return matrix.select("project_name", "key", "time_spent",
-                         *[F.col(_q(c)) for c in vocab.SELECTED_FEATURES])
+    return select_features(matrix, vocab.SELECTED_FEATURES)
 
 
 def package_version_features(static_metrics: DataFrame, pkg_smells: DataFrame,
