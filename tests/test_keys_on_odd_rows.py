@@ -52,6 +52,19 @@ KEYS = {
     "load_staged_extracts": ["project_name", "commit_seq"],
     "package_churn": ["project_name", "version", "package"],
     "issue_version_span": ["project_name", "key"],
+    "extract_method_names": ["project_name", "commit_hash", "file_seq"],
+    "recover_change_texts": ["project_name", "commit_hash", "file_seq"],
+    "rebuild_version_files": ["project_name", "version", "path"],
+    "file_histories": ["project_name", "commit_hash", "file_seq"],
+    "fault_inducing_commits": ["project_name", "key", "fix_commit", "path", "inducing_commit"],
+    "co_changed_files": ["project_name", "path_a", "path_b"],
+    "refactoring_smell_effect": ["refactoring"],
+    "smell_lifespans": ["project_name", "package", "smell", "first_version"],
+    "compare_fix_versions": ["project_name", "key", "version"],
+    "audit_references": ["project_name", "reference"],
+    "refresh_dataset": ["project_name", "table_name"],
+    "upsert_issues": ["project_name", "key"],
+    "resume_version_walk": ["project_name", "version"],
 }
 
 
