@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from forgeline.operators import approx, audits
 from forgeline.operators import code as code_ops
-from forgeline.operators import evolution
+from forgeline.operators import evolution, forecasts
 from forgeline.operators import features as feat
 from forgeline.operators import labels as lab
 from forgeline import vocab
@@ -24,7 +24,7 @@ from forgeline.operators import models
 from forgeline.operators import releases as rel_ops
 from forgeline.operators import reports as rep
 from forgeline.plans import dataset
-from forgeline.plans.tables import write_and_read
+from forgeline.plans.tables import path_exists, write_and_read
 from forgeline.plans.workspace import Workspace
 from forgeline.session import checkpoint_dir, warehouse_dir
 from forgeline.sources import commits as commit_src
@@ -554,9 +554,9 @@ def predict_effort_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     ws = Workspace(spark, data_dir)
     path = model_path(spark)
-    try:
+    if path_exists(spark, path):
         model = PipelineModel.load(path)
-    except Exception:
+    else:
         model, _ = models.train_effort_classifier(training_set(ws), vocab.SELECTED_FEATURES, path)
     rows = feat.selected_feature_matrix(ws.issue_feature_matrix)
     return models.predict_effort(model, rows).select(
@@ -577,6 +577,40 @@ def effort_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     confusion.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
+
+def rank_defect_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest packages of each project by the risk that the next version fixes a bug there.
+
+    Saves the model as ``defect_risk`` and its evaluation as ``defect_risk_evaluation`` under ``{warehouse}/models``.
+    """
+    checkpoint_dir(spark)
+    ws, folder = Workspace(spark, data_dir), warehouse_dir(spark) + "/models"
+    history = forecasts.package_history(
+        feat.package_metrics(ws.static_metrics), ws.versions, ws.releases, ws.changes, ws.links,
+        ws.issue_kinds.where("type = 'Bug'"), ws.smells).checkpoint()
+    model, ranked, quality = forecasts.rank_defect_risk(history)
+    if model:
+        model.write().overwrite().save(f"{folder}/defect_risk")
+    quality.write.mode("overwrite").parquet(f"{folder}/defect_risk_evaluation")
+    return ranked
+
+
+def estimate_missing_effort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated effort in seconds of every issue without recorded time.
+
+    Saves the model as ``missing_effort`` and its error as ``missing_effort_evaluation`` under ``{warehouse}/models``.
+    """
+    checkpoint_dir(spark)
+    folder = warehouse_dir(spark) + "/models"
+    reports = forecasts.report_words(
+        Workspace(spark, data_dir).issues.select(*forecasts.REPORT_COLUMNS, "time_spent")).checkpoint()
+    timed = F.coalesce("time_spent", F.lit(0)) != 0
+    model, errors = forecasts.fit_effort_estimator(reports.where(timed))
+    if model:
+        model.write().overwrite().save(f"{folder}/missing_effort")
+    errors.write.mode("overwrite").parquet(f"{folder}/missing_effort_evaluation")
+    return forecasts.estimate_effort(model, reports.where(~timed))
+
 # --- streaming -------------------------------------------------------------
 
 

@@ -7,6 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from forgeline.session import table_path
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system that Spark reads."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(at)
+
+
 def write_table(df: DataFrame, path: str, partition_by: str | list[str] | None = "project_name",
                 whole: bool = True) -> None:
     """Write ``df`` as Parquet, replacing the whole table.

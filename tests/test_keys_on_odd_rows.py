@@ -64,6 +64,8 @@ KEYS = {
     "audit_references": ["project_name", "reference"],
     "refresh_dataset": ["project_name", "table_name"],
     "upsert_issues": ["project_name", "key"],
+    "rank_defect_risk": ["project_name", "version", "package"],
+    "estimate_missing_effort": ["project_name", "key"],
     "resume_version_walk": ["project_name", "version"],
 }
 
