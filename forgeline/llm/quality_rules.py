@@ -11,6 +11,7 @@ small strata keep their documents.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 from operator import or_
 
@@ -85,19 +86,33 @@ def text_statistics(docs: DataFrame, *kept: str) -> DataFrame:
         F.expr("n_words < 10 or 100 * n_repeat_words > 20 * n_words").alias("base_failed"))
 
 
+def _log_factorial(n: Column) -> Column:
+    """Stirling's series, taken eight numbers further on, where it is exact to the last digits."""
+    y = n + 9
+    passed = F.log((n + 1) * (n + 2) * (n + 3) * (n + 4)) + F.log((n + 5) * (n + 6) * (n + 7) * (n + 8))
+    return ((y - 0.5) * F.log(y) - y + math.log(2 * math.pi) / 2
+            + 1 / (12 * y) - 1 / (360 * y * y * y) + 1 / (1260 * y * y * y * y * y) - passed)
+
+
 def binomial_tail(n: Column, k: Column, p: float) -> Column:
-    """Probability of at most ``k`` successes in ``n`` trials, summed in logarithms."""
-    odds = F.lit(p / (1 - p))
-    start = F.struct((n * F.log1p(F.lit(-p))).alias("term"), (n * F.log1p(F.lit(-p))).alias("sum"))
-
-    def add(s: Column, i: Column) -> Column:
-        term = s["term"] + F.log((n - i + 1) / i * odds)
-        top = F.greatest(s["sum"], term)
-        return F.struct(term.alias("term"),
-                        (top + F.log(F.exp(s["sum"] - top) + F.exp(term - top))).alias("sum"))
-
-    steps = F.when(k > 0, F.sequence(F.lit(1), k.cast("int"))).otherwise(F.array().cast("array<int>"))
-    return F.when(k >= n, 1.0).otherwise(F.exp(F.aggregate(steps, start, add, lambda s: s["sum"])))
+    """Probability of at most ``k`` successes in ``n`` trials.
+
+    Adds up the terms from ``k`` downwards.  Beyond twelve standard deviations
+    they are too small to change the sum, so their number grows with the square root of ``n``.
+    """
+    reach = F.ceil(12 * F.sqrt(n * p * (1 - p))) + 60
+    top = F.least(k, F.ceil(n * p) + reach).cast("double")
+    steps = F.when(top > 0, F.sequence(F.lit(0), F.least(top - 1, 2.0 * reach).cast("int")))
+    first = F.struct(F.lit(1.0).alias("term"), F.lit(1.0).alias("sum"))
+
+    def add(s: Column, step: Column) -> Column:
+        term = s["term"] * (top - step) / (n - top + step + 1) * ((1 - p) / p)
+        return F.struct(term.alias("term"), (s["sum"] + term).alias("sum"))
+
+    total = F.coalesce(F.aggregate(steps, first, add, lambda s: s["sum"]), F.lit(1.0))
+    largest = (_log_factorial(n) - _log_factorial(top) - _log_factorial(n - top)
+               + top * math.log(p) + (n - top) * math.log1p(-p))
+    return F.when(k >= n, 1.0).otherwise(F.least(F.lit(1.0), F.exp(largest + F.log(total))))
 
 
 def certify_cutoffs(labelled: DataFrame, share: float = FALSE_REJECTION, error: float = ERROR) -> DataFrame:

@@ -1,8 +1,9 @@
 """Toxicity scores from a weighted finite-state grammar of clauses.
 
 Every word of a clause becomes a symbol: insult (I), threat (H), target (T),
-negation (N), reported speech (R) or other (o).  Three transducers read these
-symbols one after the other and relabel insults and threats that are negated,
+negation (N), reported speech (R), other (o), or itself if phrases hold it.  Five
+transducers read these symbols one after the other: two turn whole phrases into
+insults and threats, and three relabel insults and threats that are negated,
 reported or aimed at somebody.  They are composed into one machine, so a clause
 is read once.  A clause counts as the strongest label that it holds; a document
 is scored by its clauses, not by single words.
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgeline.llm.corpus import gives_back_memory, stored
@@ -48,7 +49,19 @@ LEXICON = {
         dijo dice llamó escribió supuestamente""",
 }
 SYMBOLS = {word: symbol for symbol, words in LEXICON.items() for word in words.split()}
+
+# Insults and threats of several words, none of which says it alone.
+PHRASES = {
+    "I": """waste of space, waste of oxygen, good for nothing, shut your mouth,
+        halt die klappe, ferme ta gueule, cierra la boca""",
+    "H": """go to hell, burn in hell, drop dead, hope you die, deserve to die, watch your back, break your neck,
+        fahr zur hölle, va en enfer, vete al infierno""",
+}
+PHRASES = {symbol: [tuple(p.split()) for p in phrases.split(",")] for symbol, phrases in PHRASES.items()}
+PHRASE_WORDS = {word for phrases in PHRASES.values() for phrase in phrases for word in phrase}
 TRIGGERS = {word for word, symbol in SYMBOLS.items() if symbol in "IH"}
+#: A text without any of these, the longest word of each phrase included, holds no listed insult or threat.
+SIGNS = TRIGGERS | {max(phrase, key=len) for phrases in PHRASES.values() for phrase in phrases}
 
 #: Labels of clauses, strongest first: aimed threat and insult, bare threat and
 #: insult, reported, negated.
@@ -56,13 +69,10 @@ LABELS = "KAHIrn"
 #: Weights used without labelled rows, and towards which learned ones are drawn.
 PRIOR = (5.0, 5.0, 2.0, 4.0, 1.0, 1.0)
 PRIOR_BIAS = -3.0
-#: Clauses of one label that are told apart; more count as this many.
-MOST = 3
 
-#: Lengths of learned word beginnings, how many are kept at most, and how many
-#: toxic and other documents they are learned from.
+#: Lengths of learned word beginnings, and how many toxic and other documents
+#: they are learned from.
 STEM_LENGTHS = (4, 5, 6)
-MOST_STEMS = 1_000
 SAMPLE = 4_000
 
 Machine = dict[tuple, tuple]  # (state, symbol) -> (state, symbol); 0 is the first state
@@ -70,18 +80,41 @@ _ALPHABET = "IHTNRo" + LABELS
 
 
 def machine(states: int, rules: dict[tuple[int, str], tuple[int, str]], fade: bool = False) -> Machine:
-    """A transducer that passes symbols on where no rule applies; with ``fade`` the state falls by 1."""
-    return {(state, symbol): rules.get((state, symbol), (max(0, state - 1) if fade else state, symbol))
-            for state in range(states) for symbol in _ALPHABET}
+    """A transducer that passes symbols on where no rule applies; with ``fade`` the state falls by 1, but not within phrases."""
+    return {(state, symbol): rules.get((state, symbol), (
+        max(0, state - 1) if fade and symbol in _ALPHABET else state, symbol))
+            for state in range(states) for symbol in {*PHRASE_WORDS, *_ALPHABET}}
+
+
+def phrase_machine(phrases: list[tuple[str, ...]], label: str) -> Machine:
+    """A transducer that turns the last word of each phrase into ``label`` and passes all else on.
+
+    Its state is the longest end of what was read that begins a phrase.
+    """
+    begun = {phrase[:n] for phrase in phrases for n in range(len(phrase))}
+    number = {state: k for k, state in enumerate(sorted(begun))}
+    rules = {}
+    for state in begun:
+        for word in {*PHRASE_WORDS, *_ALPHABET}:
+            ends = [(*state, word)[k:] for k in range(len(state) + 2)]
+            rules[number[state], word] = (number[next(e for e in ends if e in begun)],
+                                          label if any(e in phrases for e in ends) else word)
+    return rules
 
 
 def compose(first: Machine, second: Machine) -> Machine:
-    """The machine that feeds the output of ``first`` to ``second``."""
-    both = {}
-    for (a, symbol), (to_a, middle) in first.items():
-        for b in {state for state, _ in second}:
+    """The machine that feeds the output of ``first`` to ``second``; its states are numbered, 0 is the first."""
+    symbols, number, both = {symbol for _, symbol in first}, {(0, 0): 0}, {}
+    waiting = [(0, 0)]
+    while waiting:
+        a, b = waiting.pop()
+        for symbol in symbols:
+            to_a, middle = first[a, symbol]
             to_b, out = second[b, middle]
-            both[(a, b), symbol] = ((to_a, to_b), out)
+            if (to_a, to_b) not in number:
+                number[to_a, to_b] = len(number)
+                waiting.append((to_a, to_b))
+            both[number[a, b], symbol] = (number[to_a, to_b], out)
     return both
 
 
@@ -93,20 +126,26 @@ REPORTED = machine(2, {(0, "R"): (1, "o"), (1, "I"): (1, "r"), (1, "H"): (1, "r"
 TARGET = machine(4, {(0, "T"): (1, "o"), (1, "I"): (1, "A"), (1, "H"): (1, "K"),
                      (0, "I"): (2, "I"), (2, "T"): (1, "A"), (2, "H"): (3, "H"),
                      (0, "H"): (3, "H"), (3, "T"): (1, "K")})
-GRAMMAR = compose(compose(NEGATION, REPORTED), TARGET)
+#: Words that belong to no phrase after all count for what they are alone.
+ALONE = {(0, symbol): (0, SYMBOLS.get(symbol, "o") if symbol in PHRASE_WORDS else symbol)
+         for symbol in {*PHRASE_WORDS, *_ALPHABET}}
+GRAMMAR = phrase_machine(PHRASES["I"], "I")
+for following in (phrase_machine(PHRASES["H"], "H"), NEGATION, ALONE, REPORTED, TARGET):
+    GRAMMAR = compose(GRAMMAR, following)
 
 _WORD = re.compile(r"[^\W\d_]+")
 _CLAUSE = re.compile(r"[.,;:!?\n]+")
 
 
 def _symbol(word: str, stems: frozenset[str]) -> str:
-    known = SYMBOLS.get(word)
-    return known or ("I" if any(word[:n] in stems for n in STEM_LENGTHS) else "o")
+    if word in PHRASE_WORDS:
+        return word
+    return SYMBOLS.get(word) or ("I" if any(word[:n] in stems for n in STEM_LENGTHS) else "o")
 
 
 def clause_label(clause: str, stems: frozenset[str] = frozenset()) -> str:
     """The strongest label in a clause, or an empty string."""
-    state, found = ((0, 0), 0), set()
+    state, found = 0, set()
     for word in _WORD.findall(clause):
         state, out = GRAMMAR[state, _symbol(word, stems)]
         found.add(out)
@@ -117,7 +156,7 @@ def clause_counts(text: str | None, stems: frozenset[str] = frozenset()) -> list
     """How many clauses of a whole text carry each of :data:`LABELS`."""
     text = (text or "").lower()
     words = set(_WORD.findall(text))
-    if TRIGGERS.isdisjoint(words) and not (stems and any(_symbol(w, stems) == "I" for w in words)):
+    if SIGNS.isdisjoint(words) and not (stems and any(_symbol(w, stems) == "I" for w in words)):
         return [0] * len(LABELS)
     labels = [clause_label(c, stems) for c in _CLAUSE.split(text)]
     return [labels.count(x) for x in LABELS]
@@ -166,7 +205,7 @@ def learn_stems(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> fro
     least = max(4, math.ceil(math.log(1e-8) / math.log(rate)))
     unseen = share[True] / share[False]  # other texts that each sampled one stands for
     stems = (found.where((F.col("stem") != "") & (F.col("toxic") >= least + 4 * unseen * F.col("other")))
-             .orderBy(F.desc("toxic"), "stem").limit(MOST_STEMS).collect())
+             .select("stem").collect())
     return frozenset(r["stem"] for r in stems)
 
 
@@ -184,15 +223,19 @@ def toxic_clauses(docs: DataFrame, stems: frozenset[str] = frozenset()) -> DataF
             .mapInArrow(read, "doc_id long, clauses array<int>"))
 
 
+def grade(clauses: Column) -> Column:
+    """How strongly counts of clauses weigh: 1 for one clause, and 1 more with every doubling."""
+    return F.transform(clauses, lambda n: F.when(n > 0, F.length(F.bin(n))).otherwise(0))
+
+
 def learn_weights(clauses: DataFrame, labels: DataFrame, steps: int = 50) -> np.ndarray:
     """Bias and weights of the clause labels, from all labelled rows.
 
     ``labels`` has doc_id and toxic.  Rows are counted per combination of
-    clause counts, at most ``(MOST + 1) ** 6``, and a logistic regression is
-    fitted to these counts by Newton steps.
+    :func:`grade` values, which are few since they grow with the logarithm of a text's length,
+    and a logistic regression is fitted to these counts by Newton steps.
     """
-    seen = F.transform("clauses", lambda n: F.least(n, F.lit(MOST)))
-    table = (clauses.select("doc_id", seen.alias("seen"))
+    table = (clauses.select("doc_id", grade(F.col("clauses")).alias("seen"))
              .join(labels.where("toxic is not null").select("doc_id", "toxic"), "doc_id")
              .groupBy("seen").agg(F.count("*").alias("n"), F.sum(F.expr("int(toxic > 0)")).alias("toxic"))
              .collect())
@@ -214,7 +257,7 @@ def score_clauses(clauses: DataFrame, weights: np.ndarray) -> DataFrame:
     """Add ``score`` (0 to 1) and ``predicted`` (1 from a score of 0.5 on)."""
     total = F.lit(float(weights[0]))
     for k, weight in enumerate(weights[1:].tolist()):
-        total = total + F.least(F.col("clauses")[k], F.lit(MOST)) * weight
+        total = total + grade(F.col("clauses"))[k] * weight
     return (clauses.withColumn("score", 1 / (1 + F.exp(-total)))
             .withColumn("predicted", F.expr("int(score >= 0.5)")))
 
@@ -241,6 +284,7 @@ def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts = np.array([clause_counts(t.as_py(), stems) for t in batch["text"]]).reshape(-1, len(LABELS))
-            yield batch.filter(pa.array(weights[0] + np.minimum(counts, MOST) @ weights[1:] < 0))
+            grades = np.frexp(counts)[1]  # the same values as of :func:`grade`
+            yield batch.filter(pa.array(weights[0] + grades @ weights[1:] < 0))
 
     return docs.mapInArrow(keep, docs.schema)
