@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from forgeline.plans import dataset, jobs
 from forgeline.plans.workspace import Workspace
 from forgeline.sources.commits import COMMIT_COLUMNS
-from forgeline.sources.raw import read_raw
+from forgeline.sources.raw import RAW_SCHEMAS, read_raw
 from forgeline.sources.staged import read_staged_csv
 from forgeline.streaming import incremental
 from tests.conftest import rows
@@ -98,6 +98,23 @@ def test_stream_commit_ingest_restarts(spark, small, tmp_path):
     assert got.exceptAll(want).count() == 0
 
 
+@pytest.fixture(scope="module")
+def folders(spark, tmp_path_factory):
+    """Exports whose tables are folders of several files: eight commits, each naming an issue of its own."""
+    home = tmp_path_factory.mktemp("folders")
+    day = "2024-01-02T03:04:05+00:00"
+    commits = [(f"{k:040x}", "p", k, f"AB-{k} done", "a", day, "a", day, True, [], []) for k in range(8)]
+    page = "<table><tbody><tr><td class='issuekey'>AB-{0}</td><td class='timespent'>{0}</td></tr></tbody></table>"
+    pages = [(k, "p", 0, dt.datetime(2024, 1, 2), page.format(k).replace("'", '"')) for k in range(8)]
+    for name, made in (("commit_export", commits), ("issue_pages", pages)):
+        spark.createDataFrame(made, RAW_SCHEMAS[name]).repartition(3).write.parquet(f"{home}/{name}.parquet")
+    return str(home)
+
+
+def test_stream_commits_from_a_folder_of_files(spark, folders):
+    assert rows(jobs.stream_commit_ingest(spark, folders)) == rows(Workspace(spark, folders).commits)
+
+
 def test_stream_links_in_either_order(spark, small, tmp_path):
     want = rows(Workspace(spark, small).links)
     for order in (("commit_export", "issue_pages"), ("issue_pages", "commit_export")):
