@@ -115,6 +115,11 @@ def test_stream_commits_from_a_folder_of_files(spark, folders):
     assert rows(jobs.stream_commit_ingest(spark, folders)) == rows(Workspace(spark, folders).commits)
 
 
+def test_stream_links_from_folders_of_files(spark, folders):
+    found = rows(jobs.stream_issue_links(spark, folders))
+    assert found == [("p", f"AB-{k}", f"{k:040x}") for k in range(8)]
+
+
 def test_stream_links_in_either_order(spark, small, tmp_path):
     want = rows(Workspace(spark, small).links)
     for order in (("commit_export", "issue_pages"), ("issue_pages", "commit_export")):
