@@ -169,6 +169,11 @@ def test_stream_issue_upsert_late_pages(spark, small, tmp_path):
     assert got.exceptAll(want).count() == 0
 
 
+def test_stream_issue_upsert_from_a_folder_of_files(spark, folders):
+    found = rows(jobs.stream_issue_upsert(spark, folders), "key", "time_spent", "page_id")
+    assert found == [(f"AB-{k}", k, k) for k in range(8)]
+
+
 def test_effort_classification_laws(spark, small):
     from forgeline.plans.jobs import training_set
     confusion = jobs.effort_classification(spark, small).collect()
