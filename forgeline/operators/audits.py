@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgeline.functions import feature_name, is_java
+from forgeline.operators.ordered import commits_until_stops, number_stops
 from forgeline.sources.smells import SMELL_REPORT_FILES
 
 
@@ -90,24 +91,21 @@ def rebuild_version_files(changes: DataFrame, commits: DataFrame, versions: Data
     """
     key = ["project_name", "commit_hash"]
     sequence = commits.select(*key, "commit_seq")
-    missing = (versions.select(*key, "version").join(source_files.select("project_name", "version").distinct(),
-                                                     ["project_name", "version"], "left_anti")
-               .join(sequence, key).select("project_name", "version", F.col("commit_seq").alias("stop")))
-    stops = missing.groupBy("project_name").agg(F.array_sort(F.collect_set("stop")).alias("stops"))
-    reached = F.filter("stops", lambda s: s >= F.col("commit_seq"))
-    latest = (changes.select(*key, "file_seq", "old_path", "new_path").join(sequence, key).join(stops, "project_name")
-              .select(*key, "file_seq", "commit_seq", "new_path", F.array_min(reached).alias("stop"), "stops",
+    missing = number_stops(
+        versions.select(*key, "version")
+        .join(source_files.select("project_name", "version").distinct(), ["project_name", "version"], "left_anti")
+        .join(sequence, key).select("project_name", "version", F.col("commit_seq").alias("stop")))
+    latest = (changes.select(*key, "file_seq", "old_path", "new_path").join(commits_until_stops(sequence, missing), key)
+              .select(*key, "file_seq", "commit_seq", "new_path", "place", "places",
                       F.explode(F.array_distinct(F.array("old_path", "new_path"))).alias("path"))
-              .where(is_java("path") & F.col("stop").isNotNull())
-              .groupBy("project_name", "path", "stop")
+              .where(is_java("path"))
+              .groupBy("project_name", "path", "place")
               .agg(F.max(F.struct("commit_seq", "file_seq", "commit_hash", "new_path")).alias("change"),
-                   F.any_value("stops").alias("stops"))
-              .select("project_name", "path", "stop", "stops", "change.*"))
-    until = F.lead("stop").over(Window.partitionBy("project_name", "path").orderBy("stop"))
-    held = (latest.withColumn("until", until).where("new_path = path")
-            .select("project_name", "path", "commit_hash", "file_seq",
-                    F.explode(F.filter("stops", lambda s: (s >= F.col("stop")) & (F.col("until").isNull() | (s < F.col("until")))))
-                    .alias("stop")))
-    return (held.join(missing, ["project_name", "stop"])
+                   F.max("places").alias("places"))
+              .select("project_name", "path", "place", "places", "change.*"))
+    until = F.lead("place").over(Window.partitionBy("project_name", "path").orderBy("place"))
+    held = (latest.withColumn("last", F.coalesce(until - 1, "places")).where("new_path = path")
+            .select("project_name", "path", "commit_hash", "file_seq", F.explode(F.sequence("place", "last")).alias("place")))
+    return (held.join(missing, ["project_name", "place"])
             .join(metrics.select(*key, "file_seq", "n_loc", "token_count", "complexity"), [*key, "file_seq"], "left")
             .select("project_name", "version", "path", "commit_hash", "file_seq", "n_loc", "token_count", "complexity"))

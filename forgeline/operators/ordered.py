@@ -35,3 +35,31 @@ def exclusive_prefix_max(df: DataFrame, keys: list[str], order_col: str, value:
     return (inner.join(carried, [*keys, "_chunk"], "left")
             .withColumn(out_col, F.greatest("_carry", "_inner"))
             .drop("_chunk", "_val", "_carry", "_inner"))
+
+
+def number_stops(stops: DataFrame) -> DataFrame:
+    """Number each project's stops in order: ``place`` from 1, and ``places``, how many there are.
+
+    ``stop`` is the ``commit_seq`` of a version's commit; versions of one commit share
+    a place.  The windows hold one project's versions.
+    """
+    project = Window.partitionBy("project_name")
+    return (stops.where(F.col("stop").isNotNull())
+            .withColumn("place", F.dense_rank().over(project.orderBy("stop")))
+            .withColumn("places", F.max("place").over(project)))
+
+
+def commits_until_stops(commits: DataFrame, stops: DataFrame) -> DataFrame:
+    """Each commit's first stop at or after it, as numbered by :func:`number_stops`.
+
+    Commits after their project's last stop are left out.  A commit gets two
+    numbers, however many stops its project has.
+    """
+    # Backwards, so that a stop comes right before the commits that it includes.
+    marks = stops.select("project_name", (-F.col("stop")).alias("_back"),
+                         F.struct((-F.col("place")).alias("place"), "places").alias("_mark")).distinct()
+    points = (commits.select("project_name", "commit_hash", "commit_seq", (1 - F.col("commit_seq")).alias("_back"))
+              .unionByName(marks, allowMissingColumns=True))
+    return (exclusive_prefix_max(points, ["project_name"], "_back", F.col("_mark"), "_next")
+            .where(F.col("commit_seq").isNotNull() & F.col("_next").isNotNull())
+            .select("project_name", "commit_hash", "commit_seq", (-F.col("_next.place")).alias("place"), "_next.places"))

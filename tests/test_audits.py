@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from forgeline.operators import audits
 from forgeline.operators.code import change_metrics
+from forgeline.operators.ordered import commits_until_stops, number_stops
 from forgeline.plans import jobs
 from forgeline.plans.workspace import Workspace
 from forgeline.session import table_path
@@ -60,6 +61,22 @@ def test_lifespans_of_a_returning_smell(spark):
     assert rows(found) == [("p", "a", "god_class", "v1", "v2", 2, "v4"), ("p", "a", "god_class", "v5", "v5", 1, None)]
 
 
+def test_commits_find_their_next_stop(spark):
+    """A commit carries two numbers of its own, not the list of its project's stops."""
+    key = "project_name string, commit_hash string, commit_seq long"
+    commits = [(p, f"{p}{k}", k // 2 * 50_000) for p in "pqr" for k in range(12)]  # two commits at each number
+    stops = {"p": [0, 100_000, 100_000, 200_000], "q": [150_000], "r": []}
+    numbered = number_stops(spark.createDataFrame([(p, f"v{k}", s) for p in stops for k, s in enumerate(stops[p])],
+                                                  "project_name string, version string, stop long"))
+    want = []
+    for p, commit, seq in commits:
+        ends = sorted(set(stops[p]))
+        if later := [s for s in ends if s >= seq]:
+            want.append((p, commit, seq, ends.index(later[0]) + 1, len(ends)))
+    found = commits_until_stops(spark.createDataFrame(commits, key), numbered)
+    assert rows(found) == sorted(want) and {t for _, t in found.dtypes[2:]} <= {"int", "bigint"}
+
+
 def test_rebuilt_versions_match_a_walk(spark, sf001):
     ws = Workspace(spark, sf001)
     order = {(r.project_name, r.commit_hash): r.commit_seq for r in ws.commits.collect()}
