@@ -149,6 +149,12 @@ def test_effort_models(spark, small):
     assert p1 == p2 and {r[2] for r in p1} <= {"Low", "Medium", "High"}
 
 
+def test_prediction_reads_stored_features(spark, small, tmp_path, monkeypatch):
+    """Without a saved model, scoring starts from the features stored for training and parses no export again."""
+    monkeypatch.setattr(jobs, "model_path", lambda _: str(tmp_path / "model"))
+    assert not jobs.predict_effort_class(spark, small).inputFiles()
+
+
 def test_stream_issue_upsert_late_pages(spark, small, tmp_path):
     src = tmp_path / "landing"
     src.mkdir()
