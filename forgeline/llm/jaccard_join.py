@@ -9,8 +9,9 @@ Classes are first partitioned into groups of similar ones: each is compared
 with the leaders of its tokens, which have the fewest tokens of their own, and
 linked classes form a group.  The
 token-group matrix then holds which tokens occur in the prefixes of a group.
-For a class and a foreign group it bounds the overlap with any member; only
-groups whose bound suffices are opened, and their members compared exactly.
+The tokens before the first common one aren't shared, so a token's place in the
+order bounds the size of a similar set.  Only groups with a token within these
+bounds are opened, and only members within them are compared exactly.
 
 Before whole sets are fetched, their sketches, which count tokens by hash in
 about a third as many bytes as there are tokens, give a second bound.
@@ -122,9 +123,11 @@ def _describe(docs: DataFrame) -> DataFrame:
 
 
 def _prefixes(docs: DataFrame, frequent: DataFrame, share: int) -> DataFrame:
-    """Prefix tokens of every class: token, salt (null if the token isn't frequent), own, class.
+    """Prefix tokens of every class: token, salt (null if the token isn't frequent), own, class, most.
 
     ``own`` is the share of the class's tokens, in hundredths, that aren't frequent.
+    ``most`` is the size of the largest set that can be similar if this is the first common token:
+    all other common ones then come later in the order, so they are at most as many as follow.
     """
     shared = _filter(frequent)
 
@@ -133,7 +136,7 @@ def _prefixes(docs: DataFrame, frequent: DataFrame, share: int) -> DataFrame:
         for batch in batches:
             sets = {_class_of(s): s for s in (shingle_set(t.as_py()) for t in batch["text"])}
             sets.pop(None, None)
-            tokens, salts, own, keys = [], [], [], []
+            tokens, salts, own, keys, most = [], [], [], [], []
             for key, found in sets.items():
                 common = _passes(shared.value, found)
                 order = np.argsort(common, kind="stable")[:prefix_length(len(found), share)]
@@ -141,13 +144,15 @@ def _prefixes(docs: DataFrame, frequent: DataFrame, share: int) -> DataFrame:
                 salts.append(np.where(common[order], key % SALTS, -1))
                 own.append(np.full(len(order), 100 - 100 * common.sum() // len(found), np.int8))
                 keys.append(np.full(len(order), key))
+                most.append(((100 + share) * (len(found) - np.arange(len(order))) - share * len(found)) // share)
             if sets:
                 salt = np.concatenate(salts).astype(np.int32)
                 yield pa.record_batch({"token": pa.array(np.concatenate(tokens).view(np.int64)),
                                        "salt": pa.array(salt, mask=salt < 0), "own": pa.array(np.concatenate(own)),
-                                       "class": pa.array(np.concatenate(keys))})
+                                       "class": pa.array(np.concatenate(keys)),
+                                       "most": pa.array(np.concatenate(most).astype(np.int32))})
 
-    return _texts(docs).mapInArrow(read, "token long, salt int, own byte, class long")
+    return _texts(docs).mapInArrow(read, "token long, salt int, own byte, class long, most int")
 
 
 def _token_sets(docs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -239,18 +244,6 @@ def _join_groups(member: DataFrame, tokens: DataFrame, classes: DataFrame, sets:
             member = _merge(member, links)
 
 
-def _may_link(shared: Column, n: Column, low: Column, high: Column, share: int) -> Column:
-    """Whether a set of ``n`` tokens can be similar to one of ``low`` to ``high`` tokens.
-
-    ``shared`` counts their common prefix tokens; others lie behind the end of
-    one of the prefixes.  What is left to the required overlap is least for the
-    smallest or for the largest size that fits.
-    """
-    least, most = F.greatest(low, F.ceil(share * n / 100)), F.least(high, F.floor(100 * n / share))
-    enough = lambda m: shared + F.ceil(share * F.greatest(n, m) / 100) >= share * (n + m) / (100 + share)
-    return (least <= most) & (enough(least) | enough(most))
-
-
 def link_similar(docs: DataFrame, share: int = SIMILARITY) -> DataFrame:
     """Groups of documents chained by similarity: doc_id, n_shingles, component_id.
 
@@ -271,7 +264,7 @@ def link_similar(docs: DataFrame, share: int = SIMILARITY) -> DataFrame:
     rows = stored(_prefixes(docs, described.where("token is not null").select("token"), share)
                   .withColumns({"leader": F.min(F.struct("own", "class")).over(same),
                                 "several": F.min("class").over(same) < F.max("class").over(same)})
-                  .where("salt is not null or several").select("token", "class", "leader").distinct(), "prefixes")
+                  .where("salt is not null or several").select("token", "class", "leader", "most").distinct(), "prefixes")
     first = rows.groupBy("token").agg(F.min("leader")["class"].alias("first"))
 
     best = Window.partitionBy("a").orderBy(F.desc("shared"), "b")
@@ -289,21 +282,18 @@ def link_similar(docs: DataFrame, share: int = SIMILARITY) -> DataFrame:
                           classes, sets, share)
 
     # The token-group matrix, for tokens that several groups have.
-    placed = rows.select("token", "class").join(member, "class")
+    placed = rows.select("token", "class", "most").join(member, "class")
     several = (placed.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high"))
                .where("low < high").select("token"))
     placed = stored(placed.join(several, "token"), "placed")
-    matrix = placed.select("token", F.col("group").alias("other")).distinct()
-    span = member.groupBy(F.col("group").alias("other")).agg(F.min("n").alias("low"), F.max("n").alias("high"))
-    opened = (placed.join(matrix, "token").where("group != other")
-              .groupBy("class", "n", "group", "other").agg(F.count("*").alias("shared")).join(span, "other")
-              .where(_may_link(F.col("shared"), F.col("n"), F.col("low"), F.col("high"), share))
-              .select(F.col("class").alias("a"), "other"))
-    mine = placed.select(F.col("class").alias("a"), F.col("n").alias("n_a"), "token")
-    theirs = placed.select(F.col("class").alias("b"), F.col("n").alias("n_b"), F.col("group").alias("other"), "token")
-    pairs = (opened.join(mine, "a").join(theirs, ["token", "other"]).where("a < b")
-             .groupBy("a", "b", "n_a", "n_b").agg(F.count("*").alias("shared"))
-             .where(_may_link(F.col("shared"), F.col("n_a"), F.col("n_b"), F.col("n_b"), share)).select("a", "b"))
+    matrix = (placed.groupBy("token", F.col("group").alias("other"))
+              .agg(F.min("n").alias("least_n"), F.max("most").alias("most_n")))
+    opened = (placed.join(matrix, "token").where("group != other and least_n <= most and n <= most_n")
+              .select("token", "other", F.col("class").alias("a"), F.col("n").alias("n_a"), F.col("most").alias("most_a")))
+    members = placed.select("token", F.col("group").alias("other"), F.col("class").alias("b"),
+                            F.col("n").alias("n_b"), F.col("most").alias("most_b"))
+    pairs = (opened.join(members, ["token", "other"]).where("a < b and n_b <= most_a and n_a <= most_b")
+             .select("a", "b").distinct())
     likely = _likely(pairs, classes, share)
     if not likely.isEmpty():
         sets = _token_sets(docs, likely.select(F.explode(F.array("a", "b")).alias("class")))

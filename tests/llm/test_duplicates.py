@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from forgeline.llm import jaccard_join
 from forgeline.llm.decontaminate import covered_words, drop_contaminated, find_contaminated
 from forgeline.llm.jaccard_join import keep_one_of_each, link_similar
 from forgeline.llm.sentence_spans import drop_repeated_spans
@@ -49,6 +50,23 @@ def test_components_match_all_pairs(spark, similar_rows):
     assert set(map(tuple, found.collect())) == components(similar_rows)
 
 
+def test_members_too_different_to_link_are_not_compared(spark, monkeypatch):
+    """Each short text lacks more of the long ones than a link allows, though they share most shingles."""
+    words = [f"w{k}" for k in range(104)]  # made-up words
+    changed = lambda n, at, k: " ".join([*words[:at], f"own{k}", *words[at + 1:n]])
+    texts = [changed(104, 95, k) for k in range(20)] + [changed(84, 40, k) for k in range(20, 40)]
+    compared, likely = [], jaccard_join._likely
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return likely(pairs, *rest)
+
+    monkeypatch.setattr(jaccard_join, "_likely", counted)
+    found = link_similar(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {(r["doc_id"], r["component_id"]) for r in found.collect()} == {(k, k // 20 * 20) for k in range(40)}
+    assert compared[-1] <= 20 * 19 / 2  # none of a short and a long text
+
+
 def test_one_of_each_group_stays(spark, similar_rows):
     docs = spark.createDataFrame(similar_rows + similar_rows[:2] + [(None, "no id", "", "")], SCHEMA)
     kept = keep_one_of_each(docs)
