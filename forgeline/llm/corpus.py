@@ -48,9 +48,17 @@ def kept_in_worker(key, make: Callable):
     _ASKED.add(key)
     if key not in _KEPT:
         _KEPT[key] = make()
+        _return_freed()  # what loading took besides
     return _KEPT[key]
 
 
+def _return_freed() -> None:
+    """Return freed memory to the system."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # not in every C library
+        trim(0)
+
+
 def gives_back_memory(work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
     """Let a function of Arrow batches return memory to the system when its task ends.
 
@@ -67,8 +75,6 @@ def gives_back_memory(work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
         finally:
             for key in _KEPT.keys() - _ASKED:
                 del _KEPT[key]
-            pa.default_memory_pool().release_unused()
-            if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # not in every C library
-                trim(0)
+            _return_freed()
 
     return run

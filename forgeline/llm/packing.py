@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 from forgeline.llm.corpus import gives_back_memory, stored
 from forgeline.llm.tokens import END_ID, encoder, tokenizer_json
 
+#: Pre-tokens that a worker keeps the ids of, about 25 MB.  Packing ends long jobs, whose
+#: executors have little memory left; the rarer pre-tokens are encoded every time.
+KEPT_PRE_TOKENS = 170_000
 #: Groups that the pieces of one length are numbered in.
 BUCKETS = 128
 #: Pieces left to the final best-fit pass.
@@ -221,7 +224,7 @@ def token_pieces(docs: DataFrame, capacity: int, tokenizer: str | None = None) -
 
     @gives_back_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts = encoder(spec.value)
+        texts = encoder(spec.value, KEPT_PRE_TOKENS)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):

@@ -49,14 +49,14 @@ def tokenizer_json(path: str | None = None) -> str:
 
 
 class _Cache(dict):
-    """Pre-token to value; a miss is encoded by the tokenizer and kept."""
+    """Pre-token to value; a miss is encoded by the tokenizer and kept while there is room."""
 
-    def __init__(self, make):
-        self.make = make
+    def __init__(self, make, entries: int):
+        self.make, self.entries = make, entries
 
     def __missing__(self, piece):
         value = self.make(piece)
-        if len(self) < CACHE_ENTRIES:
+        if len(self) < self.entries:
             self[piece] = value
         return value
 
@@ -64,14 +64,14 @@ class _Cache(dict):
 class TextEncoder:
     """Encodes whole texts exactly as the tokenizer does, without added tokens."""
 
-    def __init__(self, spec: str):
+    def __init__(self, spec: str, entries: int = CACHE_ENTRIES):
         self.tokenizer = Tokenizer.from_str(spec)
         self.split = re.compile(PRE_TOKEN).findall
         self.added = [t["content"] for t in json.loads(spec)["added_tokens"]]
         self.unusual = re.compile(UNUSUAL).search
         self._merge = self.tokenizer.model.tokenize
-        self._lengths = _Cache(lambda p: len(self._piece(p)))
-        self._bytes = _Cache(lambda p: struct.pack(f"<{len(ids := self._piece(p))}I", *ids))
+        self._lengths = _Cache(lambda p: len(self._piece(p)), entries)
+        self._bytes = _Cache(lambda p: struct.pack(f"<{len(ids := self._piece(p))}I", *ids), entries)
 
     def whole(self, text: str) -> bool:
         """Whether the tokenizer has to encode this text as a whole."""
@@ -109,6 +109,6 @@ class TextEncoder:
         return b"".join(map(self._bytes.__getitem__, self.split(text)))
 
 
-def encoder(spec: str) -> TextEncoder:
+def encoder(spec: str, entries: int = CACHE_ENTRIES) -> TextEncoder:
     """The worker's encoder for a tokenizer, kept over the tasks that the worker runs."""
-    return kept_in_worker(("encoder", hash(spec)), lambda: TextEncoder(spec))
+    return kept_in_worker(("encoder", hash(spec), entries), lambda: TextEncoder(spec, entries))

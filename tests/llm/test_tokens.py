@@ -12,7 +12,7 @@ from forgeline.llm.packing import pack_documents, plan_sequences
 from forgeline.llm.range_coder import decode_block, encode_block
 from forgeline.llm.token_counts import token_counts
 from forgeline.llm.token_files import read_token_files, write_token_files
-from forgeline.llm.tokens import tokenizer_json
+from forgeline.llm.tokens import TextEncoder, tokenizer_json
 
 SCHEMA = "doc_id long, text string, n_tokens string, part string"
 TEXTS = [None, "", "  \n", "Hello world, it's 12 o'clock\n\n  x", "a<|endoftext|>b", "日本語 ½ — ‘q’", "word " * 3000,
@@ -63,6 +63,15 @@ def test_files_hold_all_ids_in_order(spark, docs, tmp_path):
     assert found == want
 
 
+def test_ids_are_right_when_no_more_pre_tokens_can_be_kept():
+    texts = TextEncoder(tokenizer_json(), entries=3)
+    for _ in range(2):
+        for text in TEXTS:
+            assert texts.ids(text) == np.array(ids(text), "<u4").tobytes()
+            assert texts.count(text) == len(ids(text))
+    assert len(texts._bytes) == len(texts._lengths) == 3
+
+
 def test_pieces_fill_sequences_without_gaps(docs):
     rows = pack_documents(docs, 64).collect()
     for key in {r["sequence_id"] for r in rows}:
