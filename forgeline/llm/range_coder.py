@@ -29,6 +29,7 @@ _REFRESH = 8  # rounds between two updates of the order-0 table
 _STEP, _FULL = 8, 1 << 20  # what an id adds to its count; the sum at which counts are halved
 _SCALE = 12  # bits of the orders' weights
 _U32, _BITS = np.uint64(32), np.uint64(_SCALE)
+_FETCH = "wrap"  # how arrays are read at places known to be inside: the fastest mode of numpy's take
 _WORD, _MOST = np.uint64(2**32), np.uint64(2**64 - 1)
 
 
@@ -55,20 +56,22 @@ class _Model:
     def _sum(self) -> None:
         ends = np.cumsum(self.counts)
         self.total = ends[-1].astype(np.uint64)
-        self.below, self.count = (ends - self.counts).astype(np.uint64), self.counts.astype(np.uint64)
+        self.below, self.count = (ends - self.counts).view(np.uint64), self.counts.copy().view(np.uint64)
         self.owner = None
 
     def id_at(self, places: np.ndarray) -> np.ndarray:
         """The ids that own these places of the order-0 table."""
         if self.owner is None:
-            self.owner = np.repeat(np.arange(len(self.counts), dtype=np.int32), self.counts)
-        return self.owner.take(places.astype(np.int64))
+            bound = len(self.counts)
+            self.owner = np.repeat(np.arange(bound, dtype=np.min_scalar_type(bound)), self.counts)
+        return self.owner.take(places.view(np.int64), mode=_FETCH)
 
     def predict(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids that order 1 and order 2 expect in the first ``n`` lanes."""
         self.before, self.last = self.before[:n], self.last[:n]
         self.at2 = (self.before * 40503 + self.last * 2654435761 >> 7) & ((1 << _PAIRS) - 1)
-        self.found1, self.found2 = self.after1.take(self.last), self.after2.take(self.at2)
+        self.found1 = self.after1.take(self.last, mode=_FETCH)
+        self.found2 = self.after2.take(self.at2, mode=_FETCH)
         one, two = self.found1 >> 2, self.found2 >> 2
         self.context = ((self.found2 & 3) << 5 | (self.found1 & 3) << 3 | (one == two) << 2).astype(np.int64)
         return one, two
@@ -80,8 +83,9 @@ class _Model:
         fresh = ids << 2
         for at, said, found, after in ((self.last, one, self.found1, self.after1),
                                        (self.at2, two, self.found2, self.after2)):
-            wrong = np.where(found & 2, found - 2, fresh)
-            after[at] = np.where(said == ids, np.minimum(found + 1, found | 3), wrong)
+            # Sums of products with 0 or 1 choose faster than a branch for each lane.
+            wrong = fresh + (found >> 1 & 1) * (found - 2 - fresh)
+            after[at] = wrong + (said == ids) * (np.minimum(found + 1, found | 3) - wrong)
         self.waiting.append(new)
         if len(self.waiting) == _REFRESH:
             self.counts += _STEP * np.bincount(np.concatenate(self.waiting), minlength=len(self.counts))
@@ -106,13 +110,13 @@ class _Writer:
         """Narrow the lanes ``at`` to ``width`` parts of their range from ``start`` on."""
         old = self.low[at]
         low = old + part * start
-        carry = np.flatnonzero(low < old)
+        carry = (low < old).nonzero()[0]
         self.low[at] = low
         self.range[at] = part = part * width
         if len(carry):
             lanes = carry if isinstance(at, slice) else at[carry]
             self.words[self.used[lanes] - 1, lanes] += np.uint64(1)
-        short = np.flatnonzero(part < _WORD)
+        short = (part < _WORD).nonzero()[0]
         lanes = short if isinstance(at, slice) else at[short]
         low = low[short]
         used = self.used[lanes]
@@ -145,12 +149,12 @@ class _Reader:
         self.range = np.full(lanes, _MOST, np.uint64)
 
     def take(self, at, part: np.ndarray, start: np.ndarray, width: np.ndarray) -> None:
-        self.value[at] -= part * start
-        self.range[at] = part = part * width
-        short = np.flatnonzero(part < _WORD)
+        value = self.value[at] - part * start
+        self.value[at], self.range[at] = value, (part := part * width)
+        short = (part < _WORD).nonzero()[0]
         lanes = short if isinstance(at, slice) else at[short]
         place = self.at[lanes]
-        self.value[lanes] = self.value[lanes] << _U32 | self.words[place]
+        self.value[lanes] = value[short] << _U32 | self.words.take(place, mode=_FETCH)
         self.at[lanes] = place + 1
         self.range[lanes] = part[short] << _U32
 
@@ -179,10 +183,11 @@ def encode_block(ids: np.ndarray) -> bytes:
         one, two = model.predict(len(now))
         other = now != two
         slot = model.context + other + (other & (now != one))
-        out.put(at, out.range[at] >> _BITS, model.start.take(slot), model.width.take(slot))
-        new = np.flatnonzero(slot & 2)
+        out.put(at, out.range[at] >> _BITS, model.start.take(slot, mode=_FETCH), model.width.take(slot, mode=_FETCH))
+        new = (slot & 2 > 0).nonzero()[0]
         ids = now[new]
-        out.put(new, out.range[new] // model.total, model.below.take(ids), model.count.take(ids))
+        out.put(new, out.range[new] // model.total, model.below.take(ids, mode=_FETCH),
+                model.count.take(ids, mode=_FETCH))
         model.learn(now, one, two, slot, ids)
     return head + out.join()
 
@@ -201,15 +206,15 @@ def decode_block(data: bytes) -> np.ndarray:
         at = slice(0, lanes if t < last else lanes - 1)
         one, two = model.predict(lanes if t < last else lanes - 1)
         part, value = code.range[at] >> _BITS, code.value[at]
-        order = ((value >= part * model.start.take(model.context + 1)).astype(np.int64)
-                 + (value >= part * model.start.take(model.context + 2)))
+        order = ((value >= part * model.start.take(model.context + 1, mode=_FETCH)).astype(np.int64)
+                 + (value >= part * model.start.take(model.context + 2, mode=_FETCH)))
         slot = model.context + order
-        code.take(at, part, model.start.take(slot), model.width.take(slot))
-        now = np.where(order == 0, two, one)
-        new = np.flatnonzero(order == 2)
+        code.take(at, part, model.start.take(slot, mode=_FETCH), model.width.take(slot, mode=_FETCH))
+        now = one + (order == 0) * (two - one)
+        new = (order == 2).nonzero()[0]
         part = code.range[new] // model.total
         ids = model.id_at(code.value[new] // part)
-        code.take(new, part, model.below.take(ids), model.count.take(ids))
+        code.take(new, part, model.below.take(ids, mode=_FETCH), model.count.take(ids, mode=_FETCH))
         now[new] = ids
         model.learn(now, one, two, slot, ids)
         grid[t, at] = now

@@ -51,9 +51,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None)
 
         for batch in batches:
             part = batch["part"][0].as_py() if batch.num_rows else part
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+            found = texts.ids_of_all(text.as_py() for text in batch["text"])
+            for doc_id, own in zip(batch["doc_id"], found, strict=True):
                 doc_ids.append(doc_id.as_py())
-                ids.append(texts.ids(text.as_py()) + end)
+                ids.append(own + end)
                 size += len(ids[-1]) // 4
                 if size >= BLOCK_IDS:
                     yield block()

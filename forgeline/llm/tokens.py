@@ -11,8 +11,10 @@ import json
 import os
 import re
 import struct
+from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from forgeline.llm.corpus import kept_in_worker
@@ -32,6 +34,25 @@ UNUSUAL = r"[^\t\n\r\x20-\x7e\xa0-ɏ‐-‧€]"
 #: ASCII characters outside :data:`UNUSUAL`.
 ASCII_USUAL = bytes([9, 10, 13, *range(32, 127)])
 
+#: Kinds of characters; ``_END`` is a zero byte, which no text outside :data:`UNUSUAL` holds.
+_END, _GAP, _WORD, _DIGITS, _SIGNS = range(5)
+
+
+def _kind(c: str) -> int:
+    return (_GAP if c.isspace() else _WORD if re.match(f"[{_LETTER}]", c)
+            else _DIGITS if re.match(f"[{_NUMBER}]", c) else _SIGNS)
+
+
+#: Kind of each byte that is a character, and of each first two bytes of a longer character.
+_KIND1 = bytes([_END, *(_kind(chr(b)) for b in range(1, 128)), *[_SIGNS] * 128])
+_KIND2 = np.full(1 << 16, _SIGNS, np.uint8)
+for _c in map(chr, range(0x80, 0x250)):
+    _KIND2[int.from_bytes(_c.encode(), "big")] = _kind(_c)
+_SHORT_FORM = re.compile(rb"'(?:s|t|re|ve|m|ll|d)")
+
+#: Texts are split side by side in groups of about this many characters.
+GROUP_CHARS = 1 << 24
+
 #: Pre-tokens kept per cache, those met first; others are encoded every time.
 CACHE_ENTRIES = 800_000
 
@@ -48,6 +69,32 @@ def tokenizer_json(path: str | None = None) -> str:
         return f.read()
 
 
+def pre_token_starts(data: bytes) -> np.ndarray:
+    """Where the pre-tokens of UTF-8 texts start, each text followed by a zero byte.
+
+    Splits as :data:`PRE_TOKEN` does, for texts without :data:`UNUSUAL`
+    characters.  The zero bytes are pieces of their own.
+    """
+    codes = np.frombuffer(data, np.uint8)
+    kind = np.frombuffer(bytearray(data.translate(_KIND1)), np.uint8)
+    lead = np.flatnonzero(codes >= 0xC0)
+    kind[lead] = kind[lead + 1] = _KIND2[codes[lead].astype(np.uint16) << 8 | codes[lead + 1]]
+    solid = kind > _GAP
+    cut = kind == _END
+    cut[:1] = True
+    cut[1:] |= kind[1:] != kind[:-1]
+    cut[:-1] |= (kind[:-1] == _GAP) & solid[1:]  # the last of several gaps stands alone ...
+    cut[1:] &= ~(solid[1:] & (codes[:-1] == 32))  # ... or, if it is a space, leads what follows
+    wide = lead[kind[lead] == _GAP]  # a no-break space has two bytes
+    cut[wide] |= cut[wide + 1]
+    cut[wide + 1] = False
+    for found in _SHORT_FORM.finditer(data):
+        start, end = found.span()
+        if cut[start]:
+            cut[start + 1:end], cut[end] = False, True
+    return np.flatnonzero(cut)
+
+
 class _Cache(dict):
     """Pre-token to value; a miss is encoded by the tokenizer and kept while there is room."""
 
@@ -108,6 +155,34 @@ class TextEncoder:
             return np.array(self._encode(text), "<u4").tobytes()
         return b"".join(map(self._bytes.__getitem__, self.split(text)))
 
+    def ids_of_all(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """:meth:`ids` of each text; pre-tokens that a group of texts shares are looked up once."""
+        group, size = [], 0
+        for text in texts:
+            group.append(text or "")
+            size += len(group[-1])
+            if size >= GROUP_CHARS:
+                yield from self._group_ids(group)
+                group, size = [], 0
+        if group:
+            yield from self._group_ids(group)
+
+    def _group_ids(self, texts: list[str]) -> list[bytes]:
+        whole = {k for k, text in enumerate(texts) if self.whole(text)}
+        data = "".join(["\0" if k in whole else text + "\0" for k, text in enumerate(texts)]).encode()
+        starts = pre_token_starts(data)
+        pieces = pa.Array.from_buffers(pa.large_string(), len(starts), [
+            None, pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(data)]).dictionary_encode()
+        different = pieces.dictionary.to_pylist()
+        end = different.index("\0")
+        values = [b"" if k == end else self._bytes[piece] for k, piece in enumerate(different)]
+        found = pa.array(values, pa.large_binary()).take(pieces.indices)
+        _, places, ids = found.buffers()
+        ids = memoryview(ids or b"")
+        ends = np.frombuffer(places, np.int64)[np.flatnonzero(pieces.indices.to_numpy() == end)].tolist()
+        return [self.ids(text) if k in whole else bytes(ids[a:b])
+                for k, (text, a, b) in enumerate(zip(texts, [0, *ends[:-1]], ends, strict=True))]
+
 
 def encoder(spec: str, entries: int = CACHE_ENTRIES) -> TextEncoder:
     """The worker's encoder for a tokenizer, kept over the tasks that the worker runs."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import zlib
 
 import numpy as np
@@ -25,8 +26,13 @@ def docs(spark):
     return spark.createDataFrame(rows, SCHEMA)
 
 
+@functools.cache
+def tokenizer():
+    return Tokenizer.from_str(tokenizer_json())
+
+
 def ids(text):
-    return Tokenizer.from_str(tokenizer_json()).encode(text or "", add_special_tokens=False).ids
+    return tokenizer().encode(text or "", add_special_tokens=False).ids
 
 
 def crc(values):
@@ -72,6 +78,23 @@ def test_ids_are_right_when_no_more_pre_tokens_can_be_kept():
     assert len(texts._bytes) == len(texts._lengths) == 3
 
 
+def test_texts_encoded_together_get_the_ids_of_each():
+    texts, rng = TextEncoder(tokenizer_json()), np.random.default_rng(2)
+    letters = list("   \n\t\xa0''strevemlldxé×½ª19!€‐") + ["日", "\0", "<|endoftext|>"]
+    odds = np.array([4.0] * (len(letters) - 3) + [0.1] * 3)
+    made = ["".join(rng.choice(letters, n, p=odds / odds.sum())) for n in rng.integers(0, 14, 5000)]
+    for some in (TEXTS, made, [None], []):
+        assert list(texts.ids_of_all(some)) == [np.array(ids(text), "<u4").tobytes() for text in some]
+
+
+def test_each_different_pre_token_is_looked_up_once_for_many_texts():
+    texts, asked = TextEncoder(tokenizer_json()), []
+    keep = texts._bytes
+    texts._bytes = type("Asked", (), {"__getitem__": lambda _, piece: asked.append(piece) or keep[piece]})()
+    assert len(list(texts.ids_of_all(["one two two", " two one", None] * 50))) == 150
+    assert sorted(asked) == [" one", " two", "one"]
+
+
 def test_pieces_fill_sequences_without_gaps(docs):
     rows = pack_documents(docs, 64).collect()
     for key in {r["sequence_id"] for r in rows}:
